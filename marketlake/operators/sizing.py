@@ -1,0 +1,19 @@
+"""Size checks in front of broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast; above it joins shuffle.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when the table has at most max_rows rows (counted on a limit, so cheap)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The table with a broadcast hint when its measured size allows one."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
