@@ -24,22 +24,27 @@ def repair_master_text(body: F.Column) -> F.Column:
 
 
 def master_json_repair(master_files: DataFrame) -> DataFrame:
-    """One row per download: repaired text, whether it is one JSON object, and its distinct key count."""
-    repaired = master_files.select(
-        "file_id", "segment", "fetched_at", repair_master_text(F.col("body")).alias("repaired"))
+    """One row per download: repaired text, whether it is one JSON object, and its distinct key count.
+
+    Downloads are spread over tasks by file_id, and each body's key list is
+    computed once and kept for the key scan.
+    """
+    n = max(int(master_files.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    repaired = (master_files.repartition(n, "file_id")
+                .select("file_id", "segment", "fetched_at",
+                        repair_master_text(F.col("body")).alias("repaired")))
     valid = is_single_json_object(F.col("repaired"))
-    return repaired.select(
-        "file_id", "segment", "fetched_at", "repaired",
-        valid.alias("valid"),
-        F.when(valid, F.size(F.array_distinct(F.json_object_keys("repaired"))))
-        .cast("int").alias("n_keys"),
-    )
+    with_keys = repaired.select(
+        "file_id", "segment", "fetched_at", "repaired", valid.alias("valid"))
+    keys = F.when(F.col("valid"), F.array_distinct(F.json_object_keys("repaired")))
+    return with_keys.select(
+        "file_id", "segment", "fetched_at", "repaired", "valid",
+        keys.alias("keys"), F.size(keys).cast("int").alias("n_keys"))
 
 
 def master_scan(repaired: DataFrame) -> DataFrame:
     """One row per (file, distinct key); ord is the key's first position in the text."""
     keys = repaired.filter("valid").select(
-        "file_id", "segment", "fetched_at",
-        F.posexplode(F.array_distinct(F.json_object_keys("repaired"))).alias("pos", "symbol"))
+        "file_id", "segment", "fetched_at", F.posexplode("keys").alias("pos", "symbol"))
     return keys.select(
         "file_id", "segment", "fetched_at", "symbol", (F.col("pos") + 1).cast("int").alias("ord"))
