@@ -216,18 +216,27 @@ def _assign(full: int):
     return fn
 
 
-def segment_messages(messages: DataFrame, gate: Gate) -> DataFrame:
-    """(symbol, seq, seg) for every message that ends up in a completed tick; seg counts from 0."""
-    slim = messages.select(
-        "symbol", "seq",
+def prepare_chunks(messages: DataFrame, gate: Gate) -> DataFrame:
+    """Route messages with gate bits, range-partitioned on (symbol, seq) and checkpointed once.
+
+    Every later pass reads this checkpoint, so the feed is parsed once per
+    assembly and the chunk layout is fixed.
+    """
+    prepared = messages.select(
+        "symbol", "seq", "recv_ts", "type", "fields",
         gate_bits(gate, F.col("fields")).alias("bits"),
         gate_tested(gate, F.col("update_kind")).alias("tested"))
-    chunks = range_chunks(slim, ["symbol"], ["seq"]).select("symbol", "seq", "bits", "tested", "_pid")
-    summaries = chunks.mapInPandas(
+    return range_chunks(prepared, ["symbol"], ["seq"])
+
+
+def segment_messages(chunks: DataFrame, gate: Gate) -> DataFrame:
+    """(symbol, seq, seg) for every message that ends up in a completed tick; seg counts from 0."""
+    slim = chunks.select("symbol", "seq", "bits", "tested", "_pid")
+    summaries = slim.mapInPandas(
         _summaries(gate.full), "symbol string, _pid int, entry int, exit int, ticks long")
     chain = summaries.groupBy("symbol").applyInPandas(
         _chain, "symbol string, _pid int, _entry int, _offset long, _total long")
-    placed = (chunks.join(maybe_broadcast(chain), ["symbol", "_pid"])
+    placed = (slim.join(maybe_broadcast(chain), ["symbol", "_pid"])
               .sortWithinPartitions("symbol", "_pid", "seq"))
     return placed.mapInPandas(_assign(gate.full), "symbol string, seq long, seg long")
 
@@ -238,8 +247,9 @@ def assemble_ticks(messages: DataFrame, gate: Gate) -> DataFrame:
     messages: subscribed messages of the route (one row per seq) with fields
     and update_kind.
     """
-    segs = segment_messages(messages, gate)
-    full = messages.select("symbol", "seq", "recv_ts", "type", "fields").join(segs, ["symbol", "seq"])
+    chunks = prepare_chunks(messages, gate)
+    segs = segment_messages(chunks, gate)
+    full = chunks.select("symbol", "seq", "recv_ts", "type", "fields").join(segs, ["symbol", "seq"])
     f = F.col("fields")
     aggs = [F.max("seq").alias("seq"),
             F.max_by("recv_ts", "seq").alias("timestamp"),

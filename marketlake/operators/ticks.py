@@ -41,9 +41,10 @@ def message_route(envelope: DataFrame) -> DataFrame:
                .when((F.col("route") == "index") & (t == "if"), F.lit("index"))
                .otherwise(t))
     kind = F.when(F.coalesce(t == "dp", F.lit(False)), F.lit("depth")).otherwise(F.lit("market"))
+    extra = [c for c in envelope.columns if c not in ("seq", "recv_ts", "symbol", "type", "fields")]
     return (live.withColumn("route", route).filter(keep)
             .select("seq", "recv_ts", "symbol", "route", renamed.alias("type"),
-                    kind.alias("update_kind"), "fields"))
+                    kind.alias("update_kind"), "fields", *extra))
 
 
 def subscribed_messages(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def subscribed_messages(routed: DataFrame, subscriptions: DataFrame) -> DataFram
     keyed = routed.withColumn("recorder", recorder).withColumn("data_type", dtype)
     subs = subscriptions.select("recorder", "symbol", "data_type")
     kept = keyed.join(maybe_broadcast(subs), ["recorder", "symbol", "data_type"], "left_semi")
-    return kept.select("seq", "recv_ts", "symbol", "route", "type", "update_kind", "fields")
+    return kept.drop("recorder", "data_type")
 
 
 def field_completeness(subscribed: DataFrame) -> DataFrame:

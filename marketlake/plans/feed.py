@@ -13,6 +13,7 @@ from marketlake.plans.universe import classified_all
 from marketlake.schemas import TICK_FIELDS
 from marketlake.sources.feed import feed_scan
 from marketlake.sources.tables import read_table
+from marketlake.workspace import checkpoint_root
 
 
 def scanned_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +82,9 @@ def widen(ticks: DataFrame, route: str) -> DataFrame:
 
 
 def all_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ticks of the three routes in one frame."""
-    msgs = delivered(spark, folder)
+    """Ticks of the three routes in one frame (the delivered feed is parsed once and checkpointed)."""
+    checkpoint_root(spark)
+    msgs = delivered(spark, folder).checkpoint(eager=True)
     parts = [widen(route_ticks(msgs, g), g.route) for g in (EQUITY_GATE, INDEX_GATE, FUTURES_GATE)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

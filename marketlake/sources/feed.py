@@ -21,14 +21,18 @@ def _parsed(feed: DataFrame) -> DataFrame:
     return feed.select("seq", "recv_ts", "message", heads.alias("_h"), fields.alias("_f"))
 
 
-def feed_envelope(feed: DataFrame) -> DataFrame:
-    """Envelope of every message that is a JSON object; safe on streams (no deduplication)."""
+def feed_envelope(feed: DataFrame, keep_message: bool = False) -> DataFrame:
+    """Envelope of every message that is a JSON object; safe on streams (no deduplication).
+
+    keep_message also carries the original text, for journaling.
+    """
     p = _parsed(feed).filter(F.col("_f").isNotNull())
     return p.select(
         "seq", "recv_ts",
         variant_to_string(F.col("_h.symbol")).alias("symbol"),
         variant_to_string(F.col("_h.type")).alias("type"),
         F.map_filter("_f", lambda k, v: ~k.isin("symbol", "type")).alias("fields"),
+        *(["message"] if keep_message else []),
     )
 
 

@@ -1,0 +1,88 @@
+"""Stateful tick assembly on a stream.
+
+Each symbol keeps, in the state store: the highest seq taken, the number of
+ticks emitted so far, and the pending fields and type since the last tick.
+A micro-batch's messages for a symbol are sorted by seq; messages at or below
+the stored seq are replays and are skipped. The gate is the same as in batch
+assembly, so any in-order split into micro-batches, and a restart from the
+checkpoint, give the batch result.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from marketlake.operators.assembly import GATES, Gate
+from marketlake.operators.ticks import tick_columns
+from marketlake.schemas import INDEX_FIELD_NAMES
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("n_ticks", T.LongType()),
+    T.StructField("pending", T.StringType()),
+    T.StructField("ptype", T.StringType()),
+])
+
+EMIT_SCHEMA = T.StructType([
+    T.StructField("route", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("id", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("type", T.StringType()),
+    T.StructField("fields_json", T.StringType()),
+])
+
+
+def gate_holds(gate: Gate, keys, update_kind: str | None) -> bool:
+    if gate.market_only and update_kind != "market":
+        return False
+    return all(any(k in keys for k in group) for group in gate.groups)
+
+
+def _assemble(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    route, symbol = key
+    gate = GATES[route]
+    if state.exists:
+        last_seq, n_ticks, pending_json, ptype = state.get
+        pending = json.loads(pending_json)
+    else:
+        last_seq, n_ticks, pending, ptype = None, 0, {}, None
+    batch = pd.concat(list(pdfs), ignore_index=True)
+    if last_seq is not None:
+        batch = batch[batch["seq"] > last_seq]
+    batch = batch.drop_duplicates("seq").sort_values("seq")
+    rows = []
+    for seq, ts, typ, kind, fj in zip(batch["seq"], batch["recv_ts"], batch["type"],
+                                     batch["update_kind"], batch["fields_json"]):
+        pending.update(json.loads(fj))
+        ptype = None if pd.isna(typ) else typ
+        if gate_holds(gate, pending.keys(), kind):
+            n_ticks += 1
+            rows.append((route, symbol, n_ticks, ts, int(seq), ptype, json.dumps(pending)))
+            pending = {}
+        last_seq = int(seq)
+    if last_seq is not None:
+        state.update((last_seq, n_ticks, json.dumps(pending), ptype))
+    yield pd.DataFrame(rows, columns=[f.name for f in EMIT_SCHEMA.fields])
+
+
+def assemble_stream(delivered: DataFrame) -> DataFrame:
+    """Ticks of a stream of delivered messages (any routes), with the route's typed columns."""
+    msgs = delivered.select("route", "symbol", "seq", "recv_ts", "type", "update_kind",
+                            F.to_json("fields").alias("fields_json"))
+    emitted = msgs.groupBy("route", "symbol").applyInPandasWithState(
+        _assemble, EMIT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    fields = F.from_json(F.col("fields_json"), "map<string,string>")
+    return emitted.select("route", "symbol", "id", "timestamp", "seq", "type", *tick_columns(fields))
+
+
+def index_columns() -> list[str]:
+    return list(INDEX_FIELD_NAMES)
