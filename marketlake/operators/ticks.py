@@ -58,7 +58,7 @@ def subscribed_messages(routed: DataFrame, subscriptions: DataFrame) -> DataFram
     keyed = routed.withColumn("recorder", recorder).withColumn("data_type", dtype)
     subs = subscriptions.select("recorder", "symbol", "data_type")
     kept = keyed.join(maybe_broadcast(subs), ["recorder", "symbol", "data_type"], "left_semi")
-    return kept.drop("recorder", "data_type")
+    return kept.select(*routed.columns)
 
 
 def field_completeness(subscribed: DataFrame) -> DataFrame:
