@@ -14,6 +14,12 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """The table with a broadcast hint when its measured size allows one."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, rows_at_most: int | None = None) -> DataFrame:
+    """The table with a broadcast hint when its size allows one.
+
+    rows_at_most is a proven upper bound on the table's rows (for example the
+    size of a smaller table it is derived from); when given, it replaces the
+    count, which would otherwise compute the table once more.
+    """
+    small = rows_at_most <= max_rows if rows_at_most is not None else fits_broadcast(df, max_rows)
+    return F.broadcast(df) if small else df

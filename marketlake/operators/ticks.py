@@ -99,12 +99,13 @@ def lite_ticks(subscribed: DataFrame) -> DataFrame:
     return quotes.select("seq", "symbol", typed_field(F.col("fields"), "ltp", "double").alias("ltp"), "type")
 
 
-def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0) -> DataFrame:
+def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0, symbols_at_most: int | None = None) -> DataFrame:
     """Each symbol's messages up to and including its first crossing; nothing after.
 
     A message crosses when its own ltp exceeds prev_close_price * (1 + pct/100).
     The first crossing per symbol is a min aggregation (combined map-side) and
     is joined back on symbol, so no symbol is ever sorted in one task.
+    symbols_at_most bounds the number of symbols (e.g. the subscription count).
     """
     f = F.col("fields")
     ltp = text_to_double(F.try_element_at(f, F.lit("ltp")))
@@ -112,7 +113,7 @@ def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0) -> DataFrame:
     crosses = F.coalesce(ltp > prev * F.lit(1.0 + pct / 100.0), F.lit(False))
     msgs = subscribed.select("seq", "symbol", "route", ltp.alias("ltp"), crosses.alias("_x"))
     first = msgs.filter("_x").groupBy("symbol").agg(F.min("seq").alias("_first"))
-    joined = msgs.join(maybe_broadcast(first), "symbol", "left")
+    joined = msgs.join(maybe_broadcast(first, rows_at_most=symbols_at_most), "symbol", "left")
     kept = joined.filter(F.col("_first").isNull() | (F.col("seq") <= F.col("_first")))
     return kept.select("seq", "symbol", "route", "ltp",
                        F.coalesce(F.col("seq") == F.col("_first"), F.lit(False)).alias("crossed"))

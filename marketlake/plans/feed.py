@@ -56,7 +56,10 @@ def lite_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_unsubscribe_job(spark: SparkSession, folder: str, pct: float = 1.0) -> DataFrame:
-    return T.threshold_unsubscribe(delivered(spark, folder), pct)
+    """Messages delivered until each symbol's first crossing of pct percent over previous close."""
+    subs = subscriptions(spark, folder)
+    msgs = T.subscribed_messages(T.message_route(scanned_feed(spark, folder)), subs)
+    return T.threshold_unsubscribe(msgs, pct, symbols_at_most=subs.count())
 
 
 def route_ticks(messages: DataFrame, gate: Gate) -> DataFrame:

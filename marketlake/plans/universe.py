@@ -9,21 +9,33 @@ from marketlake.functions.options import fixed_offset_parts, pattern_parts
 from marketlake.operators import universe as U
 from marketlake.sources.masters import master_json_repair, master_scan
 from marketlake.sources.tables import read_table
+from marketlake.workspace import checkpoint_root
 
 
 def repaired_masters(spark: SparkSession, folder: str) -> DataFrame:
     return master_json_repair(read_table(spark, folder, "master_files"))
 
 
+def parsed_masters(spark: SparkSession, folder: str) -> DataFrame:
+    """Repaired masters without their text: validity, key count and key list.
+
+    Parsing the downloads is the costly part of every universe query, so the
+    small parsed table is checkpointed once and reused by each later step.
+    """
+    checkpoint_root(spark)
+    parsed = repaired_masters(spark, folder).drop("repaired")
+    return parsed.checkpoint(eager=True)
+
+
 def classified_all(spark: SparkSession, folder: str) -> DataFrame:
     """Classified keys of every valid master file."""
-    return U.universe_filter(master_scan(repaired_masters(spark, folder)))
+    return U.universe_filter(master_scan(parsed_masters(spark, folder)))
 
 
 def current_classified(spark: SparkSession, folder: str) -> DataFrame:
     """Classified keys of the current cash and derivatives masters."""
-    repaired = repaired_masters(spark, folder)
-    return U.current_universe(U.universe_filter(master_scan(repaired)), U.current_masters(repaired))
+    parsed = parsed_masters(spark, folder)
+    return U.current_universe(U.universe_filter(master_scan(parsed)), U.current_masters(parsed))
 
 
 def current_equities(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +56,7 @@ def master_json_repair_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def master_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     """Symbols of every valid master in file order."""
-    return master_scan(repaired_masters(spark, folder))
+    return master_scan(parsed_masters(spark, folder))
 
 
 def universe_filter_job(spark: SparkSession, folder: str) -> DataFrame:
