@@ -16,3 +16,44 @@ def account_event_route_job(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_job(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reported state of every order id."""
     return order_status(account_event_route(read_table(spark, folder, "account_events")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ACCOUNT_EVENT_ROUTE_SQL = """
+WITH e AS (SELECT * FROM account_events QUALIFY row_number() OVER (PARTITION BY seq ORDER BY recv_ts) = 1)
+SELECT seq, recv_ts, channel, payload,
+       coalesce(json_type(CASE WHEN coalesce(json_valid(payload), false) THEN payload END) = 'OBJECT', false) AS valid
+FROM e WHERE channel IN ('OnOrders', 'OnTrades', 'OnPositions', 'OnGeneral')
+"""
+
+
+def _whole(path: str, type_name: str) -> str:
+    num = f"TRY_CAST(json_extract(payload, '{path}') AS DOUBLE)"
+    return (f"CASE WHEN json_type(payload, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {num} = floor({num}) "
+            f"THEN TRY_CAST({num} AS {type_name}) END")
+
+
+ORDER_STATUS_SQL = f"""
+WITH r AS ({ACCOUNT_EVENT_ROUTE_SQL}),
+ov AS (SELECT seq, CASE WHEN valid THEN payload END AS payload FROM r WHERE channel = 'OnOrders' AND valid),
+o AS (
+  SELECT seq, payload FROM ov
+  WHERE json_type(payload, '$.orders') = 'OBJECT' AND json_type(payload, '$.orders.id') = 'VARCHAR'
+),
+v AS (
+  SELECT seq, json_extract_string(payload, '$.orders.id') AS order_id,
+         CASE WHEN json_type(payload, '$.orders.symbol') = 'VARCHAR'
+              THEN json_extract_string(payload, '$.orders.symbol') END AS symbol,
+         {_whole('$.orders.status', 'INTEGER')} AS status,
+         {_whole('$.orders.qty', 'BIGINT')} AS qty,
+         {_whole('$.orders.filledQty', 'BIGINT')} AS filled_qty,
+         {_whole('$.orders.remainingQuantity', 'BIGINT')} AS remaining_qty
+  FROM o
+),
+latest AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq DESC) = 1),
+g AS (SELECT order_id, CAST(count(*) AS INTEGER) AS n_events, min(seq) AS first_seq, max(seq) AS last_seq
+      FROM v GROUP BY order_id)
+SELECT latest.order_id, symbol, status, qty, filled_qty, remaining_qty, n_events, first_seq, last_seq
+FROM latest JOIN g USING (order_id)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import backfill as B
 from marketlake.plans.archives import archive_coverage_frame
+from marketlake.plans import universe
 from marketlake.plans.universe import current_equities, current_options
 from marketlake.sources.tables import read_table
 
@@ -58,3 +59,25 @@ def chunk_plan_dates_job(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per program: symbols with data, cold starts and the total, with five-symbol samples."""
     return B.backfill_summary(priority_frame(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CANDLE_COVERAGE_SQL = """
+SELECT symbol, count(*) AS n_rows, max(ts) AS last_ts,
+       CAST(make_timestamp(epoch_us(max(ts)) + 19800000000) AS DATE) AS last_date
+FROM candle_store GROUP BY symbol
+"""
+
+CHUNK_PLAN_DATES_SQL = f"""
+WITH u AS (SELECT DISTINCT symbol FROM ({universe.CURRENT_CLASSIFIED_SQL}) WHERE segment = 'CM' AND asset_class = 'EQ'),
+b AS (
+  SELECT symbol, CAST(make_timestamp(epoch_us(TIMESTAMPTZ '{LANDED_RUN_AS_OF:%Y-%m-%d %H:%M:%S}+00') + 19800000000) AS DATE) - 1 AS e
+  FROM u
+),
+c AS (SELECT symbol, e, CAST(e - INTERVAL 120 MONTH AS DATE) AS s FROM b),
+k AS (SELECT symbol, e, s, unnest(generate_series(0, datediff('day', s, e) // 100)) AS chunk FROM c)
+SELECT symbol, CAST(chunk AS INTEGER) AS chunk, CAST(s + CAST(100 * chunk AS INTEGER) AS DATE) AS from_date,
+       CAST(least(s + CAST(100 * chunk + 99 AS INTEGER), e) AS DATE) AS to_date
+FROM k
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.operators import candles
 from marketlake.operators.positions import position_within
 from marketlake.operators.sizing import fits_broadcast
+from marketlake.plans import history
 from marketlake.plans.history import decoded_candles
 from marketlake.sources.tables import read_table
 
@@ -48,3 +49,53 @@ def history_range_job(spark: SparkSession, folder: str) -> DataFrame:
     requests = requests.filter(F.col("range_from") <= F.col("range_to"))
     bars = candles.stored_candles(read_table(spark, folder, "candle_store"))
     return candles.history_range(requests, bars, fits_broadcast(requests))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+STORED_CANDLES_SQL = """
+SELECT symbol, ts, open, high, low, close, volume FROM candle_store
+QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY ingest_seq DESC) = 1
+"""
+
+CANDLE_UPSERT_SQL = f"""
+WITH d AS ({history.CANDLE_DECODE_SQL}),
+n AS (
+  SELECT symbol, ts, open, high, low, close, volume FROM d
+  WHERE ts IS NOT NULL AND suffix(symbol, '-EQ')
+  QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY response_id DESC, pos DESC) = 1
+),
+s AS ({STORED_CANDLES_SQL})
+SELECT symbol, ts, open, high, low, close, volume, 'new' AS source FROM n
+UNION ALL
+SELECT symbol, ts, open, high, low, close, volume, 'stored' AS source FROM s
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.symbol = s.symbol AND n.ts = s.ts)
+"""
+
+
+def daily_bars_sql(candles_sql: str) -> str:
+    """Daily bars in India-time trade dates over the rows of candles_sql."""
+    return f"""
+WITH c AS ({candles_sql})
+SELECT symbol, CAST(make_timestamp(epoch_us(ts) + 19800000000) AS DATE) AS trade_date,
+       arg_min_null(open, ts) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, ts) AS close, sum(volume) AS volume, CAST(count(*) AS INTEGER) AS n_bars
+FROM c GROUP BY 1, 2
+"""
+
+
+DAILY_BARS_AFTER_UPSERT_SQL = daily_bars_sql(CANDLE_UPSERT_SQL)
+CANDLE_RESAMPLE_SQL = daily_bars_sql(STORED_CANDLES_SQL)
+
+ORDERED_SERIES_SQL = f"""
+WITH u AS ({CANDLE_UPSERT_SQL})
+SELECT symbol, ts, CAST(row_number() OVER (PARTITION BY symbol ORDER BY ts) AS INTEGER) AS pos FROM u
+"""
+
+HISTORY_RANGE_SQL = f"""
+WITH r AS (SELECT DISTINCT response_id, symbol, range_from, range_to FROM history_responses),
+b AS ({STORED_CANDLES_SQL})
+SELECT r.response_id, b.symbol, b.ts, b.open, b.high, b.low, b.close, b.volume
+FROM r JOIN b ON b.symbol = r.symbol
+ AND CAST(floor(epoch_us(b.ts) / 1000000) AS BIGINT) BETWEEN r.range_from AND r.range_to
+"""

@@ -10,7 +10,8 @@ from marketlake.operators import ticks as T
 from marketlake.operators.assembly import EQUITY_GATE, FUTURES_GATE, INDEX_GATE, Gate, assemble_ticks
 from marketlake.operators.universe import subscription_list
 from marketlake.plans.universe import classified_all
-from marketlake.schemas import TICK_FIELDS
+from marketlake.plans import universe
+from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS
 from marketlake.sources.feed import feed_scan
 from marketlake.sources.tables import read_table
 from marketlake.workspace import checkpoint_root
@@ -145,3 +146,90 @@ def tick_minute_bars(ticks: DataFrame) -> DataFrame:
 
 def tick_minute_bars_job(spark: SparkSession, folder: str) -> DataFrame:
     return tick_minute_bars(all_ticks(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ROUTED_SQL = """
+WITH f AS (SELECT * FROM feed_messages QUALIFY row_number() OVER (PARTITION BY seq ORDER BY recv_ts) = 1),
+v AS (SELECT seq, recv_ts, CASE WHEN coalesce(json_valid(message), false) THEN message END AS message FROM f),
+o AS (SELECT seq, recv_ts, message FROM v WHERE json_type(message) = 'OBJECT'),
+e AS (
+  SELECT seq, recv_ts, message,
+         CASE WHEN json_type(message, '$.symbol') = 'VARCHAR' THEN json_extract_string(message, '$.symbol') END AS symbol,
+         CASE WHEN json_type(message, '$.type') = 'VARCHAR' THEN json_extract_string(message, '$.type') END AS t
+  FROM o
+),
+r AS (
+  SELECT *, CASE WHEN suffix(symbol, '-EQ') THEN 'equity' WHEN suffix(symbol, '-INDEX') THEN 'index'
+                 ELSE 'futures' END AS route
+  FROM e WHERE symbol IS NOT NULL AND symbol <> '' AND (t IS NULL OR t NOT IN ('cn', 'ful', 'sub'))
+)
+SELECT seq, recv_ts, symbol, route,
+       CASE WHEN route <> 'equity' AND t = 'sf' THEN 'market' WHEN route = 'index' AND t = 'if' THEN 'index'
+            ELSE t END AS type,
+       CASE WHEN t = 'dp' THEN 'depth' ELSE 'market' END AS update_kind,
+       message
+FROM r
+WHERE CASE WHEN route = 'index' THEN true ELSE coalesce(t IN ('sf', 'dp'), false) END
+"""
+
+MESSAGE_ROUTE_SQL = f"SELECT seq, recv_ts, symbol, route, type, update_kind FROM ({ROUTED_SQL})"
+
+DELIVERED_SQL = f"""
+WITH r AS ({ROUTED_SQL}), s AS ({universe.SUBSCRIPTION_LIST_SQL})
+SELECT r.* FROM r JOIN s
+  ON s.recorder = CASE WHEN r.route = 'equity' THEN 'equity' ELSE 'index_futures' END
+ AND s.symbol = r.symbol
+ AND s.data_type = CASE WHEN r.update_kind = 'depth' THEN 'DepthUpdate' ELSE 'SymbolUpdate' END
+"""
+
+
+def _has(key: str) -> str:
+    return f"json_exists(message, '$.{key}')"
+
+
+def _typed(key: str, type_name: str) -> str:
+    text = f"json_extract_string(message, '$.{key}')"
+    number = (f"CASE WHEN regexp_full_match({text}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+              f"THEN TRY_CAST(trim({text}) AS DOUBLE) END")
+    if type_name == "double":
+        return number
+    sql_type = {"int": "INTEGER", "bigint": "BIGINT"}[type_name]
+    return f"CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS {sql_type}) END"
+
+
+FIELD_COMPLETENESS_SQL = f"""
+WITH d AS ({DELIVERED_SQL})
+SELECT seq, symbol, route,
+       {' OR '.join(_has(k) for k in MARKET_KEYS)} AS has_market,
+       {' OR '.join(_has(k) for k in DEPTH_KEYS)} AS has_depth,
+       list_filter({INDEX_KEYS!r}, lambda k: NOT json_exists(message, '$.' || k)) AS index_missing,
+       list_filter({FUTURES_KEYS!r}, lambda k: NOT json_exists(message, '$.' || k)) AS futures_missing
+FROM d
+"""
+
+TICK_PROJECT_SQL = f"""
+WITH d AS ({DELIVERED_SQL})
+SELECT seq, symbol, route, type, {', '.join(f'{_typed(n, t)} AS {n}' for n, t in TICK_FIELDS)}
+FROM d
+"""
+
+LITE_TICKS_SQL = f"""
+WITH d AS ({DELIVERED_SQL})
+SELECT seq, symbol, {_typed('ltp', 'double')} AS ltp, type FROM d
+WHERE update_kind = 'market' AND {_has('ltp')}
+"""
+
+THRESHOLD_UNSUBSCRIBE_SQL = f"""
+WITH d AS ({DELIVERED_SQL}),
+v AS (
+  SELECT seq, symbol, route, {_typed('ltp', 'double')} AS ltp,
+         coalesce({_typed('ltp', 'double')} > {_typed('prev_close_price', 'double')} * 1.01, false) AS x
+  FROM d
+),
+fc AS (SELECT symbol, min(seq) AS first_seq FROM v WHERE x GROUP BY symbol)
+SELECT v.seq, v.symbol, v.route, v.ltp, coalesce(v.seq = fc.first_seq, false) AS crossed
+FROM v LEFT JOIN fc USING (symbol)
+WHERE fc.first_seq IS NULL OR v.seq <= fc.first_seq
+"""

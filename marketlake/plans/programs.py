@@ -20,6 +20,7 @@ from marketlake.operators import backfill as B
 from marketlake.operators import candles as C
 from marketlake.operators import ledger as L
 from marketlake.plans.backfill import LANDED_RUN_AS_OF
+from marketlake.plans import history
 from marketlake.plans.history import triaged_responses
 from marketlake.plans.universe import current_equities, current_options
 from marketlake.sinks import tables as TB
@@ -169,3 +170,8 @@ def candle_table_write_job(spark: SparkSession, folder: str) -> DataFrame:
     return TB.read_table(spark, table).select(
         "symbol", "ts", "trade_date", "open", "high", "low", "close", "volume")
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+FAILED_CHUNKS_SQL = history.FAILED_CHUNKS_SQL

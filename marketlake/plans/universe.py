@@ -107,3 +107,147 @@ def storage_name_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
 def subscription_list_job(spark: SparkSession, folder: str) -> DataFrame:
     """(recorder, symbol, data_type) subscriptions from every valid master."""
     return U.subscription_list(classified_all(spark, folder))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+MASTER_REPAIR_SQL = r"""
+WITH t AS (
+  SELECT file_id, segment, fetched_at,
+         regexp_replace(regexp_replace(body, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), ',$', '') AS s
+  FROM master_files
+),
+b AS (
+  SELECT file_id, segment, fetched_at,
+         CASE WHEN suffix(x, '}') THEN x ELSE x || '}' END AS repaired
+  FROM (SELECT *, CASE WHEN prefix(s, '{') THEN s ELSE '{' || s END AS x FROM t)
+)
+SELECT file_id, segment, fetched_at, repaired,
+       coalesce(json_type(CASE WHEN coalesce(json_valid(repaired), false) THEN repaired END) = 'OBJECT', false)
+       AND NOT coalesce(regexp_matches(repaired, ',\s*[}\]]'), false) AS valid
+FROM b
+"""
+
+MASTER_JSON_REPAIR_SQL = f"""
+WITH r AS ({MASTER_REPAIR_SQL})
+SELECT file_id, segment, repaired, valid,
+       CAST(len(list_distinct(json_keys(CASE WHEN valid THEN repaired END))) AS INTEGER) AS n_keys
+FROM r
+"""
+
+MASTER_SCAN_SQL = f"""
+WITH r AS ({MASTER_REPAIR_SQL}),
+k AS (SELECT file_id, segment, fetched_at, json_keys(CASE WHEN valid THEN repaired END) AS ks FROM r WHERE valid),
+u AS (SELECT file_id, segment, fetched_at, unnest(ks) AS symbol, unnest(generate_series(1, len(ks))) AS p FROM k),
+f AS (SELECT file_id, segment, fetched_at, symbol, min(p) AS p FROM u GROUP BY ALL)
+SELECT file_id, segment, fetched_at, symbol,
+       CAST(row_number() OVER (PARTITION BY file_id ORDER BY p) AS INTEGER) AS ord
+FROM f
+"""
+
+CLASSIFIED_SQL = f"""
+WITH s AS ({MASTER_SCAN_SQL}),
+c AS (
+  SELECT *, CASE
+    WHEN segment = 'CM' AND suffix(symbol, '-EQ') THEN 'EQ'
+    WHEN segment = 'CM' AND suffix(symbol, '-INDEX') THEN 'INDEX'
+    WHEN segment = 'FO' AND suffix(symbol, 'FUT') THEN 'FUT'
+    WHEN segment = 'FO' AND prefix(symbol, 'NSE:') AND (suffix(symbol, 'CE') OR suffix(symbol, 'PE')) THEN 'OPT'
+  END AS asset_class FROM s
+)
+SELECT file_id, segment, symbol, ord, asset_class FROM c WHERE asset_class IS NOT NULL
+"""
+
+UNIVERSE_FILTER_SQL = CLASSIFIED_SQL
+
+CURRENT_CLASSIFIED_SQL = f"""
+WITH r AS ({MASTER_JSON_REPAIR_SQL}),
+m AS (SELECT r.*, f.fetched_at FROM r JOIN master_files f USING (file_id)),
+cur AS (
+  SELECT file_id FROM m WHERE valid AND n_keys >= 1
+  QUALIFY row_number() OVER (PARTITION BY segment ORDER BY fetched_at DESC, file_id DESC) = 1
+)
+SELECT c.* FROM ({CLASSIFIED_SQL}) c WHERE c.file_id IN (SELECT file_id FROM cur)
+"""
+
+SUBSCRIPTION_LIST_SQL = f"""
+WITH c AS ({CLASSIFIED_SQL})
+SELECT DISTINCT recorder, symbol, data_type FROM (
+  SELECT 'equity' AS recorder, symbol, unnest(['SymbolUpdate', 'DepthUpdate']) AS data_type FROM c WHERE asset_class = 'EQ'
+  UNION ALL
+  SELECT 'index_futures', symbol, 'SymbolUpdate' FROM c WHERE asset_class = 'INDEX'
+  UNION ALL
+  SELECT 'index_futures', symbol, unnest(['SymbolUpdate', 'DepthUpdate']) FROM c WHERE asset_class = 'FUT'
+)
+"""
+
+RECORDER_UNIVERSE_SQL = f"""
+WITH c AS ({CURRENT_CLASSIFIED_SQL}),
+p AS (
+  SELECT symbol, asset_class, ord, CASE WHEN asset_class = 'INDEX' THEN 0 ELSE 1 END AS blk FROM c
+  WHERE (segment = 'CM' AND asset_class = 'INDEX') OR (segment = 'FO' AND asset_class = 'FUT')
+)
+SELECT CAST(row_number() OVER (ORDER BY blk, ord) AS INTEGER) AS pos, symbol, asset_class, ord AS source_ord FROM p
+"""
+
+OPTION_UNIVERSE_SORTED_SQL = f"""
+WITH o AS (SELECT DISTINCT symbol FROM ({CURRENT_CLASSIFIED_SQL}) WHERE segment = 'FO' AND asset_class = 'OPT')
+SELECT CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS pos, symbol FROM o
+"""
+
+UNIVERSE_SUMMARY_SQL = f"""
+WITH c AS ({CURRENT_CLASSIFIED_SQL})
+SELECT asset_class, count(*) AS n_symbols, list(symbol ORDER BY ord, symbol)[1:5] AS sample FROM c GROUP BY asset_class
+UNION ALL
+SELECT NULL, count(*), list(symbol ORDER BY CASE WHEN segment = 'CM' THEN 0 ELSE 1 END, ord, symbol)[1:5] FROM c
+"""
+
+OPTION_SYMBOL_DECODE_FIXED_SQL = f"""
+WITH o AS (SELECT DISTINCT symbol FROM ({CURRENT_CLASSIFIED_SQL}) WHERE segment = 'FO' AND asset_class = 'OPT'),
+n AS (SELECT symbol, regexp_extract(symbol, '^[^:]*:(.*)$', 1) AS n FROM o)
+SELECT symbol,
+       regexp_replace(substring(n, 1, 5), '[^A-Za-z]', '', 'g') AS instrument,
+       substring(n, 6, 5) AS expiry,
+       substring(n, 11, greatest(length(n) - 12, 0)) AS strike,
+       CASE WHEN length(n) >= 2 THEN substring(n, length(n) - 1, 2) ELSE n END AS option_type
+FROM n
+"""
+
+OPTION_SYMBOL_DECODE_SQL = f"""
+WITH o AS (SELECT DISTINCT symbol FROM ({CURRENT_CLASSIFIED_SQL}) WHERE segment = 'FO' AND asset_class = 'OPT'),
+m AS (
+  SELECT symbol, regexp_extract(symbol,
+    '^([A-Z]+):(.+?)([23][0-9])(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC|[1-9OND](?:0[1-9]|[12][0-9]|3[01]))([0-9]+(?:[.][0-9]+)?)(CE|PE)$',
+    ['exchange', 'underlying', 'yy', 'code', 'strike', 'typ']) AS g FROM o
+)
+SELECT symbol, nullif(g.exchange, '') AS exchange, nullif(g.underlying, '') AS underlying,
+       CAST(nullif(g.yy, '') AS INTEGER) AS year, nullif(g.code, '') AS expiry_code,
+       CAST(nullif(g.strike, '') AS DOUBLE) AS strike, nullif(g.typ, '') AS option_type
+FROM m
+"""
+
+STORAGE_NAMES_SQL = f"""
+WITH s AS (SELECT DISTINCT symbol, asset_class FROM ({CURRENT_CLASSIFIED_SQL})),
+n AS (
+  SELECT symbol, asset_class, replace(symbol, ':', '_') AS stem,
+         regexp_replace(upper(symbol), '[^A-Z0-9]', '_', 'g') AS ct,
+         translate(symbol, ':-& ', '____') AS tt
+  FROM s
+)
+SELECT symbol, asset_class, stem,
+       substring(CASE WHEN regexp_matches(ct, '^[0-9]') THEN 'sym_' || ct ELSE ct END, 1, 63) AS candle_table,
+       CASE WHEN regexp_matches(tt, '^[\\pL_]') THEN tt ELSE 'symbol_' || tt END AS tick_table
+FROM n
+"""
+
+STORAGE_NAME_COLLISIONS_SQL = f"""
+WITH n AS ({STORAGE_NAMES_SQL}),
+l AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'stem' AS name_kind, stem AS name, symbol FROM n
+    UNION ALL SELECT 'candle_table', candle_table, symbol FROM n
+    UNION ALL SELECT 'tick_table', tick_table, symbol FROM n)
+)
+SELECT name_kind, name, CAST(count(*) AS INTEGER) AS n_symbols, list(symbol ORDER BY symbol) AS symbols
+FROM l GROUP BY name_kind, name HAVING count(*) > 1
+"""
