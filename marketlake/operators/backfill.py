@@ -158,3 +158,25 @@ def backfill_summary(priority: DataFrame) -> DataFrame:
     totals = tcounts.join(tsamples, "program").select(
         "program", F.lit(None).cast("boolean").alias("has_data"), "n_symbols", "sample")
     return groups.select("program", "has_data", "n_symbols", "sample").unionByName(totals)
+
+
+def plan_coverage(plan: DataFrame, landed: DataFrame) -> DataFrame:
+    """Planned requests matched to landed requests of the same symbol and range minutes.
+
+    Cold starts of a live run carry the seconds of its clock, so requests are
+    matched on the minute of range_from and range_to. A full outer join on
+    (symbol, minutes) shows planned requests never sent ('planned_only') and
+    landed requests no plan asked for ('landed_only').
+    """
+    p = plan.select("program", "symbol", "chunk", "range_from", "range_to",
+                    F.floor(F.col("range_from") / 60).alias("_f"), F.floor(F.col("range_to") / 60).alias("_t"))
+    lr = (landed.groupBy("symbol", "range_from", "range_to")
+          .agg(F.count_distinct("response_id").alias("n_responses"))
+          .select("symbol", F.col("range_from").alias("landed_from"), F.col("range_to").alias("landed_to"),
+                  "n_responses", F.floor(F.col("range_from") / 60).alias("_f"),
+                  F.floor(F.col("range_to") / 60).alias("_t")))
+    j = p.join(lr, ["symbol", "_f", "_t"], "full_outer")
+    status = (F.when(F.col("program").isNull(), F.lit("landed_only"))
+              .when(F.col("landed_from").isNull(), F.lit("planned_only")).otherwise(F.lit("matched")))
+    return j.select("program", "symbol", "chunk", "range_from", "range_to", "landed_from", "landed_to",
+                    F.coalesce(F.col("n_responses"), F.lit(0)).alias("n_responses"), status.alias("status"))

@@ -56,6 +56,11 @@ def chunk_plan_dates_job(spark: SparkSession, folder: str) -> DataFrame:
     return B.chunk_plan_dates(current_equities(spark, folder), LANDED_RUN_AS_OF)
 
 
+def plan_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every planned request against the landed requests: matched, planned only or landed only."""
+    return B.plan_coverage(B.chunk_plan(window_frame(spark, folder)), read_table(spark, folder, "history_responses"))
+
+
 def backfill_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per program: symbols with data, cold starts and the total, with five-symbol samples."""
     return B.backfill_summary(priority_frame(spark, folder))

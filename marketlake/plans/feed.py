@@ -12,7 +12,7 @@ from marketlake.operators.universe import subscription_list
 from marketlake.plans.universe import classified_all
 from marketlake.plans import universe
 from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS
-from marketlake.sources.feed import feed_scan
+from marketlake.sources.feed import feed_quarantine, feed_scan
 from marketlake.sources.tables import read_table
 from marketlake.workspace import checkpoint_root
 
@@ -35,6 +35,11 @@ def feed_scan_job(spark: SparkSession, folder: str) -> DataFrame:
     return scanned_feed(spark, folder)
 
 
+def feed_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct landed feed lines that are not JSON objects (what the feed scan leaves out)."""
+    return feed_quarantine(read_table(spark, folder, "feed_messages").dropDuplicates(["seq"]))
+
+
 def message_route_job(spark: SparkSession, folder: str) -> DataFrame:
     """Recorder route, renamed type and update kind of every kept message."""
     return T.message_route(scanned_feed(spark, folder)).drop("fields")
