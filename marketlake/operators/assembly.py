@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.positions import range_chunks
 from marketlake.operators.sizing import maybe_broadcast
-from marketlake.operators.ticks import has_key, typed_field
+from marketlake.operators.ticks import key_struct, present, tick_columns_from_struct
 from marketlake.schemas import (
     DEPTH_KEYS, FUTURES_KEYS, INDEX_FIELDS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS)
 
@@ -61,17 +61,25 @@ FUTURES_GATE = Gate("futures", tuple((k,) for k in FUTURES_KEYS), True, tuple(TI
 GATES = {g.route: g for g in (EQUITY_GATE, INDEX_GATE, FUTURES_GATE)}
 
 
-def gate_bits(gate: Gate, fields: F.Column) -> F.Column:
-    """Bitmask of the gate key groups a message's fields contain."""
+def gate_bits(gate: Gate, keys: F.Column) -> F.Column:
+    """Bitmask of the gate key groups a message carries (keys: the message's key struct)."""
     total = F.lit(0)
     for j, group in enumerate(gate.groups):
-        present = has_key(fields, group[0])
+        hit = present(keys[group[0]])
         for k in group[1:]:
-            present = present | has_key(fields, k)
-        total = total + F.when(present, F.lit(1 << j)).otherwise(F.lit(0))
+            hit = hit | present(keys[k])
+        total = total + F.when(hit, F.lit(1 << j)).otherwise(F.lit(0))
     return total.cast("int")
 
 
+def presence_mask(gate: Gate, keys: F.Column) -> F.Column:
+    """Bit i set when the message carries the route's i-th tick column as a key."""
+    total = F.lit(0).cast("bigint")
+    for i, (name, _) in enumerate(gate.fields):
+        total = total + F.when(present(keys[name]), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+    return total
+
+
 def gate_tested(gate: Gate, update_kind: F.Column) -> F.Column:
     if gate.market_only:
         return F.coalesce(update_kind == "market", F.lit(False))
@@ -217,15 +225,21 @@ def _assign(full: int):
 
 
 def prepare_chunks(messages: DataFrame, gate: Gate) -> DataFrame:
-    """Route messages with gate bits, range-partitioned on (symbol, seq) and checkpointed once.
+    """Route messages reduced to gate bits, a key-presence mask and typed columns.
 
-    Every later pass reads this checkpoint, so the feed is parsed once per
-    assembly and the chunk layout is fixed.
+    Each message is parsed once (from its text) into the route's columns; the
+    result is range-partitioned on (symbol, seq) and checkpointed, so every
+    later pass reads it and the chunk layout stays fixed.
     """
-    prepared = messages.select(
-        "symbol", "seq", "recv_ts", "type", "fields",
-        gate_bits(gate, F.col("fields")).alias("bits"),
-        gate_tested(gate, F.col("update_kind")).alias("tested"))
+    names = list(dict.fromkeys([n for n, _ in gate.fields] + [k for g in gate.groups for k in g]))
+    keyed = messages.select("symbol", "seq", "recv_ts", "type", "update_kind",
+                            key_struct(F.col("message"), names).alias("_k"))
+    prepared = keyed.select(
+        "symbol", "seq", "recv_ts", "type",
+        gate_bits(gate, F.col("_k")).alias("bits"),
+        gate_tested(gate, F.col("update_kind")).alias("tested"),
+        presence_mask(gate, F.col("_k")).alias("_mask"),
+        *tick_columns_from_struct(F.col("_k"), gate.fields))
     return range_chunks(prepared, ["symbol"], ["seq"])
 
 
@@ -244,18 +258,19 @@ def segment_messages(chunks: DataFrame, gate: Gate) -> DataFrame:
 def assemble_ticks(messages: DataFrame, gate: Gate) -> DataFrame:
     """Ticks of one route: symbol, id, timestamp, seq, type and the route's typed columns.
 
-    messages: subscribed messages of the route (one row per seq) with fields
-    and update_kind.
+    messages: subscribed messages of the route (one row per seq) with their
+    text and update_kind. A tick's column takes the value of the last message
+    of its segment that carried the key, NULL values included.
     """
     chunks = prepare_chunks(messages, gate)
     segs = segment_messages(chunks, gate)
-    full = chunks.select("symbol", "seq", "recv_ts", "type", "fields").join(segs, ["symbol", "seq"])
-    f = F.col("fields")
+    cols = [n for n, _ in gate.fields]
+    full = chunks.select("symbol", "seq", "recv_ts", "type", "_mask", *cols).join(segs, ["symbol", "seq"])
     aggs = [F.max("seq").alias("seq"),
             F.max_by("recv_ts", "seq").alias("timestamp"),
             F.max_by("type", "seq").alias("type")]
-    for name, type_name in gate.fields:
-        aggs.append(F.max_by(typed_field(f, name, type_name), F.when(has_key(f, name), F.col("seq"))).alias(name))
+    for i, name in enumerate(cols):
+        carried = F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)) == 1
+        aggs.append(F.max_by(F.col(name), F.when(carried, F.col("seq"))).alias(name))
     ticks = full.groupBy("symbol", "seg").agg(*aggs)
-    return ticks.select("symbol", (F.col("seg") + 1).cast("bigint").alias("id"), "timestamp", "seq", "type",
-                        *[n for n, _ in gate.fields])
+    return ticks.select("symbol", (F.col("seg") + 1).cast("bigint").alias("id"), "timestamp", "seq", "type", *cols)

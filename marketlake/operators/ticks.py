@@ -63,18 +63,19 @@ def subscribed_messages(routed: DataFrame, subscriptions: DataFrame) -> DataFram
 
 def field_completeness(subscribed: DataFrame) -> DataFrame:
     """Gate keys each message carries: any quote key, any depth key, and what the all-of gates miss."""
-    f = F.col("fields")
+    keys = list(dict.fromkeys(MARKET_KEYS + DEPTH_KEYS + INDEX_KEYS + FUTURES_KEYS))
+    s = F.col("_k")
 
-    def missing(keys: list[str]) -> F.Column:
-        return F.filter(F.array(*[F.lit(k) for k in keys]), lambda k: ~F.map_contains_key(f, k))
+    def missing(names: list[str]) -> F.Column:
+        return F.filter(F.array(*[F.when(~present(s[k]), F.lit(k)) for k in names]), lambda k: k.isNotNull())
 
-    def any_of(keys: list[str]) -> F.Column:
-        out = has_key(f, keys[0])
-        for k in keys[1:]:
-            out = out | has_key(f, k)
+    def any_of(names: list[str]) -> F.Column:
+        out = present(s[names[0]])
+        for k in names[1:]:
+            out = out | present(s[k])
         return out
 
-    return subscribed.select(
+    return subscribed.withColumn("_k", key_struct(F.col("message"), keys)).select(
         "seq", "symbol", "route",
         any_of(MARKET_KEYS).alias("has_market"), any_of(DEPTH_KEYS).alias("has_depth"),
         missing(INDEX_KEYS).alias("index_missing"), missing(FUTURES_KEYS).alias("futures_missing"))
@@ -84,13 +85,38 @@ def typed_field(fields: F.Column, name: str, type_name: str) -> F.Column:
     return text_to_type(F.try_element_at(fields, F.lit(name)), type_name)
 
 
+def key_struct(text: F.Column, names: list[str]) -> F.Column:
+    """Parse JSON text once into a struct of the named keys, each as a variant.
+
+    An absent key is NULL while a key sent as JSON null is a variant null, so
+    presence survives; a struct field is read in constant time, unlike a map
+    lookup that scans every key of the message.
+    """
+    return F.from_json(text, "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">")
+
+
+def present(value: F.Column) -> F.Column:
+    return value.isNotNull()
+
+
+def variant_typed(value: F.Column, type_name: str) -> F.Column:
+    """A JSON number or numeric text as the tick column's type; anything else NULL."""
+    return text_to_type(F.try_variant_get(value, "$", "string"), type_name)
+
+
+def tick_columns_from_struct(s: F.Column, fields=TICK_FIELDS) -> list[F.Column]:
+    return [variant_typed(s[n], t).alias(n) for n, t in fields]
+
+
 def tick_columns(fields: F.Column) -> list[F.Column]:
     """The fifty typed tick columns read from a field map."""
     return [typed_field(fields, n, t).alias(n) for n, t in TICK_FIELDS]
 
 
 def tick_project(subscribed: DataFrame) -> DataFrame:
-    return subscribed.select("seq", "symbol", "route", "type", *tick_columns(F.col("fields")))
+    """The fifty typed tick columns of every delivered message (needs the message text)."""
+    s = key_struct(F.col("message"), [n for n, _ in TICK_FIELDS])
+    return subscribed.select("seq", "symbol", "route", "type", *tick_columns_from_struct(s))
 
 
 def lite_ticks(subscribed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from marketlake.operators.universe import subscription_list
 from marketlake.plans.universe import classified_all
 from marketlake.plans import universe
 from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS
-from marketlake.sources.feed import feed_quarantine, feed_scan
+from marketlake.sources.feed import feed_envelope, feed_quarantine, feed_scan
 from marketlake.sources.tables import read_table
 from marketlake.workspace import checkpoint_root
 
@@ -25,9 +25,14 @@ def subscriptions(spark: SparkSession, folder: str) -> DataFrame:
     return subscription_list(classified_all(spark, folder))
 
 
+DELIVERED_COLUMNS = ["seq", "recv_ts", "symbol", "route", "type", "update_kind", "fields"]
+
+
 def delivered(spark: SparkSession, folder: str) -> DataFrame:
-    """Subscribed messages, as the live socket would deliver them."""
-    return T.subscribed_messages(T.message_route(scanned_feed(spark, folder)), subscriptions(spark, folder))
+    """Subscribed messages, as the live socket would deliver them, with their original text."""
+    feed = read_table(spark, folder, "feed_messages").dropDuplicates(["seq"])
+    routed = T.message_route(feed_envelope(feed, keep_message=True))
+    return T.subscribed_messages(routed, subscriptions(spark, folder))
 
 
 def feed_scan_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +51,7 @@ def message_route_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subscribed_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    return delivered(spark, folder)
+    return delivered(spark, folder).select(*DELIVERED_COLUMNS)
 
 
 def field_completeness_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlake.operators.assembly import GATES, Gate
-from marketlake.operators.ticks import tick_columns
-from marketlake.schemas import INDEX_FIELD_NAMES
+from marketlake.operators.ticks import key_struct, tick_columns_from_struct
+from marketlake.schemas import INDEX_FIELD_NAMES, TICK_FIELD_NAMES
 
 STATE_SCHEMA = T.StructType([
     T.StructField("last_seq", T.LongType()),
@@ -80,8 +80,8 @@ def assemble_stream(delivered: DataFrame) -> DataFrame:
                             F.to_json("fields").alias("fields_json"))
     emitted = msgs.groupBy("route", "symbol").applyInPandasWithState(
         _assemble, EMIT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    fields = F.from_json(F.col("fields_json"), "map<string,string>")
-    return emitted.select("route", "symbol", "id", "timestamp", "seq", "type", *tick_columns(fields))
+    keys = key_struct(F.col("fields_json"), TICK_FIELD_NAMES)
+    return emitted.select("route", "symbol", "id", "timestamp", "seq", "type", *tick_columns_from_struct(keys))
 
 
 def index_columns() -> list[str]:

@@ -1,6 +1,7 @@
 """Tick assembly: edge cases, a plain loop as oracle, and chunking across partitions."""
 
 import datetime as dt
+import json
 import math
 
 import pytest
@@ -13,7 +14,8 @@ from marketlake.plans import feed
 
 from assembly_model import expected_ticks
 
-SCHEMA = "symbol string, seq long, recv_ts timestamp, type string, update_kind string, fields map<string,string>"
+SCHEMA = ("symbol string, seq long, recv_ts timestamp, type string, update_kind string, "
+          "fields map<string,string>, message string")
 T0 = dt.datetime(2024, 10, 1, 4, 0)
 
 QUOTE = {"ltp": "10", "vol_traded_today": "5", "last_traded_time": "1", "bid_price": "9.9", "ask_price": "10.1",
@@ -21,8 +23,19 @@ QUOTE = {"ltp": "10", "vol_traded_today": "5", "last_traded_time": "1", "bid_pri
 DEPTH = {"bid_price1": "9.9", "ask_price1": "10.1", "bid_size1": "7"}
 
 
+def text(fields):
+    """Message text as landed: numbers are sent as numbers when they parse, else as strings."""
+    out = {}
+    for k, v in fields.items():
+        try:
+            out[k] = json.loads(v) if v is not None else None
+        except ValueError:
+            out[k] = v
+    return json.dumps(out)
+
+
 def frame(spark, msgs):
-    rows = [(m[0], m[1], T0 + dt.timedelta(seconds=m[1]), m[2], m[3], m[4]) for m in msgs]
+    rows = [(m[0], m[1], T0 + dt.timedelta(seconds=m[1]), m[2], m[3], m[4], text(m[4])) for m in msgs]
     return spark.createDataFrame(rows, SCHEMA)
 
 
