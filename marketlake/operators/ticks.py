@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import text_to_double, text_to_type
+from marketlake.functions.numbers import text_to_type
 from marketlake.operators.sizing import maybe_broadcast
 from marketlake.operators.universe import DEPTH_UPDATE, SYMBOL_UPDATE
 from marketlake.schemas import (
@@ -15,10 +15,6 @@ from marketlake.schemas import (
 CONTROL_TYPES = ["cn", "ful", "sub"]
 
 
-def has_key(fields: F.Column, key: str) -> F.Column:
-    return F.map_contains_key(fields, F.lit(key))
-
-
 def message_route(envelope: DataFrame) -> DataFrame:
     """Route to the equity, index or futures recorder and rename types as each does.
 
@@ -41,10 +37,10 @@ def message_route(envelope: DataFrame) -> DataFrame:
                .when((F.col("route") == "index") & (t == "if"), F.lit("index"))
                .otherwise(t))
     kind = F.when(F.coalesce(t == "dp", F.lit(False)), F.lit("depth")).otherwise(F.lit("market"))
-    extra = [c for c in envelope.columns if c not in ("seq", "recv_ts", "symbol", "type", "fields")]
+    extra = [c for c in envelope.columns if c not in ("seq", "recv_ts", "symbol", "type")]
     return (live.withColumn("route", route).filter(keep)
             .select("seq", "recv_ts", "symbol", "route", renamed.alias("type"),
-                    kind.alias("update_kind"), "fields", *extra))
+                    kind.alias("update_kind"), *extra))
 
 
 def subscribed_messages(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -81,10 +77,6 @@ def field_completeness(subscribed: DataFrame) -> DataFrame:
         missing(INDEX_KEYS).alias("index_missing"), missing(FUTURES_KEYS).alias("futures_missing"))
 
 
-def typed_field(fields: F.Column, name: str, type_name: str) -> F.Column:
-    return text_to_type(F.try_element_at(fields, F.lit(name)), type_name)
-
-
 def key_struct(text: F.Column, names: list[str]) -> F.Column:
     """Parse JSON text once into a struct of the named keys, each as a variant.
 
@@ -108,21 +100,19 @@ def tick_columns_from_struct(s: F.Column, fields=TICK_FIELDS) -> list[F.Column]:
     return [variant_typed(s[n], t).alias(n) for n, t in fields]
 
 
-def tick_columns(fields: F.Column) -> list[F.Column]:
-    """The fifty typed tick columns read from a field map."""
-    return [typed_field(fields, n, t).alias(n) for n, t in TICK_FIELDS]
-
-
 def tick_project(subscribed: DataFrame) -> DataFrame:
     """The fifty typed tick columns of every delivered message (needs the message text)."""
-    s = key_struct(F.col("message"), [n for n, _ in TICK_FIELDS])
-    return subscribed.select("seq", "symbol", "route", "type", *tick_columns_from_struct(s))
+    keyed = subscribed.select("seq", "symbol", "route", "type",
+                              key_struct(F.col("message"), [n for n, _ in TICK_FIELDS]).alias("_k"))
+    return keyed.select("seq", "symbol", "route", "type", *tick_columns_from_struct(F.col("_k")))
 
 
 def lite_ticks(subscribed: DataFrame) -> DataFrame:
-    """symbol, last price and type of every delivered quote carrying a last price."""
-    quotes = subscribed.filter((F.col("update_kind") == "market") & has_key(F.col("fields"), "ltp"))
-    return quotes.select("seq", "symbol", typed_field(F.col("fields"), "ltp", "double").alias("ltp"), "type")
+    """symbol, last price and type of every delivered quote carrying a last price (needs the message text)."""
+    keyed = subscribed.filter(F.col("update_kind") == "market").select(
+        "seq", "symbol", "type", key_struct(F.col("message"), ["ltp"]).alias("_k"))
+    return keyed.filter(present(F.col("_k.ltp"))).select(
+        "seq", "symbol", variant_typed(F.col("_k.ltp"), "double").alias("ltp"), "type")
 
 
 def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0, symbols_at_most: int | None = None) -> DataFrame:
@@ -133,11 +123,12 @@ def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0, symbols_at_mo
     is joined back on symbol, so no symbol is ever sorted in one task.
     symbols_at_most bounds the number of symbols (e.g. the subscription count).
     """
-    f = F.col("fields")
-    ltp = text_to_double(F.try_element_at(f, F.lit("ltp")))
-    prev = text_to_double(F.try_element_at(f, F.lit("prev_close_price")))
+    keyed = subscribed.select("seq", "symbol", "route",
+                              key_struct(F.col("message"), ["ltp", "prev_close_price"]).alias("_k"))
+    ltp = variant_typed(F.col("_k.ltp"), "double")
+    prev = variant_typed(F.col("_k.prev_close_price"), "double")
     crosses = F.coalesce(ltp > prev * F.lit(1.0 + pct / 100.0), F.lit(False))
-    msgs = subscribed.select("seq", "symbol", "route", ltp.alias("ltp"), crosses.alias("_x"))
+    msgs = keyed.select("seq", "symbol", "route", ltp.alias("ltp"), crosses.alias("_x"))
     first = msgs.filter("_x").groupBy("symbol").agg(F.min("seq").alias("_first"))
     joined = msgs.join(maybe_broadcast(first, rows_at_most=symbols_at_most), "symbol", "left")
     kept = joined.filter(F.col("_first").isNull() | (F.col("seq") <= F.col("_first")))

@@ -12,7 +12,7 @@ from marketlake.operators.universe import subscription_list
 from marketlake.plans.universe import classified_all
 from marketlake.plans import universe
 from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS
-from marketlake.sources.feed import feed_envelope, feed_quarantine, feed_scan
+from marketlake.sources.feed import distinct_messages, feed_envelope, feed_quarantine, feed_scan
 from marketlake.sources.tables import read_table
 from marketlake.workspace import checkpoint_root
 
@@ -28,10 +28,14 @@ def subscriptions(spark: SparkSession, folder: str) -> DataFrame:
 DELIVERED_COLUMNS = ["seq", "recv_ts", "symbol", "route", "type", "update_kind", "fields"]
 
 
-def delivered(spark: SparkSession, folder: str) -> DataFrame:
-    """Subscribed messages, as the live socket would deliver them, with their original text."""
-    feed = read_table(spark, folder, "feed_messages").dropDuplicates(["seq"])
-    routed = T.message_route(feed_envelope(feed, keep_message=True))
+def delivered(spark: SparkSession, folder: str, with_fields: bool = False) -> DataFrame:
+    """Subscribed messages, as the live socket would deliver them, with their original text.
+
+    The field map is built only when asked for; tick jobs read the keys they
+    need from the text in one parse.
+    """
+    feed = distinct_messages(read_table(spark, folder, "feed_messages"))
+    routed = T.message_route(feed_envelope(feed, keep_message=True, with_fields=with_fields))
     return T.subscribed_messages(routed, subscriptions(spark, folder))
 
 
@@ -42,7 +46,7 @@ def feed_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct landed feed lines that are not JSON objects (what the feed scan leaves out)."""
-    return feed_quarantine(read_table(spark, folder, "feed_messages").dropDuplicates(["seq"]))
+    return feed_quarantine(distinct_messages(read_table(spark, folder, "feed_messages")))
 
 
 def message_route_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +55,7 @@ def message_route_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subscribed_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    return delivered(spark, folder).select(*DELIVERED_COLUMNS)
+    return delivered(spark, folder, with_fields=True).select(*DELIVERED_COLUMNS)
 
 
 def field_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +73,8 @@ def lite_ticks_job(spark: SparkSession, folder: str) -> DataFrame:
 def threshold_unsubscribe_job(spark: SparkSession, folder: str, pct: float = 1.0) -> DataFrame:
     """Messages delivered until each symbol's first crossing of pct percent over previous close."""
     subs = subscriptions(spark, folder)
-    msgs = T.subscribed_messages(T.message_route(scanned_feed(spark, folder)), subs)
+    feed = distinct_messages(read_table(spark, folder, "feed_messages"))
+    msgs = T.subscribed_messages(T.message_route(feed_envelope(feed, keep_message=True, with_fields=False)), subs)
     return T.threshold_unsubscribe(msgs, pct, symbols_at_most=subs.count())
 
 

@@ -1,5 +1,10 @@
 """Stateful tick assembly on a stream.
 
+Messages reach the state function as their JSON text; the keys of each
+message (other than symbol and type) are overlaid on the symbol's pending
+fields, and an emitted tick carries the pending fields as JSON text, which is
+typed with the same column functions as the batch jobs.
+
 Each symbol keeps, in the state store: the highest seq taken, the number of
 ticks emitted so far, and the pending fields and type since the last tick.
 A micro-batch's messages for a symbol are sorted by seq; messages at or below
@@ -60,9 +65,12 @@ def _assemble(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> It
         batch = batch[batch["seq"] > last_seq]
     batch = batch.drop_duplicates("seq").sort_values("seq")
     rows = []
-    for seq, ts, typ, kind, fj in zip(batch["seq"], batch["recv_ts"], batch["type"],
-                                     batch["update_kind"], batch["fields_json"]):
-        pending.update(json.loads(fj))
+    for seq, ts, typ, kind, text in zip(batch["seq"], batch["recv_ts"], batch["type"],
+                                       batch["update_kind"], batch["message"]):
+        fields = json.loads(text)
+        fields.pop("symbol", None)
+        fields.pop("type", None)
+        pending.update(fields)
         ptype = None if pd.isna(typ) else typ
         if gate_holds(gate, pending.keys(), kind):
             n_ticks += 1
@@ -76,12 +84,12 @@ def _assemble(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> It
 
 def assemble_stream(delivered: DataFrame) -> DataFrame:
     """Ticks of a stream of delivered messages (any routes), with the route's typed columns."""
-    msgs = delivered.select("route", "symbol", "seq", "recv_ts", "type", "update_kind",
-                            F.to_json("fields").alias("fields_json"))
+    msgs = delivered.select("route", "symbol", "seq", "recv_ts", "type", "update_kind", "message")
     emitted = msgs.groupBy("route", "symbol").applyInPandasWithState(
         _assemble, EMIT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    keys = key_struct(F.col("fields_json"), TICK_FIELD_NAMES)
-    return emitted.select("route", "symbol", "id", "timestamp", "seq", "type", *tick_columns_from_struct(keys))
+    keyed = emitted.select("route", "symbol", "id", "timestamp", "seq", "type",
+                           key_struct(F.col("fields_json"), TICK_FIELD_NAMES).alias("_k"))
+    return keyed.select("route", "symbol", "id", "timestamp", "seq", "type", *tick_columns_from_struct(F.col("_k")))
 
 
 def index_columns() -> list[str]:

@@ -46,9 +46,10 @@ def read_account_stream(spark: SparkSession, landing: Landing) -> DataFrame:
             .parquet(landing.folder))
 
 
-def delivered_stream(feed: DataFrame, subscriptions: DataFrame, keep_message: bool = False) -> DataFrame:
-    """Routed, subscribed messages of a feed stream (stream-static semi join)."""
-    return T.subscribed_messages(T.message_route(feed_envelope(feed, keep_message)), subscriptions)
+def delivered_stream(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Routed, subscribed messages of a feed stream with their text (stream-static semi join)."""
+    env = feed_envelope(feed, keep_message=True, with_fields=False)
+    return T.subscribed_messages(T.message_route(env), subscriptions)
 
 
 def run_to_end(query) -> None:
@@ -87,7 +88,7 @@ def start_journal(feed: DataFrame, subscriptions: DataFrame, journal: str, check
     Replays landing within the replay horizon of their original are dropped.
     """
     deduped = feed.withWatermark("recv_ts", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
-    lines = delivered_stream(deduped, subscriptions, keep_message=True).select("seq", "recv_ts", "message")
+    lines = delivered_stream(deduped, subscriptions).select("seq", "recv_ts", "message")
     return (lines.writeStream.format("json").option("checkpointLocation", checkpoint)
             .option("timestampFormat", JOURNAL_TIME_FORMAT)
             .trigger(availableNow=True).start(journal))

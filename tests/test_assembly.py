@@ -135,7 +135,7 @@ def test_landed_feed_matches_plain_loop(spark, sf001, odd, which, partitions):
     folder = sf001 if which == "sf001" else odd
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        msgs = feed.delivered(spark, folder).collect()
+        msgs = feed.delivered(spark, folder, with_fields=True).collect()
         for g in (EQUITY_GATE, INDEX_GATE, FUTURES_GATE):
             mine = [(m["symbol"], m["seq"], m["recv_ts"], m["type"], m["update_kind"], m["fields"])
                     for m in msgs if m["route"] == g.route]
