@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.positions import range_chunks
 from marketlake.operators.sizing import maybe_broadcast
-from marketlake.operators.ticks import key_struct, present, tick_columns_from_struct
+from marketlake.functions.numbers import text_to_type
+from marketlake.operators.ticks import key_struct, present
 from marketlake.schemas import (
     DEPTH_KEYS, FUTURES_KEYS, INDEX_FIELDS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS)
 
@@ -225,11 +226,12 @@ def _assign(full: int):
 
 
 def prepare_chunks(messages: DataFrame, gate: Gate) -> DataFrame:
-    """Route messages reduced to gate bits, a key-presence mask and typed columns.
+    """Route messages reduced to gate bits, a key-presence mask and the columns' values as text.
 
     Each message is parsed once (from its text) into the route's columns; the
     result is range-partitioned on (symbol, seq) and checkpointed, so every
-    later pass reads it and the chunk layout stays fixed.
+    later pass reads it and the chunk layout stays fixed. Values are typed
+    later, on the (fewer) emitted ticks.
     """
     names = list(dict.fromkeys([n for n, _ in gate.fields] + [k for g in gate.groups for k in g]))
     keyed = messages.select("symbol", "seq", "recv_ts", "type", "update_kind",
@@ -239,7 +241,7 @@ def prepare_chunks(messages: DataFrame, gate: Gate) -> DataFrame:
         gate_bits(gate, F.col("_k")).alias("bits"),
         gate_tested(gate, F.col("update_kind")).alias("tested"),
         presence_mask(gate, F.col("_k")).alias("_mask"),
-        *tick_columns_from_struct(F.col("_k"), gate.fields))
+        *[F.try_variant_get(F.col("_k")[n], "$", "string").alias(n) for n, _ in gate.fields])
     return range_chunks(prepared, ["symbol"], ["seq"])
 
 
@@ -273,4 +275,5 @@ def assemble_ticks(messages: DataFrame, gate: Gate) -> DataFrame:
         carried = F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)) == 1
         aggs.append(F.max_by(F.col(name), F.when(carried, F.col("seq"))).alias(name))
     ticks = full.groupBy("symbol", "seg").agg(*aggs)
-    return ticks.select("symbol", (F.col("seg") + 1).cast("bigint").alias("id"), "timestamp", "seq", "type", *cols)
+    typed = [text_to_type(F.col(n), t).alias(n) for n, t in gate.fields]
+    return ticks.select("symbol", (F.col("seg") + 1).cast("bigint").alias("id"), "timestamp", "seq", "type", *typed)

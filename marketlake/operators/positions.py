@@ -10,6 +10,7 @@ offset plus the local number.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +22,20 @@ def range_chunks(df: DataFrame, key: list[str], order: list[str], partitions: in
     """Rows range-partitioned and sorted on (key, order), tagged with partition id and a running id.
 
     The result is checkpointed so partition ids and running ids stay fixed for
-    every later pass and survive executor loss.
+    every later pass and survive executor loss. The input is persisted while
+    the range bounds are sampled, so it is computed once, not twice.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ranged = (df.repartitionByRange(n, *key, *order)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *key, *order)
               .sortWithinPartitions(*key, *order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
-    return ranged.checkpoint(eager=True)
+    out = ranged.checkpoint(eager=True)
+    source.unpersist()
+    return out
 
 
 def position_within(df: DataFrame, key: list[str], order: list[str], name: str = "pos",
