@@ -25,8 +25,13 @@ def with_trade_date(candles: DataFrame) -> DataFrame:
 
 
 def _write_version(rows: DataFrame, table: str) -> str:
+    """Write rows into a new version folder, partitioned by trade_date.
+
+    Rows are spread by (trade_date, symbol), so a busy date is written by many
+    tasks (several files per date) rather than by one.
+    """
     version = f"{table.rstrip('/')}/v-{uuid.uuid4().hex}"
-    (rows.repartition("trade_date").sortWithinPartitions("symbol", "ts")
+    (rows.repartition("trade_date", "symbol").sortWithinPartitions("trade_date", "symbol", "ts")
      .write.partitionBy("trade_date").parquet(version))
     return version
 

@@ -150,3 +150,21 @@ def test_tick_ids_are_dense_per_symbol(spark, sf001):
     bad = seq.groupBy("route", "symbol").agg(F.count("*").alias("n"), F.max("id").alias("m"),
                                               F.min("id").alias("lo")).filter("n != m or lo != 1")
     assert bad.count() == 0
+
+
+def test_empty_route_gives_no_ticks(spark):
+    for gate in (EQUITY_GATE, INDEX_GATE, FUTURES_GATE):
+        assert run(spark, gate, []) == []
+
+
+def test_one_symbol_across_many_chunks(spark):
+    msgs = []
+    for i in range(0, 400, 2):
+        msgs += [q(i + 1), d(i + 2)]
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        rows = run(spark, EQUITY_GATE, msgs)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert [r[1] for r in rows] == list(range(1, 201))
+    assert [r[3] for r in rows] == list(range(2, 401, 2))
