@@ -73,10 +73,10 @@ def gate_bits(gate: Gate, keys: F.Column) -> F.Column:
     return total.cast("int")
 
 
-def presence_mask(gate: Gate, keys: F.Column) -> F.Column:
-    """Bit i set when the message carries the route's i-th tick column as a key."""
+def presence_mask(names: list[str], keys: F.Column) -> F.Column:
+    """Bit i set when the message carries names[i] as a key."""
     total = F.lit(0).cast("bigint")
-    for i, (name, _) in enumerate(gate.fields):
+    for i, name in enumerate(names):
         total = total + F.when(present(keys[name]), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     return total
 
@@ -121,159 +121,193 @@ def transition_table(bits: np.ndarray, tested: np.ndarray, full: int) -> tuple[n
     return states, counts
 
 
-def _runs(pdf: pd.DataFrame) -> Iterator[tuple[str, int, int]]:
+KEY = ["route", "symbol"]
+
+
+def _runs(pdf: pd.DataFrame, with_pid: bool = False) -> Iterator[tuple[tuple, int, int]]:
+    """Consecutive rows of one (route, symbol) (and partition, if asked): (key, start, end)."""
+    routes = pdf["route"].to_numpy()
     syms = pdf["symbol"].to_numpy()
     if len(syms) == 0:
         return
-    cuts = np.flatnonzero(syms[1:] != syms[:-1]) + 1
+    change = (routes[1:] != routes[:-1]) | (syms[1:] != syms[:-1])
+    if with_pid:
+        pids = pdf["_pid"].to_numpy()
+        change = change | (pids[1:] != pids[:-1])
+    cuts = np.flatnonzero(change) + 1
     starts = np.concatenate([[0], cuts])
     ends = np.concatenate([cuts, [len(syms)]])
     for a, b in zip(starts, ends):
-        yield syms[a], int(a), int(b)
+        key = (routes[a], syms[a], int(pdf["_pid"].iloc[a])) if with_pid else (routes[a], syms[a])
+        yield key, int(a), int(b)
 
 
-def _summaries(full: int):
+def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per chunk: exit state and tick count for each entry state (all states for a partition's first run)."""
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = []
-        cur = None
-        head = True
-        buf_bits: list[np.ndarray] = []
-        buf_test: list[np.ndarray] = []
-        pid = None
-
-        def flush():
-            bits = np.concatenate(buf_bits)
-            tested = np.concatenate(buf_test)
-            if head:
-                ends, counts = transition_table(bits, tested, full)
-                for s in range(full + 1):
-                    rows.append((cur, pid, s, int(ends[s]), int(counts[s])))
-            else:
-                emits, end = scan_emits(bits.tolist(), tested.tolist(), full, 0)
-                rows.append((cur, pid, 0, end, int(sum(emits))))
-
-        for pdf in batches:
-            for sym, a, b in _runs(pdf):
-                if sym != cur:
-                    if cur is not None:
-                        flush()
-                        head = False
-                    cur = sym
-                    pid = int(pdf["_pid"].iloc[a])
-                    buf_bits, buf_test = [], []
-                buf_bits.append(pdf["bits"].to_numpy()[a:b])
-                buf_test.append(pdf["tested"].to_numpy()[a:b])
-        if cur is not None:
-            flush()
-        yield pd.DataFrame(rows, columns=["symbol", "_pid", "entry", "exit", "ticks"])
-    return fn
+    rows = []
+    state = {"key": None, "head": True, "pid": None, "full": None, "bits": [], "tested": []}
+
+    def flush():
+        bits = np.concatenate(state["bits"])
+        tested = np.concatenate(state["tested"])
+        route, symbol = state["key"]
+        full = state["full"]
+        if state["head"]:
+            ends, counts = transition_table(bits, tested, full)
+            for s in range(full + 1):
+                rows.append((route, symbol, state["pid"], s, int(ends[s]), int(counts[s])))
+        else:
+            emits, end = scan_emits(bits.tolist(), tested.tolist(), full, 0)
+            rows.append((route, symbol, state["pid"], 0, end, int(sum(emits))))
+
+    for pdf in batches:
+        for key, a, b in _runs(pdf):
+            if key != state["key"]:
+                if state["key"] is not None:
+                    flush()
+                    state["head"] = False
+                state.update(key=key, pid=int(pdf["_pid"].iloc[a]), full=int(pdf["_full"].iloc[a]),
+                             bits=[], tested=[])
+            state["bits"].append(pdf["bits"].to_numpy()[a:b])
+            state["tested"].append(pdf["tested"].to_numpy()[a:b])
+    if state["key"] is not None:
+        flush()
+    yield pd.DataFrame(rows, columns=["route", "symbol", "_pid", "entry", "exit", "ticks"])
 
 
 def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Entry state and tick offset of each chunk of one symbol, in partition order."""
+    """Entry state and tick offset of each chunk of one (route, symbol), in partition order."""
     pdf = pdf.sort_values(["_pid", "entry"])
     out = []
     state = 0
     offset = 0
+    route, symbol = pdf["route"].iloc[0], pdf["symbol"].iloc[0]
     for pid, grp in pdf.groupby("_pid", sort=True):
         row = grp[grp["entry"] == state]
-        out.append((pdf["symbol"].iloc[0], int(pid), state, offset))
+        out.append((route, symbol, int(pid), state, offset))
         state = int(row["exit"].iloc[0])
         offset += int(row["ticks"].iloc[0])
-    res = pd.DataFrame(out, columns=["symbol", "_pid", "_entry", "_offset"])
+    res = pd.DataFrame(out, columns=["route", "symbol", "_pid", "_entry", "_offset"])
     res["_total"] = offset
     return res
 
 
-def _assign(full: int):
+def _assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Tick number of every message of a chunk, given the chunk's entry state and offset."""
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = None
-        state = 0
-        done = 0
-        for pdf in batches:
-            out_sym, out_seq, out_seg = [], [], []
-            syms = pdf["symbol"].to_numpy()
-            pids = pdf["_pid"].to_numpy()
-            if len(syms) == 0:
-                continue
-            change = np.flatnonzero((syms[1:] != syms[:-1]) | (pids[1:] != pids[:-1])) + 1
-            starts = np.concatenate([[0], change])
-            ends = np.concatenate([change, [len(syms)]])
-            for a, b in zip(starts, ends):
-                k = (syms[a], int(pids[a]))
-                if k != key:
-                    key = k
-                    state = int(pdf["_entry"].iloc[a])
-                    done = int(pdf["_offset"].iloc[a])
-                total = int(pdf["_total"].iloc[a])
-                emits, state_after = scan_emits(
-                    pdf["bits"].to_numpy()[a:b].tolist(), pdf["tested"].to_numpy()[a:b].tolist(), full, state)
-                state = state_after
-                e = np.asarray(emits, dtype=np.int64)
-                seg = done + np.cumsum(e) - e
-                done += int(e.sum())
-                keep = seg < total
-                seqs = pdf["seq"].to_numpy()[a:b]
-                out_sym.append(np.full(int(keep.sum()), syms[a], dtype=object))
-                out_seq.append(seqs[keep])
-                out_seg.append(seg[keep])
-            if out_seq:
-                yield pd.DataFrame({"symbol": np.concatenate(out_sym), "seq": np.concatenate(out_seq),
-                                    "seg": np.concatenate(out_seg)})
-    return fn
-
-
-def prepare_chunks(messages: DataFrame, gate: Gate) -> DataFrame:
+    key = None
+    state = 0
+    done = 0
+    for pdf in batches:
+        out_route, out_sym, out_seq, out_seg = [], [], [], []
+        for k, a, b in _runs(pdf, with_pid=True):
+            if k != key:
+                key = k
+                state = int(pdf["_entry"].iloc[a])
+                done = int(pdf["_offset"].iloc[a])
+            total = int(pdf["_total"].iloc[a])
+            full = int(pdf["_full"].iloc[a])
+            emits, state = scan_emits(
+                pdf["bits"].to_numpy()[a:b].tolist(), pdf["tested"].to_numpy()[a:b].tolist(), full, state)
+            e = np.asarray(emits, dtype=np.int64)
+            seg = done + np.cumsum(e) - e
+            done += int(e.sum())
+            keep = seg < total
+            n = int(keep.sum())
+            out_route.append(np.full(n, k[0], dtype=object))
+            out_sym.append(np.full(n, k[1], dtype=object))
+            out_seq.append(pdf["seq"].to_numpy()[a:b][keep])
+            out_seg.append(seg[keep])
+        if out_seq:
+            yield pd.DataFrame({"route": np.concatenate(out_route), "symbol": np.concatenate(out_sym),
+                                "seq": np.concatenate(out_seq), "seg": np.concatenate(out_seg)})
+
+
+def _by_route(gates: list[Gate], value) -> F.Column:
+    """A column that takes value(gate) for the rows of each gate's route."""
+    out = None
+    for g in gates:
+        cond = F.col("route") == g.route
+        out = F.when(cond, value(g)) if out is None else out.when(cond, value(g))
+    return out
+
+
+def route_fields(gates: list[Gate]) -> list[tuple[str, str]]:
+    """The tick columns of the given routes, in table order."""
+    wanted = {n for g in gates for n, _ in g.fields}
+    order = [f for f in TICK_FIELDS if f[0] in wanted]
+    return order + [f for g in gates for f in g.fields if f not in order]
+
+
+def prepare_chunks(messages: DataFrame, gates: list[Gate]) -> DataFrame:
     """Route messages reduced to gate bits, a key-presence mask and the columns' values as text.
 
-    Each message is parsed once (from its text) into the route's columns; the
-    result is range-partitioned on (symbol, seq) and checkpointed, so every
-    later pass reads it and the chunk layout stays fixed. Values are typed
-    later, on the (fewer) emitted ticks.
+    Each message is parsed once (from its text) into its columns; the result is
+    range-partitioned on (route, symbol, seq) and checkpointed, so every later
+    pass reads it and the chunk layout stays fixed. Values are typed later, on
+    the (fewer) emitted ticks.
     """
-    names = list(dict.fromkeys([n for n, _ in gate.fields] + [k for g in gate.groups for k in g]))
-    keyed = messages.select("symbol", "seq", "recv_ts", "type", "update_kind",
-                            key_struct(F.col("message"), names).alias("_k"))
+    fields = [n for n, _ in route_fields(gates)]
+    names = list(dict.fromkeys(fields + [k for g in gates for group in g.groups for k in group]))
+    keyed = (messages.filter(F.col("route").isin(*[g.route for g in gates]))
+             .select("route", "symbol", "seq", "recv_ts", "type", "update_kind",
+                     key_struct(F.col("message"), names).alias("_k")))
     prepared = keyed.select(
-        "symbol", "seq", "recv_ts", "type",
-        gate_bits(gate, F.col("_k")).alias("bits"),
-        gate_tested(gate, F.col("update_kind")).alias("tested"),
-        presence_mask(gate, F.col("_k")).alias("_mask"),
-        *[F.try_variant_get(F.col("_k")[n], "$", "string").alias(n) for n, _ in gate.fields])
-    return range_chunks(prepared, ["symbol"], ["seq"])
+        "route", "symbol", "seq", "recv_ts", "type",
+        _by_route(gates, lambda g: gate_bits(g, F.col("_k"))).alias("bits"),
+        _by_route(gates, lambda g: gate_tested(g, F.col("update_kind"))).alias("tested"),
+        _by_route(gates, lambda g: F.lit(g.full)).alias("_full"),
+        presence_mask(fields, F.col("_k")).alias("_mask"),
+        *[F.try_variant_get(F.col("_k")[n], "$", "string").alias(n) for n in fields])
+    return range_chunks(prepared, KEY, ["seq"])
 
 
-def segment_messages(chunks: DataFrame, gate: Gate) -> DataFrame:
-    """(symbol, seq, seg) for every message that ends up in a completed tick; seg counts from 0."""
-    slim = chunks.select("symbol", "seq", "bits", "tested", "_pid")
+def segment_messages(chunks: DataFrame) -> DataFrame:
+    """(route, symbol, seq, seg) for every message that ends up in a completed tick; seg counts from 0.
+
+    The chain table (one row per chunk) is checkpointed: its size check and
+    the join then read it instead of recomputing the summaries.
+    """
+    slim = chunks.select("route", "symbol", "seq", "bits", "tested", "_full", "_pid")
     summaries = slim.mapInPandas(
-        _summaries(gate.full), "symbol string, _pid int, entry int, exit int, ticks long")
-    chain = summaries.groupBy("symbol").applyInPandas(
-        _chain, "symbol string, _pid int, _entry int, _offset long, _total long")
-    placed = (slim.join(maybe_broadcast(chain), ["symbol", "_pid"])
-              .sortWithinPartitions("symbol", "_pid", "seq"))
-    return placed.mapInPandas(_assign(gate.full), "symbol string, seq long, seg long")
+        _summaries, "route string, symbol string, _pid int, entry int, exit int, ticks long")
+    chain = summaries.groupBy(*KEY).applyInPandas(
+        _chain, "route string, symbol string, _pid int, _entry int, _offset long, _total long").checkpoint(eager=True)
+    placed = (slim.join(maybe_broadcast(chain), [*KEY, "_pid"])
+              .sortWithinPartitions(*KEY, "_pid", "seq"))
+    return placed.mapInPandas(_assign, "route string, symbol string, seq long, seg long")
 
 
-def assemble_ticks(messages: DataFrame, gate: Gate) -> DataFrame:
-    """Ticks of one route: symbol, id, timestamp, seq, type and the route's typed columns.
+def assemble_routes(messages: DataFrame, gates: list[Gate]) -> DataFrame:
+    """Ticks of several routes in one pass: route, symbol, id, timestamp, seq, type and tick columns.
 
-    messages: subscribed messages of the route (one row per seq) with their
-    text and update_kind. A tick's column takes the value of the last message
-    of its segment that carried the key, NULL values included.
+    messages: subscribed messages (one row per seq) with their text and
+    update_kind. A tick's column takes the value of the last message of its
+    segment that carried the key, NULL values included; columns a route's
+    table lacks are NULL for that route.
     """
-    chunks = prepare_chunks(messages, gate)
-    segs = segment_messages(chunks, gate)
-    cols = [n for n, _ in gate.fields]
-    full = chunks.select("symbol", "seq", "recv_ts", "type", "_mask", *cols).join(segs, ["symbol", "seq"])
+    fields = route_fields(gates)
+    cols = [n for n, _ in fields]
+    chunks = prepare_chunks(messages, gates)
+    segs = segment_messages(chunks)
+    full = chunks.select(*KEY, "seq", "recv_ts", "type", "_mask", *cols).join(segs, [*KEY, "seq"])
     aggs = [F.max("seq").alias("seq"),
             F.max_by("recv_ts", "seq").alias("timestamp"),
             F.max_by("type", "seq").alias("type")]
     for i, name in enumerate(cols):
         carried = F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)) == 1
         aggs.append(F.max_by(F.col(name), F.when(carried, F.col("seq"))).alias(name))
-    ticks = full.groupBy("symbol", "seg").agg(*aggs)
-    typed = [text_to_type(F.col(n), t).alias(n) for n, t in gate.fields]
-    return ticks.select("symbol", (F.col("seg") + 1).cast("bigint").alias("id"), "timestamp", "seq", "type", *typed)
+    ticks = full.groupBy(*KEY, "seg").agg(*aggs)
+    typed = []
+    for name, type_name in fields:
+        owners = [g.route for g in gates if name in dict(g.fields)]
+        value = text_to_type(F.col(name), type_name)
+        if len(owners) < len(gates):
+            value = F.when(F.col("route").isin(*owners), value)
+        typed.append(value.alias(name))
+    return ticks.select(*KEY, (F.col("seg") + 1).cast("bigint").alias("id"), "timestamp", "seq", "type", *typed)
+
+
+def assemble_ticks(messages: DataFrame, gate: Gate) -> DataFrame:
+    """Ticks of one route: symbol, id, timestamp, seq, type and the route's typed columns."""
+    ticks = assemble_routes(messages, [gate])
+    return ticks.select("symbol", "id", "timestamp", "seq", "type", *[n for n, _ in gate.fields])

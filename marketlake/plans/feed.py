@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.ist import minute_floor
 from marketlake.operators import ticks as T
-from marketlake.operators.assembly import EQUITY_GATE, FUTURES_GATE, INDEX_GATE, Gate, assemble_ticks
+from marketlake.operators.assembly import EQUITY_GATE, FUTURES_GATE, INDEX_GATE, Gate, assemble_routes, assemble_ticks
 from marketlake.operators.universe import subscription_list
 from marketlake.plans.universe import classified_all
 from marketlake.plans import universe
 from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS
 from marketlake.sources.feed import distinct_messages, feed_envelope, feed_quarantine, feed_scan
 from marketlake.sources.tables import read_table
-from marketlake.workspace import checkpoint_root
 
 
 def scanned_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +100,8 @@ def widen(ticks: DataFrame, route: str) -> DataFrame:
 
 
 def all_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ticks of the three routes in one frame (the delivered feed is parsed once and checkpointed)."""
-    checkpoint_root(spark)
-    msgs = delivered(spark, folder).checkpoint(eager=True)
-    parts = [widen(route_ticks(msgs, g), g.route) for g in (EQUITY_GATE, INDEX_GATE, FUTURES_GATE)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Ticks of the three routes in one frame, assembled in a single pass over the delivered feed."""
+    return assemble_routes(delivered(spark, folder), [EQUITY_GATE, INDEX_GATE, FUTURES_GATE])
 
 
 def tick_sequence_job(spark: SparkSession, folder: str) -> DataFrame:
