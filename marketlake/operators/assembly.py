@@ -308,6 +308,11 @@ def assemble_routes(messages: DataFrame, gates: list[Gate]) -> DataFrame:
 
 
 def assemble_ticks(messages: DataFrame, gate: Gate) -> DataFrame:
-    """Ticks of one route: symbol, id, timestamp, seq, type and the route's typed columns."""
+    """Ticks of one route: symbol, id, timestamp, seq, type and the route's typed columns.
+
+    Messages without a route column are taken to be of the gate's route.
+    """
+    if "route" not in messages.columns:
+        messages = messages.withColumn("route", F.lit(gate.route))
     ticks = assemble_routes(messages, [gate])
     return ticks.select("symbol", "id", "timestamp", "seq", "type", *[n for n, _ in gate.fields])
