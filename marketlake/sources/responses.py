@@ -16,6 +16,9 @@ from marketlake.functions.numbers import (
 
 REQUEST_COLUMNS = ["response_id", "symbol", "range_from", "range_to"]
 
+# Variant schema of an array whose elements are all JSON numbers (nulls allowed).
+ALL_NUMBERS = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))>$"
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Distinct responses with their parsed envelope and the raw candle array."""
@@ -71,19 +74,28 @@ def candle_decode(triaged: DataFrame) -> DataFrame:
     """
     ok = triaged.filter((F.col("status") == "ok") & F.col("candles").isNotNull())
     elems = ok.select("response_id", "symbol", F.posexplode("candles").alias("pos", "_e"))
+    # An element whose values are all numbers (or null) is read directly; any
+    # other element is checked value by value.
+    typed = elems.withColumn("_num", F.coalesce(F.schema_of_variant("_e").rlike(ALL_NUMBERS), F.lit(False)))
 
     def at(i: int) -> F.Column:
         return F.try_variant_get(F.col("_e"), f"$[{i}]", "variant")
 
-    epoch = variant_to_whole(at(0), "bigint")
-    return elems.select(
+    def number(i: int) -> F.Column:
+        return F.when(F.col("_num"), F.try_variant_get(F.col("_e"), f"$[{i}]", "double")).otherwise(
+            variant_to_double(at(i)))
+
+    first = F.when(F.col("_num"), F.try_variant_get(F.col("_e"), "$[0]", "decimal(38,10)")).otherwise(
+        F.when(variant_is_number(at(0)), F.try_variant_get(at(0), "$", "decimal(38,10)")))
+    epoch = F.when(first == F.floor(first), first.try_cast("bigint"))
+    return typed.select(
         "response_id", F.col("pos").cast("int").alias("pos"), "symbol",
         epoch.alias("epoch"), F.timestamp_seconds(epoch).alias("ts"),
-        variant_to_double(at(1)).alias("open"),
-        variant_to_double(at(2)).alias("high"),
-        variant_to_double(at(3)).alias("low"),
-        variant_to_double(at(4)).alias("close"),
-        variant_to_double(at(5)).alias("volume"),
+        number(1).alias("open"),
+        number(2).alias("high"),
+        number(3).alias("low"),
+        number(4).alias("close"),
+        number(5).alias("volume"),
     )
 
 
