@@ -20,8 +20,12 @@ def route_account_events(events: DataFrame) -> DataFrame:
 
 
 def account_event_route(events: DataFrame) -> DataFrame:
-    """Subscribed-channel events with replays (same seq, identical row) counted once."""
-    return route_account_events(events.dropDuplicates(["seq"]))
+    """Subscribed-channel events with replays (same seq, identical row) counted once.
+
+    Replays are identical rows, so a distinct over the row is exact and runs as
+    a hash aggregation.
+    """
+    return route_account_events(events.select("seq", "recv_ts", "channel", "payload").distinct())
 
 
 def order_status(routed: DataFrame) -> DataFrame:

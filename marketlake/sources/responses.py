@@ -21,8 +21,12 @@ ALL_NUMBERS = r"^ARRAY<(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Distinct responses with their parsed envelope and the raw candle array."""
-    distinct = responses.dropDuplicates(["response_id"])
+    """Distinct responses with their parsed envelope and the raw candle array.
+
+    Rows sharing a response_id are identical copies, so a distinct over the
+    whole row is exact and runs as a hash aggregation.
+    """
+    distinct = responses.distinct()
     top = F.from_json(F.col("body"), "map<string,variant>")
     parsed = distinct.select(
         *REQUEST_COLUMNS, "requested_at", "body", top.alias("_top"))
