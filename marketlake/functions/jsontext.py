@@ -14,9 +14,10 @@ def is_single_json_object(text: Column | str) -> Column:
     """True when the text is exactly one JSON object (repeated keys allowed).
 
     Key listing alone accepts trailing text after the object, so the text is
-    also wrapped in brackets and must parse as an array of exactly one value.
+    also wrapped in brackets and must parse as an array of exactly one value
+    (counted without copying the value).
     """
     t = _col(text)
     keys_ok = F.json_object_keys(t).isNotNull()
-    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<string>")
-    return F.coalesce(keys_ok & (F.size(wrapped) == 1), F.lit(False))
+    wrapped = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
+    return F.coalesce(keys_ok & (wrapped == 1), F.lit(False))
