@@ -1,6 +1,7 @@
 """Whole programs: the archive, database and option backfills and the dated downloader.
 
-Each program runs every step of its flow as Spark jobs over the landed inputs:
+Each program runs every step of its flow as Spark jobs over the landed inputs
+(the triaged responses are persisted for the run, since several steps read them):
 read and repair the masters, plan from stored coverage, triage the landed
 responses, keep a failure ledger and a bounded retry plan, decode, merge or
 upsert, and write its storage into a new folder. Reports (audit, plan, ledger,
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +59,13 @@ def equity_archive_backfill_job(spark: SparkSession, folder: str,
     priority = B.backfill_priority(universe, coverage, candle_cov).filter(F.col("program") == "archive")
     windows = B.backfill_window(priority, spark.createDataFrame([], "symbol string"), coverage,
                                 candle_cov, as_of).filter(F.col("program") == "archive")
-    triaged = triaged_responses(spark, folder)
+    triaged = triaged_responses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     _reports(out, audit=audit, priority=priority, plan=B.chunk_plan(windows),
              ledger=L.failed_chunks(triaged), retries=L.retry_plan(triaged))
     merged = C.candle_merge(archived, candle_decode(triaged))
     kept = merged.join(universe.select("symbol"), "symbol", "left_semi")
     write_series_files(kept, f"{out}/history", archive=True)
+    triaged.unpersist()
     after = archive_scan(_archive_files(spark, f"{out}/history"))
     return after.select(*VALUE_COLUMNS)
 
@@ -78,13 +81,14 @@ def equity_db_backfill_job(spark: SparkSession, folder: str,
     priority = B.backfill_priority(universe, no_archives, candle_cov).filter(F.col("program") == "database")
     windows = B.backfill_window(priority, spark.createDataFrame([], "symbol string"), no_archives,
                                 candle_cov, as_of).filter(F.col("program") == "database")
-    triaged = triaged_responses(spark, folder)
+    triaged = triaged_responses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     _reports(out, priority=priority, plan=B.chunk_plan(windows),
              ledger=L.failed_chunks(triaged), retries=L.retry_plan(triaged))
     decoded = candle_decode(triaged)
     table = f"{out}/candles"
     TB.create_table(C.stored_candles(store), table)
     TB.upsert_dates(table, C.candle_upsert(store, decoded).drop("source"), C.new_equity_candles(decoded))
+    triaged.unpersist()
     after = TB.read_table(spark, table)
     return after.join(universe.select("symbol"), "symbol", "left_semi").select(*VALUE_COLUMNS)
 
@@ -108,11 +112,12 @@ def option_backfill_job(spark: SparkSession, folder: str, as_of: dt.datetime = L
     empty_priority = spark.createDataFrame([], "program string, symbol string, ord int, has_data boolean, rank int")
     windows = B.backfill_window(empty_priority, contracts, empty_cov, empty_candles, as_of)
     triaged = triaged_responses(spark, folder)
-    opt_triaged = triaged.join(contracts, "symbol", "left_semi")
+    opt_triaged = triaged.join(contracts, "symbol", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     _reports(out, plan=B.chunk_plan(windows), ledger=L.failed_chunks(opt_triaged),
              retries=L.retry_plan(opt_triaged))
     series = option_candles(candle_decode(opt_triaged), contracts)
     write_series_files(series, f"{out}/history", archive=True)
+    opt_triaged.unpersist()
     return series
 
 
