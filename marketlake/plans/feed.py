@@ -114,10 +114,14 @@ QUOTE_COLUMNS = ["ltp", "open_price", "high_price", "low_price", "prev_close_pri
 
 
 def quote_snapshot(ticks: DataFrame) -> DataFrame:
-    """Latest tick per (route, symbol), its quote values copied."""
-    snap = ticks.groupBy("route", "symbol").agg(
-        F.max_by(F.struct("seq", "timestamp", *QUOTE_COLUMNS), "seq").alias("_t"))
-    return snap.select("route", "symbol", "_t.seq", "_t.timestamp", *[f"_t.{c}" for c in QUOTE_COLUMNS])
+    """Latest tick per (route, symbol), its quote values copied.
+
+    seq is unique, so each (numeric) value is taken by its own max_by on seq,
+    which keeps the aggregation hash-based and combined map-side.
+    """
+    return ticks.groupBy("route", "symbol").agg(
+        F.max("seq").alias("seq"), F.max_by("timestamp", "seq").alias("timestamp"),
+        *[F.max_by(c, "seq").alias(c) for c in QUOTE_COLUMNS])
 
 
 def depth_snapshot(ticks: DataFrame) -> DataFrame:

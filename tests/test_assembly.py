@@ -168,3 +168,13 @@ def test_one_symbol_across_many_chunks(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert [r[1] for r in rows] == list(range(1, 201))
     assert [r[3] for r in rows] == list(range(2, 401, 2))
+
+
+def test_quote_snapshot_is_the_last_tick(spark, sf001):
+    from pyspark.sql import Window
+    ticks = feed.all_ticks(spark, sf001)
+    got = feed.quote_snapshot(ticks)
+    w = Window.partitionBy("route", "symbol").orderBy(F.col("seq").desc())
+    want = (ticks.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+            .select("route", "symbol", "seq", "timestamp", *feed.QUOTE_COLUMNS))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
