@@ -52,3 +52,19 @@ def test_account_recorder_equals_route(spark, sf001):
     got = spark.read.parquet(f"{out}/t").select("seq", "recv_ts", "channel", "payload", "valid")
     want = account_event_route(read_table(spark, sf001, "account_events"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_stream_unsubscribe_equals_batch(spark, sf001):
+    from marketlake.streaming.unsubscribe import threshold_unsubscribe_stream
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="unsubscribe-")
+    subs = feed.subscriptions(spark, sf001)
+    for part in (1, 2):
+        split_feed(sf001, landing, part)
+        stream = R.delivered_stream(R.read_feed_stream(spark, R.Landing(landing)), subs)
+        q = (threshold_unsubscribe_stream(stream).writeStream.format("parquet")
+             .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start(f"{out}/t"))
+        R.run_to_end(q)
+    got = spark.read.parquet(f"{out}/t")
+    want = feed.threshold_unsubscribe_job(spark, sf001)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
