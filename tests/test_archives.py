@@ -28,6 +28,7 @@ def files(spark, items):
 
 
 def test_audit_statuses_and_scan(spark):
+    # Made-up archives for the test, including deliberately damaged ones.
     good = tar_gz({"NSE_A-EQ.csv": HEADER + "2024-10-01T09:15:00.000000+0530,1,2,0.5,1.5,10\n"
                    "2024-10-01T09:16:00.000000+0530,1,2,0.5,nan,\n\n"
                    "2024-10-01T09:16:00.000000+0530,1,2,0.5,nan,\n"})

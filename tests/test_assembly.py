@@ -18,6 +18,7 @@ SCHEMA = ("symbol string, seq long, recv_ts timestamp, type string, update_kind
           "fields map<string,string>, message string")
 T0 = dt.datetime(2024, 10, 1, 4, 0)
 
+# Made-up quote and depth fields for the tests.
 QUOTE = {"ltp": "10", "vol_traded_today": "5", "last_traded_time": "1", "bid_price": "9.9", "ask_price": "10.1",
          "bid_size": "3", "ask_size": "4", "last_traded_qty": "1"}
 DEPTH = {"bid_price1": "9.9", "ask_price1": "10.1", "bid_size1": "7"}

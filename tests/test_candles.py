@@ -18,6 +18,7 @@ def triage(spark, bodies):
 
 
 def test_triage_rules(spark):
+    # Made-up broker response bodies for the test, including damaged ones.
     bodies = ['{"s":"ok"}', '{"s":"error","code":-16}', '{"s":"error","code":-1600,"message":"please Authenticate"}',
               '{"s":"error","code":-353}', "[]", "not json", "{}", None, '{"s":"ok","candles":[[1,2,3,4,5,6]]}',
               '{"s":"no_data","candles":[]}', '{"s":"ok","candles":[[1,2',]

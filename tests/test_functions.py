@@ -95,6 +95,7 @@ def test_option_fixed_offsets(spark):
 
 
 def test_master_repair(spark):
+    # Made-up master downloads for the test, damaged in the ways downloads arrive.
     rows = [(1, "CM", dt.datetime(2024, 1, 1), ' "NSE:A-EQ":1,\n'),
             (2, "CM", dt.datetime(2024, 1, 1), '{"a":1,}'),
             (3, "CM", dt.datetime(2024, 1, 1), '"a":{"x":1}'),
