@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.ist import DAY_SECONDS, epoch_seconds, ist_date, ist_midnight
+from marketlake.functions.ist import DAY_SECONDS, ist_date, ist_midnight
 
 # Programs and their parameters: cold-start window and request chunk, in days.
 PROGRAMS = {

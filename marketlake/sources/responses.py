@@ -101,9 +101,3 @@ def candle_decode(triaged: DataFrame) -> DataFrame:
         number(4).alias("close"),
         number(5).alias("volume"),
     )
-
-
-__all__ = [
-    "parse_responses", "response_scan", "response_triage", "candle_decode",
-    "TRIAGE_COLUMNS", "variant_is_number",
-]
