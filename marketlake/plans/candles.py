@@ -35,6 +35,11 @@ def candle_resample_job(spark: SparkSession, folder: str) -> DataFrame:
     return candles.daily_bars(candles.stored_candles(read_table(spark, folder, "candle_store")))
 
 
+def candle_resample_15min_job(spark: SparkSession, folder: str) -> DataFrame:
+    """15-minute bars per symbol from the stored one-minute candles, aligned to India-time midnight."""
+    return candles.intraday_bars(candles.stored_candles(read_table(spark, folder, "candle_store")), 15)
+
+
 def ordered_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Position of every upserted bar in time order within its symbol."""
     up = upserted_candles(spark, folder).select("symbol", "ts")
@@ -99,3 +104,14 @@ SELECT r.response_id, b.symbol, b.ts, b.open, b.high, b.low, b.close, b.volume
 FROM r JOIN b ON b.symbol = r.symbol
  AND CAST(floor(epoch_us(b.ts) / 1000000) AS BIGINT) BETWEEN r.range_from AND r.range_to
 """
+
+CANDLE_RESAMPLE_15MIN_SQL = f"""
+WITH c AS ({STORED_CANDLES_SQL}),
+b AS (
+  SELECT *, epoch_us(ts) + 19800000000 AS m FROM c
+)
+SELECT symbol, make_timestamptz(m - (((m % 900000000) + 900000000) % 900000000) - 19800000000) AS bar_start,
+       arg_min_null(open, ts) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, ts) AS close, sum(volume) AS volume, CAST(count(*) AS INTEGER) AS n_bars
+FROM b GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (candles.candle_upsert_job, candles.CANDLE_UPSERT_SQL),
     (candles.daily_bars_after_upsert_job, candles.DAILY_BARS_AFTER_UPSERT_SQL),
     (candles.candle_resample_job, candles.CANDLE_RESAMPLE_SQL),
+    (candles.candle_resample_15min_job, candles.CANDLE_RESAMPLE_15MIN_SQL),
     (candles.ordered_series_job, candles.ORDERED_SERIES_SQL),
     (candles.history_range_job, candles.HISTORY_RANGE_SQL),
     (backfill.candle_coverage_job, backfill.CANDLE_COVERAGE_SQL),
