@@ -55,3 +55,30 @@ def test_backfill_summary_agrees_with_priority(spark, sf001):
                 assert summary[(program, flag)] == (len(part), [r["symbol"] for r in part[:5]])
         assert [r["rank"] for r in mine] == list(range(1, len(mine) + 1))
         assert [r["has_data"] for r in mine] == sorted(r["has_data"] for r in mine)
+
+
+def test_option_backfill_keeps_newest_bar_per_minute(spark, sf001):
+    from marketlake.plans.history import decoded_candles
+    contracts = {r["symbol"] for r in universe.current_options(spark, sf001).collect()}
+    best = {}
+    for r in decoded_candles(spark, sf001).collect():
+        if r["ts"] is None or r["symbol"] not in contracts:
+            continue
+        key = (r["symbol"], r["ts"].replace(second=0, microsecond=0))
+        rank = (r["response_id"], r["pos"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (r["open"], r["high"], r["low"], r["close"], r["volume"]))
+    want = Counter(k + v for k, (_, v) in best.items())
+    assert rows(programs.option_backfill_job(spark, sf001)) == want
+
+
+def test_archive_coverage_from_audit_and_scan(spark, sf001):
+    audit = archives.archive_audit_job(spark, sf001).collect()
+    scanned = archives.archive_scan_job(spark, sf001).collect()
+    last = {}
+    for r in scanned:
+        if r["ts"] is not None:
+            last[r["symbol"]] = max(last.get(r["symbol"], r["ts"]), r["ts"])
+    want = {a["path"]: (a["status"], last.get(a["symbol"]) if a["status"] == "ok" else None) for a in audit}
+    got = {r["path"]: (r["status"], r["last_ts"]) for r in archives.archive_coverage_job(spark, sf001).collect()}
+    assert got == want
