@@ -82,3 +82,25 @@ def test_archive_coverage_from_audit_and_scan(spark, sf001):
     want = {a["path"]: (a["status"], last.get(a["symbol"]) if a["status"] == "ok" else None) for a in audit}
     got = {r["path"]: (r["status"], r["last_ts"]) for r in archives.archive_coverage_job(spark, sf001).collect()}
     assert got == want
+
+
+def test_backfill_windows_follow_resume_rules(spark, sf001):
+    import datetime as dt
+    as_of = dt.datetime(2025, 4, 1, 0, 30)
+    ist = dt.timedelta(hours=5, minutes=30)
+    arch_last = {}
+    for r in archives.archive_coverage_job(spark, sf001).collect():
+        if r["last_ts"] is not None:
+            arch_last[r["symbol"]] = max(arch_last.get(r["symbol"], r["last_ts"]), r["last_ts"])
+    db_last = {r["symbol"]: r["last_ts"] for r in backfill.candle_coverage_job(spark, sf001).collect()}
+    for r in backfill.backfill_window_job(spark, sf001).collect():
+        if r["program"] == "archive":
+            last = arch_last.get(r["symbol"])
+            want = (dt.datetime.combine((last + ist).date() + dt.timedelta(days=1), dt.time()) - ist
+                    if last else as_of - dt.timedelta(days=3650))
+        elif r["program"] == "database":
+            last = db_last.get(r["symbol"])
+            want = last + dt.timedelta(hours=24) if last else as_of - dt.timedelta(days=1095)
+        else:
+            want = as_of - dt.timedelta(days=365)
+        assert (r["start"], r["end"], r["skipped"]) == (want, as_of, want >= as_of), r
