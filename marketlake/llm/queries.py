@@ -16,6 +16,8 @@ from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import NearDuplicates, near_duplicates
 from marketlake.llm.quality import quality
 from marketlake.llm.secret_scan import BASE_RULES, find_secrets
+from marketlake.llm.sharding import shard_documents
+from marketlake.llm.vector_links import vector_links
 from marketlake.sources.tables import read_table
 
 
@@ -71,3 +73,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often and when each document is taken when sources are mixed to their weights."""
     return mix(read_table(spark, folder, "documents"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label that point in nearly the same direction, as link counts and components."""
+    return vector_links(read_table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of near equal bytes; a boundary never depends on how the table is partitioned."""
+    placed = shard_documents(read_table(spark, folder, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
