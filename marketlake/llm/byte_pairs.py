@@ -15,6 +15,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -211,14 +212,21 @@ def _between_tasks(call: str) -> dict[str, BytePairs]:
     return {}
 
 
+def worker_encoder(call: str, ranks: Broadcast[dict[bytes, int]], pattern: str) -> BytePairs:
+    """The encoder of this Python worker, with the words it has met in earlier tasks of the same call."""
+    kept = _between_tasks(call)
+    if "encoder" not in kept:
+        kept["encoder"] = BytePairs(ranks.value, pattern)
+    return kept["encoder"]
+
+
 def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """The id and ids (32-bit integers, little-endian, in one binary value) of every row; none for a null text."""
     call = uuid4().hex
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = _between_tasks(call)
-        encoder = kept["encoder"] = kept.get("encoder") or BytePairs(shared.value, pattern)
+        encoder = worker_encoder(call, shared, pattern)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 ids = binary_rows(*encoder.encode(data, offsets))

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.byte_pairs import decode_ids, encode_texts, id_slices, ragged, read_ranks
+from marketlake.llm.licenses import find_licenses
 from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import NearDuplicates, near_duplicates
+from marketlake.llm.packing import packed_tokens
 from marketlake.llm.quality import quality
 from marketlake.llm.secret_scan import BASE_RULES, find_secrets
 from marketlake.llm.sharding import shard_documents
@@ -84,3 +86,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Eight shards of near equal bytes; a boundary never depends on how the table is partitioned."""
     placed = shard_documents(read_table(spark, folder, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, with the share of the notice found and where."""
+    return find_licenses(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed rows of 2,048 token ids."""
+    with open(rank_file()) as lines:
+        ranks = read_ranks(lines)
+    return packed_tokens(read_table(spark, folder, "documents"), ranks)
