@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.byte_pairs import decode_ids, encode_texts, read_ranks
+from marketlake.llm.byte_pairs import encode_texts, read_ranks
 from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import near_duplicates
 from marketlake.llm.quality import quality
@@ -49,7 +49,7 @@ def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Token ids of each document, with digests of the ids and of the text decoded from them."""
     with open(rank_file()) as lines:
         ranks = read_ranks(lines)
-    return id_digests(decode_ids(encode_texts(docs, ranks), ranks))
+    return id_digests(encode_texts(docs, ranks), ranks)
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import SEPARATOR, span_hashes, text_slices
 from marketlake.llm.groups import blobs
+from marketlake.llm.stored import text_rows
 
 #: How the tokenizers with .tiktoken rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,7 +56,7 @@ class BytePairs:
     Equal words are recognised by a 64-bit hash.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, held: int = 2_000_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, held: int = 500_000):
         self.pattern, self.most = regex.compile(pattern), held
         self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         pairs = [(ranks[a] << 32 | ranks[b], rank) for token, rank in ranks.items() for i in range(1, len(token)) if (a := token[:i]) in ranks and (b := token[i:]) in ranks]
@@ -232,8 +233,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str =
                 ids = binary_rows(*encoder.encode(data, offsets))
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(ids)), ids], ["id", "ids"])
 
-    columns = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return columns.mapInArrow(run, "id long, ids binary").withColumnRenamed("id", id_column)
+    return text_rows(documents, id_column, text_column).mapInArrow(run, "id long, ids binary").withColumnRenamed("id", id_column)
 
 
 def id_slices(rows: pa.RecordBatch, size: int = 256) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

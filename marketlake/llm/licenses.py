@@ -12,9 +12,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import LOWER, span_hashes, spans, text_slices, window_hashes
+from marketlake.llm.stored import text_rows
 
 #: Widely used license notices.
 TEMPLATES = {
@@ -136,5 +136,4 @@ def find_licenses(
             kinds = [pa.string(), pa.float64(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), *(pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True))], ["id", "license", "coverage", "start", "end"])
 
-    columns = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return columns.mapInArrow(run, "id long, license string, coverage double, start int, end int").withColumnRenamed("id", id_column)
+    return text_rows(documents, id_column, text_column).mapInArrow(run, "id long, license string, coverage double, start int, end int").withColumnRenamed("id", id_column)

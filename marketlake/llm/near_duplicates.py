@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.arrays import LOWER, SEPARATOR, mix, span_hashes, spans, text_slices, window_hashes
 from marketlake.llm.graph import connected_components, merge_labels
 from marketlake.llm.groups import blobs, group_bounds, whole_groups
-from marketlake.llm.stored import stored
+from marketlake.llm.stored import stored, text_rows
 
 
 @dataclass(frozen=True)
@@ -189,7 +189,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     words than a window is one window. Rows without an id link with nothing: their component is null and
     they are kept. Ids are expected to be unique; rows that repeat an id are each judged by their own text.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = text_rows(documents, id_column, text_column)
     signed = stored(texts.mapInArrow(_signatures(settings), "id long, n_shingles long, low long, high long, keys array<long>, marks binary"))
 
     usable = signed.filter("id is not null and n_shingles > 0")

@@ -13,10 +13,10 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import text_slices
 from marketlake.llm.byte_pairs import SPLIT_PATTERN, binary_rows, ragged, worker_encoder
+from marketlake.llm.stored import text_rows
 
 PACKED = "ids binary, positions binary, cumulative array<int>, pieces array<struct<id: long, start: int, length: int>>"
 
@@ -130,4 +130,4 @@ def packed_tokens(documents: DataFrame, ranks: dict[bytes, int], id_column: str
         if held:
             yield packed()
 
-    return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInArrow(run, PACKED)
+    return text_rows(documents, id_column, text_column).mapInArrow(run, PACKED)

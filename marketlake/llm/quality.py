@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import SEPARATOR, mix, per_text, span_hashes, spans, text_slices
 from marketlake.llm.arrays import window_hashes
-from marketlake.llm.stored import stored
+from marketlake.llm.stored import stored, text_rows
 
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
@@ -91,7 +91,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_statistics(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Counts of every whole text, in one pass without a shuffle; a null text counts as empty."""
-    return documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(_count, f"id long, {STATISTICS}")
+    return text_rows(documents, id_column, text_column).mapInArrow(_count, f"id long, {STATISTICS}")
 
 
 def features(counts: np.ndarray, usual: int = 200) -> np.ndarray:

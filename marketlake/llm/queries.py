@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.byte_pairs import decode_ids, encode_texts, id_slices, ragged, read_ranks
+from marketlake.llm.byte_pairs import TokenBytes, encode_texts, id_slices, ragged, read_ranks
 from marketlake.llm.licenses import find_licenses
 from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import NearDuplicates, near_duplicates
@@ -41,29 +41,32 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def id_digests(decoded: DataFrame) -> DataFrame:
-    """doc_id, n_tokens, and digests of the ids as comma-joined decimals and of the decoded bytes."""
+def id_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """doc_id, n_tokens, and digests of the ids as comma-joined decimals and of the bytes decoded from them."""
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decimals = [f"{i},".encode() for i in range(1 << 17)]
         lengths = np.array([len(x) for x in decimals])
         starts, data = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(decimals), np.uint8)
+        decoder = TokenBytes(shared.value)
         for batch in batches:
             for rows, ids, bounds in id_slices(batch):
                 text = ragged(data, starts[ids], lengths[ids]).tobytes()
                 ends = np.concatenate([[0], np.cumsum(lengths[ids])])[bounds]
                 of_ids = [sha256(text[a : max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                of_bytes = [sha256(x.as_buffer()).hexdigest() for x in rows.column("decoded")]
+                decoded, places = decoder.decode(ids, bounds)
+                of_bytes = [sha256(decoded[a:b]).hexdigest() for a, b in zip(places[:-1], places[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(bounds)), pa.array(of_ids), pa.array(of_bytes)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.select("doc_id", "ids", "decoded").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     with open(rank_file()) as lines:
         ranks = read_ranks(lines)
-    return id_digests(decode_ids(encode_texts(read_table(spark, folder, "documents"), ranks), ranks))
+    return id_digests(encode_texts(read_table(spark, folder, "documents"), ranks), ranks)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

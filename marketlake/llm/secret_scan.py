@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import LOWER, text_slices
+from marketlake.llm.stored import bounded_batches, text_rows
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
             secrets = [[{"kind": rules[k].kind, "start": start, "end": end} for start, k, end in x] for x in found]
             yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(secrets, kind)], ["id", "secrets"])
 
-    columns = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    columns = text_rows(documents, id_column, text_column)
     return columns.mapInArrow(scan, f"id long, secrets {SPANS}").withColumnRenamed("id", id_column)
 
 
@@ -185,6 +186,7 @@ def redact_secrets(documents: DataFrame, text_column: str = "text", rules: tuple
             clean = [redact(text, x) if x else None for text, x in zip(texts, found, strict=True)]
             yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(clean, pa.string())], ["document", "clean"])
 
+    bounded_batches(documents)
     whole = documents.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
     kind = whole.schema["document"].dataType.simpleString()
     cleaned = whole.mapInArrow(scan, f"document {kind}, clean string")
