@@ -70,6 +70,14 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return series(_BASE), series(pow(_BASE, -1, 2**64))
 
 
+def hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums s and factors f such that (s[b] - s[a]) * f[a] depends only on the bytes from a to b."""
+    powers, inverses = _powers(max(2 * SLICE_BYTES, 1 << len(data).bit_length()) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
+    return sums, inverses
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of every span of bytes; spans are in order and don't overlap."""
     out = np.empty(len(starts), np.uint64)
@@ -77,10 +85,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while first < len(starts):
         base = starts[first]
         last = max(int(np.searchsorted(ends, base + 2 * SLICE_BYTES, "right")), first + 1)
-        size = int(ends[last - 1] - base)
-        powers, inverses = _powers(max(2 * SLICE_BYTES, 1 << size.bit_length()) + 1)
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data[base : base + size]] * powers[:size], out=sums[1:])
+        sums, inverses = hash_sums(data[base : ends[last - 1]])
         a, b = starts[first:last] - base, ends[first:last] - base
         out[first:last] = (sums[b] - sums[a]) * inverses[a]
         first = last

@@ -17,6 +17,7 @@ from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import NearDuplicates, near_duplicates
 from marketlake.llm.packing import packed_tokens
 from marketlake.llm.quality import quality
+from marketlake.llm.repeats import without_repeats
 from marketlake.llm.secret_scan import BASE_RULES, find_secrets
 from marketlake.llm.sharding import shard_documents
 from marketlake.llm.vector_links import vector_links
@@ -101,3 +102,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     with open(rank_file()) as lines:
         ranks = read_ranks(lines)
     return packed_tokens(read_table(spark, folder, "documents"), ranks)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    left = without_repeats(read_table(spark, folder, "documents"), width=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
