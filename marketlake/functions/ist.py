@@ -26,9 +26,21 @@ def ist_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(DAY_SECONDS * 1_000_000)).cast("int"))
 
 
+# Epoch seconds of the years 1 to 9999.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def instant(epoch_seconds: Column | str) -> Column:
+    """The instant of epoch seconds; NULL outside the years 1 to 9999, which no timestamp text can hold."""
+    e = _col(epoch_seconds)
+    return F.when(e.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(e))
+
+
 def ist_wallclock_seconds(epoch_seconds: Column | str) -> Column:
-    """India wall-clock time of epoch seconds, as a zone-free timestamp."""
-    secs = (_col(epoch_seconds) + F.lit(IST_OFFSET_SECONDS)).cast("decimal(18,6)")
+    """India wall-clock time of epoch seconds, as a zone-free timestamp; NULL outside the years 1 to 9999."""
+    e = _col(epoch_seconds)
+    e = F.when(e.between(FIRST_SECOND, LAST_SECOND - IST_OFFSET_SECONDS), e)
+    secs = (e + F.lit(IST_OFFSET_SECONDS)).cast("decimal(18,6)")
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=secs)
 
 

@@ -10,14 +10,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A JSON string, matched without backtracking so that long strings are safe.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
 def is_single_json_object(text: Column | str) -> Column:
     """True when the text is exactly one JSON object (repeated keys allowed).
 
-    Key listing alone accepts trailing text after the object, so the text is
-    also wrapped in brackets and must parse as an array of exactly one value
-    (counted without copying the value).
+    Spark's JSON functions stop after the first value and take single quotes. So the text must also parse inside
+    brackets, as an array of one value, and inside braces: text after the object can satisfy one of them, not both.
+    Outside strings, no quote may be left.
     """
     t = _col(text)
     keys_ok = F.json_object_keys(t).isNotNull()
-    wrapped = F.json_array_length(F.concat(F.lit("["), t, F.lit("]")))
-    return F.coalesce(keys_ok & (wrapped == 1), F.lit(False))
+    bracketed = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    braced = F.json_object_keys(F.concat(F.lit('{"a":'), t, F.lit("}"))).isNotNull()
+    plain = ~F.contains(t, F.lit("'")) | ~F.contains(F.regexp_replace(t, JSON_STRING, ""), F.lit("'"))
+    return F.coalesce(keys_ok & bracketed & braced & plain, F.lit(False))

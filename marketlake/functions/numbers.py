@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# Digits without a fraction other than zeros.
+WHOLE_PATTERN = r"^\s*[+-]?[0-9]+(\.0*)?\s*$"
+
 # Variant type names that hold a JSON number.
 _VARIANT_NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -29,8 +32,9 @@ def text_to_double(text: Column | str) -> Column:
 
 def text_to_whole(text: Column | str, type_name: str) -> Column:
     t = _col(text)
-    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
-    return F.when(d == F.floor(d), d.try_cast(type_name))
+    plain = F.when(t.rlike(WHOLE_PATTERN), F.regexp_replace(F.btrim(t), r"\.0*$", "").try_cast("decimal(38,0)"))
+    d = F.when(t.rlike(NUMBER_PATTERN) & t.rlike("[eE]"), t.try_cast("decimal(38,18)"))
+    return F.coalesce(plain, F.when(d == F.floor(d), d)).try_cast(type_name)
 
 
 def text_to_type(text: Column | str, type_name: str) -> Column:
@@ -50,7 +54,7 @@ def variant_to_double(v: Column | str) -> Column:
 
 def variant_to_whole(v: Column | str, type_name: str) -> Column:
     v = _col(v)
-    d = F.when(variant_is_number(v), F.try_variant_get(v, "$", "decimal(38,10)"))
+    d = F.when(variant_is_number(v), F.try_variant_get(v, "$", "decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast(type_name))
 
 

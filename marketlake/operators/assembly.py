@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.positions import range_chunks
-from marketlake.operators.sizing import maybe_broadcast
 from marketlake.functions.numbers import text_to_type
 from marketlake.operators.ticks import key_struct, present
 from marketlake.schemas import (
@@ -272,7 +271,7 @@ def segment_messages(chunks: DataFrame) -> DataFrame:
         _summaries, "route string, symbol string, _pid int, entry int, exit int, ticks long")
     chain = summaries.groupBy(*KEY).applyInPandas(
         _chain, "route string, symbol string, _pid int, _entry int, _offset long, _total long").checkpoint(eager=True)
-    placed = (slim.join(maybe_broadcast(chain), [*KEY, "_pid"])
+    placed = (slim.join(chain, [*KEY, "_pid"])
               .sortWithinPartitions(*KEY, "_pid", "seq"))
     return placed.mapInPandas(_assign, "route string, symbol string, seq long, seg long")
 

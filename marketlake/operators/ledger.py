@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.sizing import maybe_broadcast
 
 REQUEST = ["symbol", "range_from", "range_to"]
 
@@ -33,7 +32,7 @@ def error_catalogue(error_codes: DataFrame) -> DataFrame:
 def failed_chunk_errors(failed: DataFrame, catalogue: DataFrame) -> DataFrame:
     cat = catalogue.select("code", F.col("message").alias("catalogue_message"),
                            F.col("description").alias("catalogue_description"))
-    return failed.join(maybe_broadcast(cat), "code", "left").select(
+    return failed.join(cat, "code", "left").select(
         "response_id", "symbol", "status", "code", "message",
         "catalogue_message", "catalogue_description")
 
@@ -69,13 +68,13 @@ def retry_plan(triaged: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFram
 def uncovered_ranges(outcome: DataFrame) -> DataFrame:
     """Maximal runs of seconds inside failed requests and outside every ok request.
 
-    A sweep over interval end points: each request adds +1 to its failed or
+    A request with range_from after range_to covers nothing and is left out. A sweep over interval end points: each request adds +1 to its failed or
     covered count at range_from and -1 just after range_to. Requests per symbol
     are bounded by the backfill plan, not by the bars, so the per-symbol sweep
     stays small.
     """
     failed = F.col("final_status") != "ok"
-    ev = outcome.select(
+    ev = outcome.filter("range_from <= range_to").select(
         "symbol",
         F.explode(F.array(
             F.struct(F.col("range_from").alias("at"),

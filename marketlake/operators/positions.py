@@ -14,7 +14,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.sizing import maybe_broadcast
 from marketlake.workspace import checkpoint_root
 
 
@@ -49,6 +48,6 @@ def position_within(df: DataFrame, key: list[str], order: list[str], name: str =
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = chunks.join(maybe_broadcast(offsets.drop("_n")), ["_pid", *key])
+    joined = chunks.join(offsets.drop("_n"), ["_pid", *key])
     pos = F.col("_offset") + F.col("_mid") - F.col("_first") + F.lit(1)
     return joined.withColumn(name, pos).drop("_pid", "_mid", "_first", "_offset")

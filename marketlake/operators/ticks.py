@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import text_to_type
-from marketlake.operators.sizing import maybe_broadcast
 from marketlake.operators.universe import DEPTH_UPDATE, SYMBOL_UPDATE
 from marketlake.schemas import (
     DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS)
@@ -53,7 +52,7 @@ def subscribed_messages(routed: DataFrame, subscriptions: DataFrame) -> DataFram
     dtype = F.when(F.col("update_kind") == "depth", F.lit(DEPTH_UPDATE)).otherwise(F.lit(SYMBOL_UPDATE))
     keyed = routed.withColumn("recorder", recorder).withColumn("data_type", dtype)
     subs = subscriptions.select("recorder", "symbol", "data_type")
-    kept = keyed.join(maybe_broadcast(subs), ["recorder", "symbol", "data_type"], "left_semi")
+    kept = keyed.join(subs, ["recorder", "symbol", "data_type"], "left_semi")
     return kept.select(*routed.columns)
 
 
@@ -115,13 +114,12 @@ def lite_ticks(subscribed: DataFrame) -> DataFrame:
         "seq", "symbol", variant_typed(F.col("_k.ltp"), "double").alias("ltp"), "type")
 
 
-def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0, symbols_at_most: int | None = None) -> DataFrame:
+def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0) -> DataFrame:
     """Each symbol's messages up to and including its first crossing; nothing after.
 
     A message crosses when its own ltp exceeds prev_close_price * (1 + pct/100).
     The first crossing per symbol is a min aggregation (combined map-side) and
     is joined back on symbol, so no symbol is ever sorted in one task.
-    symbols_at_most bounds the number of symbols (e.g. the subscription count).
     """
     keyed = subscribed.select("seq", "symbol", "route",
                               key_struct(F.col("message"), ["ltp", "prev_close_price"]).alias("_k"))
@@ -130,7 +128,7 @@ def threshold_unsubscribe(subscribed: DataFrame, pct: float = 1.0, symbols_at_mo
     crosses = F.coalesce(ltp > prev * F.lit(1.0 + pct / 100.0), F.lit(False))
     msgs = keyed.select("seq", "symbol", "route", ltp.alias("ltp"), crosses.alias("_x"))
     first = msgs.filter("_x").groupBy("symbol").agg(F.min("seq").alias("_first"))
-    joined = msgs.join(maybe_broadcast(first, rows_at_most=symbols_at_most), "symbol", "left")
+    joined = msgs.join(first, "symbol", "left")
     kept = joined.filter(F.col("_first").isNull() | (F.col("seq") <= F.col("_first")))
     return kept.select("seq", "symbol", "route", "ltp",
                        F.coalesce(F.col("seq") == F.col("_first"), F.lit(False)).alias("crossed"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import candles
 from marketlake.operators.positions import position_within
-from marketlake.operators.sizing import fits_broadcast
 from marketlake.plans import history
 from marketlake.plans.history import decoded_candles
 from marketlake.sources.tables import read_table
@@ -53,7 +52,7 @@ def history_range_job(spark: SparkSession, folder: str) -> DataFrame:
     requests = responses.select("response_id", "symbol", "range_from", "range_to").dropDuplicates(["response_id"])
     requests = requests.filter(F.col("range_from") <= F.col("range_to"))
     bars = candles.stored_candles(read_table(spark, folder, "candle_store"))
-    return candles.history_range(requests, bars, fits_broadcast(requests))
+    return candles.history_range(requests, bars)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -74,7 +74,7 @@ def threshold_unsubscribe_job(spark: SparkSession, folder: str, pct: float = 1.0
     subs = subscriptions(spark, folder)
     feed = distinct_messages(read_table(spark, folder, "feed_messages"))
     msgs = T.subscribed_messages(T.message_route(feed_envelope(feed, keep_message=True, with_fields=False)), subs)
-    return T.threshold_unsubscribe(msgs, pct, symbols_at_most=subs.count())
+    return T.threshold_unsubscribe(msgs, pct)
 
 
 def route_ticks(messages: DataFrame, gate: Gate) -> DataFrame:

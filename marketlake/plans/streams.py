@@ -1,8 +1,7 @@
 """Recorder jobs: run the streaming recorders over a landing folder and read their tables back.
 
-Each job starts its queries with an availableNow trigger, so it processes what
-has landed and stops; running it again with the same output folder resumes
-from the checkpoints.
+Each job processes what has landed and stops. Given the output folder of an earlier run, it resumes from the
+checkpoints there; without one it starts afresh in a new folder.
 """
 
 from __future__ import annotations
@@ -17,111 +16,65 @@ from marketlake.workspace import new_folder
 
 FEED = "feed_messages.parquet"
 ACCOUNT_EVENTS = "account_events.parquet"
-ROUTE_TABLES = {"equity": ["equity"], "index": ["index"], "futures": ["futures"]}
+ROUTES = ["equity", "index", "futures"]
 TICK_OUT = ["symbol", "id", "timestamp", "seq", "type", *TICK_FIELD_NAMES]
 
 
-def record_ticks(spark: SparkSession, landing: R.Landing, subs: DataFrame, out: str,
-                 routes: list[str], journal: bool = False) -> dict[str, str]:
-    """Run the tick recorders of the given routes (and the journal) to the end; table path per route."""
+def record_ticks(spark: SparkSession, landing: R.Landing, subs: DataFrame, out: str, routes: list[str]) -> DataFrame:
+    """Record the ticks of the given routes from all that has landed, and return the whole table."""
     feed = R.read_feed_stream(spark, landing)
-    queries = []
-    tables = {}
-    for route in routes:
-        table = f"{out}/ticks_{route}"
-        tables[route] = table
-        queries.append(R.start_tick_recorder(feed, subs, ROUTE_TABLES[route], table,
-                                             f"{out}/_checkpoints/{route}"))
-    if journal:
-        tables["journal"] = f"{out}/journal"
-        queries.append(R.start_journal(feed, subs, tables["journal"], f"{out}/_checkpoints/journal"))
-    for q in queries:
-        R.run_to_end(q)
-    return tables
-
-
-def read_ticks(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
-
-
-def equity_tick_recorder_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the feed into the equity tick table (with a journal) and return the table."""
-    out = new_folder(spark, "equity-recorder")
-    tables = record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out,
-                          ["equity"], journal=True)
-    return read_ticks(spark, tables["equity"]).select(*TICK_OUT)
-
-
-def index_futures_tick_recorder_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the feed into the index and futures tick tables and return both."""
-    out = new_folder(spark, "index-futures-recorder")
-    tables = record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out,
-                          ["index", "futures"])
-    parts = [read_ticks(spark, tables[r]).select(F.lit(r).alias("route"), *TICK_OUT) for r in ("index", "futures")]
-    return parts[0].unionByName(parts[1])
-
-
-def tick_table_write_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Append ticks to one table per route and summarise the tables read back per trade date."""
-    out = new_folder(spark, "tick-tables")
-    tables = record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out,
-                          ["equity", "index", "futures"])
-    parts = [read_ticks(spark, tables[r]).select(F.lit(r).alias("route"), "trade_date", "seq")
-             for r in ("equity", "index", "futures")]
-    allt = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return allt.groupBy("route", "trade_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+    R.run_to_end(R.start_tick_recorder(feed, subs, routes, out, f"{out}/checkpoint"))
+    return R.read_ticks(spark, out)
 
 
-def message_journal_write_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Journal every delivered raw message as JSON lines and return the journal read back."""
-    out = new_folder(spark, "journal")
-    feed = R.read_feed_stream(spark, R.Landing(folder, FEED))
-    q = R.start_journal(feed, subscriptions(spark, folder), f"{out}/journal", f"{out}/_checkpoints/journal")
-    R.run_to_end(q)
+def record_journal(spark: SparkSession, landing: R.Landing, subs: DataFrame, out: str) -> DataFrame:
+    """Journal the delivered messages of all that has landed, and return the whole journal."""
+    R.run_to_end(R.start_journal(R.read_feed_stream(spark, landing), subs, f"{out}/journal", f"{out}/checkpoint"))
     return R.read_journal(spark, f"{out}/journal")
 
 
-def account_event_recorder_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream account events into one folder per channel and return the table."""
-    out = new_folder(spark, "account-recorder")
-    events = R.read_account_stream(spark, R.Landing(folder, ACCOUNT_EVENTS))
-    q = R.start_account_recorder(events, f"{out}/events", f"{out}/_checkpoints/events")
-    R.run_to_end(q)
-    return spark.read.parquet(f"{out}/events").select("seq", "recv_ts", "channel", "payload", "valid")
+def equity_tick_recorder_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into the equity tick table and return the table."""
+    out = out or new_folder(spark, "equity-recorder")
+    return record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out, ["equity"]).select(*TICK_OUT)
 
 
-def _upsert_batch(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{table}/batch_id={batch_id}"))
-    return write
+def index_futures_tick_recorder_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream the feed into one table of index and futures ticks and return it."""
+    out = out or new_folder(spark, "index-futures-recorder")
+    ticks = record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out, ["index", "futures"])
+    return ticks.select("route", *TICK_OUT)
 
 
-def live_daily_bars_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Running daily bars of last price per (route, symbol, trade date) from the streamed ticks.
+def recorded_ticks(spark: SparkSession, folder: str, out: str | None, kind: str) -> DataFrame:
+    return record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out or new_folder(spark, kind), ROUTES)
 
-    The recorders append ticks; a second stream reads those tables and keeps
-    the daily aggregates in checkpointed state, writing each micro-batch's
-    updated bars. The current value of a bar is its latest written version.
-    """
-    out = new_folder(spark, "live-bars")
-    tables = record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out,
-                          ["equity", "index", "futures"])
-    schema = spark.read.parquet(tables["equity"]).schema
-    streams = [spark.readStream.schema(schema).parquet(tables[r]) for r in ("equity", "index", "futures")]
-    ticks = streams[0].unionByName(streams[1]).unionByName(streams[2])
-    bars = (ticks.filter(F.col("ltp").isNotNull())
-            .groupBy("route", "symbol", "trade_date")
-            .agg(F.min_by("ltp", "seq").alias("open"), F.max("ltp").alias("high"),
-                 F.min("ltp").alias("low"), F.max_by("ltp", "seq").alias("close"),
-                 F.count(F.lit(1)).alias("n_ticks")))
-    q = (bars.writeStream.outputMode("update").foreachBatch(_upsert_batch(f"{out}/bars"))
-         .option("checkpointLocation", f"{out}/_checkpoints/bars").trigger(availableNow=True).start())
-    R.run_to_end(q)
-    versions = spark.read.parquet(f"{out}/bars")
-    latest = versions.groupBy("route", "symbol", "trade_date").agg(
-        F.max_by(F.struct("open", "high", "low", "close", "n_ticks"), "batch_id").alias("_b"))
-    return latest.select("route", "symbol", "trade_date", "_b.open", "_b.high", "_b.low", "_b.close",
-                         F.col("_b.n_ticks").cast("bigint").alias("n_ticks"))
 
+def tick_table_write_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Record the ticks of all routes and summarise the table read back per trade date."""
+    return recorded_ticks(spark, folder, out, "tick-tables").groupBy("route", "trade_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+
+
+def message_journal_write_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Journal every delivered raw message and return the journal read back."""
+    return record_journal(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out or new_folder(spark, "journal"))
+
+
+def account_event_recorder_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stream account events into one folder per channel and return the table."""
+    out = out or new_folder(spark, "account-recorder")
+    events = R.read_account_stream(spark, R.Landing(folder, ACCOUNT_EVENTS))
+    R.run_to_end(R.start_account_recorder(events, f"{out}/events", f"{out}/checkpoint"))
+    return R.read_account_events(spark, f"{out}/events")
+
+
+def live_daily_bars_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Daily bars of last price per (route, symbol, trade date) from the streamed ticks as they stand.
+
+    Late messages change ticks already recorded, so bars are summed from the tick table rather than kept in state.
+    """
+    ticks = recorded_ticks(spark, folder, out, "live-bars").filter(F.col("ltp").isNotNull())
+    return ticks.groupBy("route", "symbol", "trade_date").agg(
+        F.min_by("ltp", "seq").alias("open"), F.max("ltp").alias("high"), F.min("ltp").alias("low"),
+        F.max_by("ltp", "seq").alias("close"), F.count(F.lit(1)).alias("n_ticks"))

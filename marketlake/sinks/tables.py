@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.ist import ist_date
-from marketlake.operators.sizing import maybe_broadcast
 
 PUBLISHED = "_published"
 
@@ -40,7 +39,7 @@ def _publish(spark: SparkSession, table: str, dates: DataFrame, version: str, pr
     """Write a new published list: touched dates point at the new version, others keep theirs."""
     touched = dates.select("trade_date").distinct().withColumn("location", F.lit(version))
     if previous is not None:
-        kept = previous.join(maybe_broadcast(touched.select("trade_date")), "trade_date", "left_anti")
+        kept = previous.join(touched.select("trade_date"), "trade_date", "left_anti")
         touched = kept.unionByName(touched)
     n = spark.read.parquet(f"{table}/{PUBLISHED}").agg(F.max("generation")).first()[0] \
         if previous is not None else 0
@@ -66,7 +65,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     parts = []
     for loc in locations:
         dates = pub.filter(F.col("location") == loc).select("trade_date")
-        parts.append(spark.read.parquet(loc).join(maybe_broadcast(dates), "trade_date", "left_semi"))
+        parts.append(spark.read.parquet(loc).join(dates, "trade_date", "left_semi"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -88,7 +87,7 @@ def upsert_dates(table: str, upserted: DataFrame, new: DataFrame) -> None:
     """
     spark = upserted.sparkSession
     touched = with_trade_date(new).select("trade_date").distinct()
-    rows = with_trade_date(upserted).join(maybe_broadcast(touched), "trade_date", "left_semi")
+    rows = with_trade_date(upserted).join(touched, "trade_date", "left_semi")
     version = _write_version(rows, table)
     _publish(spark, table, touched, version, published_dates(spark, table))
 

@@ -8,8 +8,10 @@ reported with a status and planned as cold starts.
 
 from __future__ import annotations
 
+import gzip
 import io
 import tarfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -40,13 +42,16 @@ def read_archive(content: bytes | None, stem: str) -> tuple[str, list[str] | Non
         return "unreadable", None
     try:
         members: dict[str, bytes] = {}
-        with tarfile.open(fileobj=io.BytesIO(content), mode="r:gz") as tar:
-            for m in tar:
-                f = tar.extractfile(m) if m.isfile() else None
-                data = f.read() if f is not None else b""
-                if m.name == stem + ".csv":
-                    members.setdefault(m.name, data)
-    except (tarfile.TarError, OSError, EOFError, ValueError):
+        with gzip.GzipFile(fileobj=io.BytesIO(content)) as plain:
+            with tarfile.open(fileobj=plain, mode="r:") as tar:
+                for m in tar:
+                    f = tar.extractfile(m) if m.isfile() else None
+                    data = f.read() if f is not None else b""
+                    if m.name == stem + ".csv":
+                        members.setdefault(m.name, data)
+            while plain.read(1 << 20):  # the checksum and length stand at the very end
+                pass
+    except (tarfile.TarError, OSError, EOFError, ValueError, zlib.error):
         return "unreadable", None
     if stem + ".csv" not in members:
         return "missing_member", None

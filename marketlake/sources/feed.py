@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.jsontext import is_single_json_object
 from marketlake.functions.numbers import variant_to_string
 
 ENVELOPE_COLUMNS = ["seq", "recv_ts", "symbol", "type", "fields"]
 
 
 def _parsed(feed: DataFrame, with_fields: bool) -> DataFrame:
-    parts = [F.from_json(F.col("message"), "struct<symbol: variant, type: variant>").alias("h")]
+    valid = is_single_json_object("message")
+    parts = [valid.alias("valid"), F.from_json(F.col("message"), "struct<symbol: variant, type: variant>").alias("h")]
     if with_fields:
         parts.append(F.from_json(F.col("message"), "map<string,string>").alias("f"))
     once = F.explode(F.array(F.struct(*parts))).alias("_p")
@@ -30,16 +32,13 @@ def _parsed(feed: DataFrame, with_fields: bool) -> DataFrame:
 def feed_envelope(feed: DataFrame, keep_message: bool = False, with_fields: bool = True) -> DataFrame:
     """Envelope of every message that is a JSON object; safe on streams (no deduplication).
 
-    keep_message also carries the original text. Without fields, the field
-    map is not built and non-object lines are not filtered here; they carry
-    no symbol, so routing drops them.
+    keep_message also carries the original text. Without fields, the field map is not built.
     """
-    p = _parsed(feed, with_fields)
+    p = _parsed(feed, with_fields).filter("_p.valid")
     cols = ["seq", "recv_ts",
             variant_to_string(F.col("_p.h.symbol")).alias("symbol"),
             variant_to_string(F.col("_p.h.type")).alias("type")]
     if with_fields:
-        p = p.filter(F.col("_p.f").isNotNull())
         cols.append(F.map_filter("_p.f", lambda k, v: ~k.isin("symbol", "type")).alias("fields"))
     if keep_message:
         cols.append("message")
@@ -62,5 +61,4 @@ def feed_scan(feed: DataFrame) -> DataFrame:
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Landed lines that are not JSON objects, kept for inspection instead of being parsed."""
-    p = _parsed(feed, with_fields=True)
-    return p.filter(F.col("_p.f").isNull()).select("seq", "recv_ts", "message")
+    return feed.filter(~is_single_json_object("message")).select("seq", "recv_ts", "message")

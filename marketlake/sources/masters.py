@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.jsontext import is_single_json_object
+
 # White space the downloader strips from both ends of a body.
 STRIP = " \t\r\n"
 
@@ -30,18 +32,13 @@ def repair_master_text(df: DataFrame, body: str, out: str) -> DataFrame:
 def master_json_repair(master_files: DataFrame) -> DataFrame:
     """One row per download: repaired text, whether it is one JSON object, and its distinct key count.
 
-    Downloads are spread over tasks by file_id. The key list is parsed once;
-    the text is one object when its keys parse and, wrapped in brackets, it is
-    an array of exactly one value (so trailing text after the object fails).
+    Downloads are spread over tasks by file_id.
     """
     n = max(int(master_files.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     spread = master_files.repartition(n, "file_id").select("file_id", "segment", "fetched_at", "body")
     repaired = repair_master_text(spread, "body", "repaired").drop("body")
-    parsed = repaired.select("*", F.json_object_keys("repaired").alias("_keys"),
-                             F.json_array_length(F.concat(F.lit("["), F.col("repaired"), F.lit("]"))).alias("_n"))
-    valid = F.coalesce(F.col("_keys").isNotNull() & (F.col("_n") == 1), F.lit(False))
-    keys = F.when(F.col("valid"), F.array_distinct("_keys"))
-    return (parsed.withColumn("valid", valid)
+    keys = F.when(F.col("valid"), F.array_distinct(F.json_object_keys("repaired")))
+    return (repaired.withColumn("valid", is_single_json_object("repaired"))
             .select("file_id", "segment", "fetched_at", "repaired", "valid",
                     keys.alias("keys"), F.size(keys).cast("int").alias("n_keys")))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.ist import instant
+from marketlake.functions.jsontext import is_single_json_object
 from marketlake.functions.numbers import (
     variant_is_number, variant_to_double, variant_to_string, variant_to_whole)
 
@@ -27,7 +29,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     whole row is exact and runs as a hash aggregation.
     """
     distinct = responses.distinct()
-    top = F.from_json(F.col("body"), "map<string,variant>")
+    top = F.when(is_single_json_object("body"), F.from_json(F.col("body"), "map<string,variant>"))
     parsed = distinct.select(
         *REQUEST_COLUMNS, "requested_at", "body", top.alias("_top"))
     candles = F.try_variant_get(F.col("_top")["candles"], "$", "array<variant>")
@@ -94,7 +96,7 @@ def candle_decode(triaged: DataFrame) -> DataFrame:
     epoch = F.when(first == F.floor(first), first.try_cast("bigint"))
     return typed.select(
         "response_id", F.col("pos").cast("int").alias("pos"), "symbol",
-        epoch.alias("epoch"), F.timestamp_seconds(epoch).alias("ts"),
+        epoch.alias("epoch"), instant(epoch).alias("ts"),
         number(1).alias("open"),
         number(2).alias("high"),
         number(3).alias("low"),

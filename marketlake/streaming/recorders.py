@@ -1,49 +1,63 @@
 """Structured Streaming recorders for the tick feed and the account event stream.
 
-Each recorder reads a landing folder of Parquet files with an explicit schema,
-applies the same routing and subscription filter as the batch jobs, assembles
-ticks with keyed state, and appends to Parquet tables partitioned by India-time
-trade date. Every query has its own checkpoint, so a stopped recorder resumes
-where it left off without losing or repeating rows.
+Each micro-batch first stores the rows that no earlier batch stored. Replays are identical rows, so they share an
+arrival date, and only the partitions of the dates at hand are compared; however late a row lands, it is kept.
+
+Ticks are then assembled with the batch operators. A recorder holds nothing between a tick and the next message, so
+a symbol is assembled again from its last tick before the earliest new message. Those ticks replace the ones after that
+point: every batch writes its own folder, and a small table says from where on each symbol was written anew.
+
+A batch that is repeated after a failure writes over its own folder, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.ist import ist_date
 from marketlake.operators import ticks as T
-from marketlake.schemas import ACCOUNT_EVENT_SCHEMA, FEED_SCHEMA, INDEX_FIELD_NAMES, TICK_FIELDS
+from marketlake.operators.assembly import GATES, assemble_routes
+from marketlake.schemas import ACCOUNT_EVENT_SCHEMA, FEED_SCHEMA, TICK_FIELDS
 from marketlake.sources.accounts import route_account_events
 from marketlake.sources.feed import feed_envelope
-from marketlake.streaming.assembly import assemble_stream
 
-# Replays land close to their original; deduplication state is kept this long.
-REPLAY_HORIZON = "1 day"
-# Journal lines keep arrival times to the microsecond.
-JOURNAL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-JOURNAL_SCHEMA = "seq bigint, recv_ts timestamp, message string"
+KEY = ["route", "symbol"]
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"  # of JSON lines: to the microsecond
+STORED = "batch long, arrival_date date"
+MESSAGES = f"route string, symbol string, seq long, recv_ts timestamp, type string, update_kind string, message string, {STORED}"
+JOURNAL = f"seq long, recv_ts timestamp, message string, {STORED}"
+EVENTS = f"seq long, recv_ts timestamp, channel string, payload string, valid boolean, {STORED}"
+TICKS = ", ".join(["route string, symbol string, id long, timestamp timestamp, seq long, type string", *(f"{n} {t}" for n, t in TICK_FIELDS), "batch long, trade_date date"])
+RESTARTS = "route string, symbol string, start long, ticks long, batch long"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder and the file pattern of one landed table in it."""
+    """A landing folder and the pattern of one table in it: files, or folders of files.
+
+    files_at_once limits the new files that one micro-batch takes, and with them the size of a first run.
+    """
 
     folder: str
     pattern: str = "*.parquet"
+    files_at_once: int = 100
+
+    def read(self, spark: SparkSession, schema) -> DataFrame:
+        # the star also makes a single file a valid source
+        path = f"{self.folder.rstrip('/')}/{self.pattern.rstrip('*')}*"
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_at_once).parquet(path)
 
 
 def read_feed_stream(spark: SparkSession, landing: Landing) -> DataFrame:
-    return (spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", landing.pattern)
-            .parquet(landing.folder))
+    return landing.read(spark, FEED_SCHEMA)
 
 
 def read_account_stream(spark: SparkSession, landing: Landing) -> DataFrame:
-    return (spark.readStream.schema(ACCOUNT_EVENT_SCHEMA).option("pathGlobFilter", landing.pattern)
-            .parquet(landing.folder))
+    return landing.read(spark, ACCOUNT_EVENT_SCHEMA)
 
 
 def delivered_stream(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -52,7 +66,7 @@ def delivered_stream(feed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return T.subscribed_messages(T.message_route(env), subscriptions)
 
 
-def run_to_end(query) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait for an availableNow query and surface its failure, if any."""
     query.awaitTermination()
     err = query.exception()
@@ -60,48 +74,87 @@ def run_to_end(query) -> None:
         raise err
 
 
-def _with_trade_date(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumn("trade_date", ist_date("timestamp"))
+def started(stream: DataFrame, each_batch, checkpoint: str, every: str | None) -> StreamingQuery:
+    """The running query: over what has landed and then ended, or going on with a batch at each interval."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def index_only(ticks: DataFrame) -> DataFrame:
-    """Index ticks carry the eight index fields; every other tick column is NULL."""
-    cols = [F.col(n) if n in INDEX_FIELD_NAMES else F.lit(None).cast(t).alias(n) for n, t in TICK_FIELDS]
-    return ticks.select("route", "symbol", "id", "timestamp", "seq", "type", *cols)
+def read_stored(spark: SparkSession, table: str, schema: str, kind: str = "parquet") -> DataFrame:
+    return spark.read.schema(schema).option("timestampFormat", TIME_FORMAT).format(kind).load(table)
 
 
-def start_tick_recorder(feed: DataFrame, subscriptions: DataFrame, routes: list[str], table: str,
-                        checkpoint: str):
-    """Append the ticks of the given routes to a Parquet table partitioned by trade_date."""
-    msgs = delivered_stream(feed, subscriptions).filter(F.col("route").isin(*routes))
-    ticks = assemble_stream(msgs)
-    if routes == ["index"]:
-        ticks = index_only(ticks)
-    return (_with_trade_date(ticks).writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint).partitionBy("trade_date")
-            .trigger(availableNow=True).start(table))
+def store_new(rows: DataFrame, table: str, batch: int, schema: str, partitions: tuple[str, ...] = (), kind: str = "parquet") -> DataFrame:
+    """Write the rows whose seq no earlier batch stored, and return them read back."""
+    fresh = rows.distinct().withColumn("arrival_date", ist_date("recv_ts"))
+    if batch:
+        earlier = read_stored(rows.sparkSession, table, schema, kind).filter(F.col("batch") < batch)
+        fresh = fresh.join(earlier.select("arrival_date", "seq"), ["arrival_date", "seq"], "left_anti")
+    writer = fresh.write.mode("overwrite").partitionBy(*partitions, "arrival_date").option("timestampFormat", TIME_FORMAT)
+    writer.format(kind).save(f"{table}/batch={batch}")
+    return read_stored(rows.sparkSession, table, schema, kind).filter(F.col("batch") == batch)
 
 
-def start_journal(feed: DataFrame, subscriptions: DataFrame, journal: str, checkpoint: str):
-    """Append every delivered raw message once, as JSON lines of (seq, recv_ts, message).
+def read_ticks(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
+    """The ticks as they stand (or stood before a batch): of each batch those that no later one wrote anew."""
+    restarts = read_stored(spark, f"{folder}/restarts", RESTARTS)
+    if before is not None:
+        restarts = restarts.filter(F.col("batch") < before)
+    later = Window.partitionBy(*KEY).orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
+    cuts = restarts.select(*KEY, "batch", F.min("start").over(later).alias("_cut"))
+    ticks = read_stored(spark, f"{folder}/ticks", TICKS).join(cuts, [*KEY, "batch"])
+    return ticks.filter(F.col("_cut").isNull() | (F.col("seq") <= F.col("_cut"))).drop("_cut", "batch")
 
-    Replays landing within the replay horizon of their original are dropped.
-    """
-    deduped = feed.withWatermark("recv_ts", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
-    lines = delivered_stream(deduped, subscriptions).select("seq", "recv_ts", "message")
-    return (lines.writeStream.format("json").option("checkpointLocation", checkpoint)
-            .option("timestampFormat", JOURNAL_TIME_FORMAT)
-            .trigger(availableNow=True).start(journal))
+
+def start_tick_recorder(feed: DataFrame, subscriptions: DataFrame, routes: list[str], folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Record the ticks of the given routes; read_ticks gives the table. One recorder may serve all routes."""
+    columns = ["route", "symbol", "seq", "recv_ts", "type", "update_kind", "message"]
+
+    def record(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        fresh = store_new(batch.select(*columns), f"{folder}/messages", number, MESSAGES)
+        starts = fresh.groupBy(*KEY).agg(F.min("seq").alias("_new"))
+        if number:
+            old = read_ticks(spark, folder, before=number).select(*KEY, "seq", "id")
+            starts = starts.join(old, KEY, "left").withColumn("_old", F.col("seq") < F.col("_new"))
+        else:
+            starts = starts.selectExpr("*", "false _old", "0L seq", "0L id")
+        starts = starts.groupBy(*KEY).agg(
+            F.coalesce(F.max(F.when(F.col("_old"), F.col("seq"))), F.lit(-1)).alias("start"),
+            F.coalesce(F.max(F.when(F.col("_old"), F.col("id"))), F.lit(0)).alias("ticks")).checkpoint()
+        messages = read_stored(spark, f"{folder}/messages", MESSAGES).filter(F.col("batch") <= number)
+        messages = messages.join(starts, KEY).filter("seq > start").select(*columns)
+        ticks = assemble_routes(messages, [GATES[r] for r in routes]).join(starts, KEY).withColumn("id", F.col("id") + F.col("ticks"))
+        wide = [F.col(n) if n in ticks.columns else F.lit(None).cast(t).alias(n) for n, t in TICK_FIELDS]
+        ticks = ticks.select(*KEY, "id", "timestamp", "seq", "type", *wide, ist_date("timestamp").alias("trade_date"))
+        ticks.write.mode("overwrite").partitionBy("trade_date").parquet(f"{folder}/ticks/batch={number}")
+        starts.write.mode("overwrite").parquet(f"{folder}/restarts/batch={number}")  # from here on the ticks count
+
+    return started(delivered_stream(feed, subscriptions).filter(F.col("route").isin(*routes)), record, checkpoint, every)
+
+
+def start_journal(feed: DataFrame, subscriptions: DataFrame, journal: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep every delivered raw message once, as JSON lines of (seq, recv_ts, message), by arrival date."""
+
+    def record(batch: DataFrame, number: int) -> None:
+        store_new(batch.select("seq", "recv_ts", "message"), journal, number, JOURNAL, kind="json")
+
+    return started(delivered_stream(feed, subscriptions), record, checkpoint, every)
 
 
 def read_journal(spark: SparkSession, journal: str) -> DataFrame:
-    """Journal lines as (seq, recv_ts, message); replayable through the feed jobs."""
-    return spark.read.schema(JOURNAL_SCHEMA).option("timestampFormat", JOURNAL_TIME_FORMAT).json(journal)
+    """Journalled messages as (seq, recv_ts, message); replayable through the feed jobs."""
+    return read_stored(spark, journal, JOURNAL, "json").select("seq", "recv_ts", "message")
+
+
+def start_account_recorder(events: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep each distinct subscribed-channel event once, in folders by channel and arrival date."""
+
+    def record(batch: DataFrame, number: int) -> None:
+        store_new(batch, table, number, EVENTS, ("channel",))
+
+    return started(route_account_events(events), record, checkpoint, every)
 
 
-def start_account_recorder(events: DataFrame, table: str, checkpoint: str):
-    """Append each distinct subscribed-channel event under its channel's folder."""
-    deduped = events.withWatermark("recv_ts", REPLAY_HORIZON).dropDuplicatesWithinWatermark(["seq"])
-    routed = route_account_events(deduped)
-    return (routed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-            .partitionBy("channel").trigger(availableNow=True).start(table))
+def read_account_events(spark: SparkSession, table: str) -> DataFrame:
+    return read_stored(spark, table, EVENTS).select("seq", "recv_ts", "channel", "payload", "valid")

@@ -8,52 +8,49 @@ import pyarrow.parquet as pq
 import pyarrow.compute as pc
 
 from marketlake.plans import feed
-from marketlake.plans.streams import TICK_OUT, record_ticks
+from marketlake.plans.streams import TICK_OUT, account_event_recorder_job, record_journal, record_ticks
 from marketlake.sources.accounts import account_event_route
 from marketlake.sources.tables import read_table
 from marketlake.streaming import recorders as R
 
 
-def split_feed(src: str, landing: str, part: int) -> None:
-    table = pq.read_table(f"{src}/feed_messages.parquet")
-    seqs = sorted(table["seq"].to_pylist())
-    cut = seqs[len(seqs) // 2]
-    mask = pc.less_equal(table["seq"], cut)
-    half = table.filter(mask) if part == 1 else table.filter(pc.invert(mask))
-    pq.write_table(half, f"{landing}/feed-{part}.parquet")
+def land(table, landing: str, part: int) -> None:
+    os.makedirs(f"{landing}/feed_messages.parquet", exist_ok=True)
+    pq.write_table(table, f"{landing}/feed_messages.parquet/part-{part}.parquet")
 
 
-def test_recorders_resume_and_equal_batch(spark, sf001):
+def test_recorders_keep_late_rows_and_equal_batch(spark, sf001):
+    """The feed lands in table order, which is not seq order, in three steps with a restart at each."""
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="recorders-")
-    subs = feed.subscriptions(spark, sf001)
-    split_feed(sf001, landing, 1)
-    record_ticks(spark, R.Landing(landing), subs, out, ["equity", "index", "futures"], journal=True)
-    split_feed(sf001, landing, 2)
-    tables = record_ticks(spark, R.Landing(landing), subs, out, ["equity", "index", "futures"], journal=True)
-    msgs = feed.delivered(spark, sf001)
-    for route, gate in (("equity", feed.EQUITY_GATE), ("index", feed.INDEX_GATE), ("futures", feed.FUTURES_GATE)):
-        batch = feed.widen(feed.route_ticks(msgs, gate), route).select(*TICK_OUT)
-        streamed = spark.read.parquet(tables[route]).select(*TICK_OUT)
-        assert streamed.count() == batch.count()
-        assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
-    journal = R.read_journal(spark, tables["journal"])
-    assert journal.count() == msgs.count()
-    assert journal.select("seq").distinct().count() == journal.count()
+    subs = feed.subscriptions(spark, sf001).cache()
+    table = pq.read_table(f"{sf001}/feed_messages.parquet")
+    step = -(-len(table) // 3)
+    for part in range(3):
+        land(table.slice(part * step, step), landing, part)
+        ticks = record_ticks(spark, R.Landing(landing, "feed_messages.parquet"), subs, f"{out}/ticks", ["equity", "index", "futures"])
+        journal = record_journal(spark, R.Landing(landing, "feed_messages.parquet"), subs, f"{out}/journal")
+    got, want = (x.select("route", *TICK_OUT) for x in (ticks, feed.all_ticks(spark, sf001)))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    messages = feed.delivered(spark, sf001)
+    assert Counter(r.seq for r in journal.collect()) == Counter(r.seq for r in messages.collect())
 
 
 def test_account_recorder_equals_route(spark, sf001):
-    landing = os.path.join(sf001)
     out = tempfile.mkdtemp(prefix="accounts-")
-    events = R.read_account_stream(spark, R.Landing(landing, "account_events.parquet"))
-    R.run_to_end(R.start_account_recorder(events, f"{out}/t", f"{out}/ck"))
-    R.run_to_end(R.start_account_recorder(
-        R.read_account_stream(spark, R.Landing(landing, "account_events.parquet")), f"{out}/t", f"{out}/ck"))
-    got = spark.read.parquet(f"{out}/t").select("seq", "recv_ts", "channel", "payload", "valid")
+    for _ in range(2):
+        got = account_event_recorder_job(spark, sf001, out)
     want = account_event_route(read_table(spark, sf001, "account_events"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
+def split_feed(src: str, landing: str, part: int) -> None:
+    table = pq.read_table(f"{src}/feed_messages.parquet")
+    seqs = sorted(table["seq"].to_pylist())
+    mask = pc.less_equal(table["seq"], seqs[len(seqs) // 2])
+    pq.write_table(table.filter(mask) if part == 1 else table.filter(pc.invert(mask)), f"{landing}/feed-{part}.parquet")
+
+
 def test_stream_unsubscribe_equals_batch(spark, sf001):
     from marketlake.streaming.unsubscribe import threshold_unsubscribe_stream
     landing = tempfile.mkdtemp(prefix="landing-")
