@@ -171,8 +171,8 @@ def base_failure() -> F.Column:
 def threshold(scored: DataFrame, settings: ForestSettings) -> float:
     """The score above which documents are rejected, from the columns anomaly and good of all labelled rows.
 
-    Among the thresholds that reject at most the allowed share of good rows, the lowest one that separates bad
-    from good rows best. Scores are counted in steps of 1/1000, so only that many sums reach the driver.
+    Among the thresholds that reject at most the allowed share of good rows, the one that separates bad from good
+    rows best. Scores are counted in steps of 1/1000, so only that many sums reach the driver.
     """
     steps = scored.groupBy(F.ceil(F.col("anomaly") * 1000).alias("step")).agg(F.sum(F.col("good").cast("int")).alias("good"), F.count("*").alias("rows")).collect()
     good, bad = np.zeros(1002), np.zeros(1002)
@@ -183,7 +183,8 @@ def threshold(scored: DataFrame, settings: ForestSettings) -> float:
     lost = good[::-1].cumsum()[::-1] / good.sum()
     caught = bad[::-1].cumsum()[::-1] / bad.sum()
     gain = np.where(lost <= settings.lost_good, caught - lost, -1.0)
-    return (int(np.argmax(gain)) - 1) / 1000 if gain.max() > 0 else 1.0
+    best = np.flatnonzero(gain == gain.max())  # in the middle of equally good ones, both sides have some room
+    return (int(best[len(best) // 2]) - 1) / 1000 if gain.max() > 0 else 1.0
 
 
 def quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -196,10 +197,11 @@ def quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     statistics = stored(text_statistics(documents, id_column, text_column))
     known = labels.select(F.col(id_column).cast("long").alias("id"), (F.col("quality") == 1).alias("good")).dropna().distinct()
     labelled = statistics.filter(~base_failure()).join(known, "id")
-    sample = (
-        labelled.select("id", *COUNTS).distinct().orderBy(F.xxhash64("id", F.lit(settings.seed)), *COUNTS)
-        .limit(settings.trees * settings.sample).drop("id").toPandas()
-    )
+    most, rows = settings.trees * settings.sample, labelled.count()
+    order = F.xxhash64("id", F.lit(settings.seed))
+    share = min(1.0, 1.5 * most / max(rows, 1))  # few more than wanted, so that no partition sends its own full sample
+    drawn = labelled.filter(order < int(-(2**63) + share * (2**64 - 2**11)))
+    sample = drawn.select("id", *COUNTS).distinct().orderBy(order, *COUNTS).limit(most).drop("id").toPandas()
     if len(sample) < 2:
         scored, limit = statistics.withColumn("anomaly", F.lit(0.0)), 1.0
     else:

@@ -62,7 +62,9 @@ def split_keys(rows: DataFrame, key: str, targets: list[float], tolerance: float
     found: dict[int, tuple[int, int, int]] = {}
     between = dict.fromkeys(range(len(targets)), (LOWEST, HIGHEST))
     while between:
-        counted = histogram(rows, key, sorted({low + (high - low) * k // (probes + 1) for low, high in between.values() for k in range(1, probes + 2)}))
+        # the ends are probed too, so that each step lies within one range
+        tried = {low + (high - low) * k // (probes + 1) for low, high in between.values() for k in range(probes + 2)}
+        counted = histogram(rows, key, sorted(tried | {min(high + 1, HIGHEST) for _, high in between.values()}))
         for i in list(between):
             below, size, first, last = next(x for x in counted if targets[i] <= x[0] + x[1])
             edge = min((first, below, 0), (min(last + 1, HIGHEST), below + size, 0), key=lambda x: abs(x[1] - targets[i]))
