@@ -160,14 +160,16 @@ def test_vector_links_equal_all_cosines(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i, _, _ in odd)
 
 
-def test_quality_rejects_unseen_junk(spark, documents, nothing):
-    """Half of the documents are labelled; the others show that the threshold carries over."""
-    good = [" ".join(random.choices(["the", "market", "opened", "higher", "today", "and", "closed", "flat", "near", "noon"], k=60)) for _ in range(400)]
-    rows = [(i, x if i % 10 else " ".join(f"{w}$$$" for w in x.split(" "))) for i, x in enumerate(good)]
-    table = spark.createDataFrame(rows, "doc_id long, text string")
-    labels = spark.createDataFrame([(i, int(i % 10 != 0)) for i in range(200)] + [(None, 1), (3000, None)], "doc_id long, quality int")
-    got = {r.doc_id: r for r in quality(table, labels).collect()}
-    held_out = [got[i] for i in range(200, 400) if not got[i].base_failed]
-    assert sum(r.kept == bool(r.doc_id % 10) for r in held_out) >= 0.95 * len(held_out)
-    unlabelled = quality(documents, labels.limit(0)).collect()
-    assert all(r.kept != r.base_failed for r in unlabelled) and quality(nothing, labels).count() == 0
+def test_quality_carries_over_to_unseen_labels(spark, documents, nothing):
+    """Half of the labels set the threshold; the other half measures it."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    got = quality(spark.read.parquet(f"{folder}/documents.parquet"), labels.filter("doc_id % 4 < 2"))
+    held_out = got.filter("not base_failed").join(labels.filter("doc_id % 4 >= 2"), "doc_id")
+    kept = {r.quality: r.share for r in held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] >= 0.98 and kept[0] <= 0.2, kept
+
+
+def test_quality_without_labels_keeps_to_the_fixed_rules(spark, documents, nothing):
+    labels = spark.createDataFrame([(None, 1), (3, None)], "doc_id long, quality int")
+    assert all(r.kept != r.base_failed for r in quality(documents, labels).collect()) and quality(nothing, labels).count() == 0
