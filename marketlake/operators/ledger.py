@@ -65,6 +65,30 @@ def retry_plan(triaged: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFram
                                  "last_response_id")
 
 
+def fetch_round(plan: DataFrame, triaged: DataFrame, max_attempts: int = MAX_ATTEMPTS, slack: int = 60) -> DataFrame:
+    """Planned requests with the answers that their attempts took.
+
+    A response answers a request of its symbol if both ends of the range differ by less than slack seconds, as
+    cold starts carry the seconds of the clock. Answers are taken by response_id until one is no authentication
+    failure or max_attempts are used.
+    """
+    near = F.floor(F.col("range_from") / slack)
+    requests = plan.withColumn("_near", F.explode(F.array(near - 1, near, near + 1)))
+    answers = triaged.select("symbol", near.alias("_near"), F.col("range_from").alias("_from"), F.col("range_to").alias("_to"),
+                             "response_id", "status", "n_candles")
+    key = ["program", "symbol", "chunk"]
+    met = (requests.join(answers, ["symbol", "_near"])
+           .filter((F.abs(F.col("_from") - F.col("range_from")) < slack) & (F.abs(F.col("_to") - F.col("range_to")) < slack))
+           .withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy("response_id"))).filter(F.col("_n") <= max_attempts))
+    taken = met.groupBy(*key).agg(
+        F.coalesce(F.min(F.when(F.col("status") != "auth", F.col("_n"))), F.max("_n")).alias("attempts"),
+        F.array_sort(F.collect_list(F.struct("_n", "status", "response_id", "n_candles"))).alias("_answers"))
+    last = F.element_at("_answers", F.col("attempts"))
+    return plan.join(taken, key, "left").select(
+        *key, "range_from", "range_to", F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        F.coalesce(last["status"], F.lit("unanswered")).alias("status"), last["response_id"].alias("response_id"), last["n_candles"].alias("n_candles"))
+
+
 def uncovered_ranges(outcome: DataFrame) -> DataFrame:
     """Maximal runs of seconds inside failed requests and outside every ok request.
 

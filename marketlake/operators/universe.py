@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.ist import instant
 from marketlake.functions.names import archive_stem, candle_table_name, tick_table_name
+from marketlake.functions.numbers import variant_to_string, variant_to_whole
 
 
 def classify(segment: F.Column, symbol: F.Column) -> F.Column:
@@ -47,6 +49,29 @@ def current_universe(classified: DataFrame, current: DataFrame) -> DataFrame:
     return classified.join(F.broadcast(current.select("file_id")), "file_id", "left_semi")
 
 
+def instrument_listings(repaired: DataFrame) -> DataFrame:
+    """One row per (segment, symbol) over all valid downloads: when it was listed, and its latest contract terms.
+
+    Terms come from the latest file that lists the symbol, and from its last entry there if the key is repeated.
+    A term of another JSON type than expected is NULL.
+    """
+    listed = repaired.filter("valid").select(
+        "file_id", "segment", "fetched_at", F.posexplode(F.from_json("repaired", "map<string,string>")).alias("pos", "symbol", "value"))
+    register = listed.groupBy("segment", "symbol").agg(
+        F.min("fetched_at").alias("first_listed"), F.max("fetched_at").alias("last_listed"),
+        F.count_distinct("file_id").cast("int").alias("n_files"),
+        F.max_by(F.struct("file_id", "value"), F.struct("fetched_at", "file_id", "pos")).alias("latest"))
+    current = current_masters(repaired).withColumnRenamed("file_id", "current_file")
+    terms = F.from_json("latest.value", "struct<under: variant, lot: variant, expiry: variant>")
+    expiry = variant_to_string("terms.expiry")
+    return register.withColumn("terms", terms).join(current, "segment", "left").select(
+        "segment", "symbol", "first_listed", "last_listed", "n_files",
+        # the current file is the latest valid one, so a symbol it lists has it as its latest file
+        F.coalesce(F.col("latest.file_id") == F.col("current_file"), F.lit(False)).alias("current"),
+        variant_to_string("terms.under").alias("underlying"), variant_to_whole("terms.lot", "bigint").alias("lot"),
+        instant(F.when(expiry.rlike("^-?[0-9]+$"), expiry.try_cast("bigint"))).alias("expiry"))
+
+
 def recorder_universe(current_classified: DataFrame) -> DataFrame:
     """Indices of the cash master in file order, then futures of the derivatives master; duplicates kept."""
     picked = current_classified.filter(

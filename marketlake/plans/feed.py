@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.ist import minute_floor
+from marketlake.functions.ist import ist_date, minute_floor
 from marketlake.operators import ticks as T
 from marketlake.operators.assembly import EQUITY_GATE, FUTURES_GATE, INDEX_GATE, Gate, assemble_routes, assemble_ticks
 from marketlake.operators.universe import subscription_list
 from marketlake.plans.universe import classified_all
 from marketlake.plans import universe
-from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS
+from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELD_TYPES, TICK_FIELDS
 from marketlake.sources.feed import distinct_messages, feed_envelope, feed_quarantine, feed_scan
 from marketlake.sources.tables import read_table
 
@@ -148,6 +148,31 @@ def depth_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     return depth_snapshot(all_ticks(spark, folder))
 
 
+def market_depth(messages: DataFrame) -> DataFrame:
+    """Order book, prices and volume per (route, symbol) on the symbol's latest day, each value the latest known one.
+
+    Days are reduced first, map-side, and the latest one is kept; no symbol's messages are gathered or sorted.
+    """
+    totals = {"open": "open_price", "high": "high_price", "low": "low_price", "prev_close": "prev_close_price", "ltp": "ltp",
+              "volume": "vol_traded_today", "tot_buy_qty": "tot_buy_qty", "tot_sell_qty": "tot_sell_qty"}
+    book = [f"{side}_{what}{i}" for side in ("bid", "ask") for what in ("price", "size", "order") for i in range(1, 6)]
+    fields = [(name, TICK_FIELD_TYPES[name]) for name in [*totals.values(), *book]]
+    keyed = messages.filter(F.col("route").isin("equity", "futures")).select(
+        "route", "symbol", "seq", ist_date("recv_ts").alias("trade_date"), T.key_struct(F.col("message"), [n for n, _ in fields]).alias("_k"))
+    typed = keyed.select("route", "symbol", "seq", "trade_date", *T.tick_columns_from_struct(F.col("_k"), fields))
+    days = typed.groupBy("route", "symbol", "trade_date").agg(
+        F.max("seq").alias("seq"), *(F.max_by(n, F.when(F.col(n).isNotNull(), F.col("seq"))).alias(n) for n, _ in fields))
+    latest = days.groupBy("route", "symbol").agg(F.max_by(F.struct("trade_date", *(n for n, _ in fields)), "seq").alias("_d")).select("route", "symbol", "_d.*")
+    levels = lambda side: F.array(*(F.struct(
+        F.col(f"{side}_price{i}").alias("price"), F.col(f"{side}_size{i}").alias("size"), F.col(f"{side}_order{i}").alias("orders")) for i in range(1, 6)))
+    return latest.select("route", "symbol", "trade_date", *(F.col(c).alias(n) for n, c in totals.items()), levels("bid").alias("bids"), levels("ask").alias("asks"))
+
+
+def market_depth_ohlcv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Current five-level book of every equity and future with the day's prices and volume."""
+    return market_depth(delivered(spark, folder))
+
+
 def tick_minute_bars(ticks: DataFrame) -> DataFrame:
     """One-minute bars of last traded price from equity and futures ticks."""
     t = ticks.filter(F.col("route").isin("equity", "futures") & F.col("ltp").isNotNull())

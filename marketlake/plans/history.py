@@ -17,6 +17,11 @@ def triaged_responses(spark: SparkSession, folder: str) -> DataFrame:
     return response_triage(parse_responses(read_table(spark, folder, "history_responses")))
 
 
+def dated_triaged_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated downloader's responses, classified alike; their ranges are yyyy-MM-dd text."""
+    return response_triage(parse_responses(read_table(spark, folder, "dated_responses")))
+
+
 def decoded_candles(spark: SparkSession, folder: str) -> DataFrame:
     return candle_decode(triaged_responses(spark, folder))
 

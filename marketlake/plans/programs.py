@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.ist import ist_date, minute_floor
 from marketlake.functions.names import dated_file_prefix
+from marketlake.functions.options import pattern_parts
 from marketlake.operators import backfill as B
 from marketlake.operators import candles as C
 from marketlake.operators import ledger as L
-from marketlake.plans.backfill import LANDED_RUN_AS_OF
+from marketlake.plans.backfill import LANDED_RUN_AS_OF, window_frame
 from marketlake.plans import history
-from marketlake.plans.history import triaged_responses
+from marketlake.plans.history import dated_triaged_responses, triaged_responses
 from marketlake.plans.universe import current_equities, current_options
 from marketlake.sinks import tables as TB
 from marketlake.sinks.files import write_response_files, write_series_files
 from marketlake.sources.archives import archive_audit, archive_scan
-from marketlake.sources.responses import candle_decode
+from marketlake.sources.responses import candle_decode, parse_responses, response_triage
 from marketlake.sources.tables import read_table
 from marketlake.workspace import new_folder
 
@@ -70,6 +71,27 @@ def equity_archive_backfill_job(spark: SparkSession, folder: str,
     return after.select(*VALUE_COLUMNS)
 
 
+def upsert_run(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+    """Bring one run's bars, one per (symbol, ts), into the dated table of earlier runs; says per trade_date what changed.
+
+    An incoming bar replaces all five stored values. Only the dates it touches are read and rewritten, so a run's
+    cost follows its own bars and not the table. Repeating a run changes no value.
+    """
+    new = TB.with_trade_date(incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    dates = [r["trade_date"] for r in new.select("trade_date").distinct().collect()]
+    values = F.struct(*C.CANDLE_COLUMNS)
+    key = ["symbol", "ts", "trade_date"]
+    old = TB.read_dates(spark, table, dates, new.schema).select(*key, values.alias("old"))
+    both = old.join(new.select(*key, values.alias("new")), key, "full_outer")
+    change = (F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted")
+              .when(F.col("old").eqNullSafe(F.col("new")), "same").otherwise("changed"))
+    rows = both.select(*key, F.coalesce("new", "old").alias("value"), change.alias("change")).select(*key, "value.*", "change")
+    written = TB.replace_dates(table, rows, new)
+    new.unpersist()
+    count = lambda kind: F.count(F.when(F.col("change") == kind, 1)).alias(f"n_{kind}")
+    return written.groupBy("trade_date").agg(count("inserted"), count("changed"), count("same"), F.count("*").alias("n_rows"))
+
+
 def equity_db_backfill_job(spark: SparkSession, folder: str,
                            as_of: dt.datetime = LANDED_RUN_AS_OF) -> DataFrame:
     """Database backfill of the current equity universe; returns the candle table after the run."""
@@ -87,7 +109,7 @@ def equity_db_backfill_job(spark: SparkSession, folder: str,
     decoded = candle_decode(triaged)
     table = f"{out}/candles"
     TB.create_table(C.stored_candles(store), table)
-    TB.upsert_dates(table, C.candle_upsert(store, decoded).drop("source"), C.new_equity_candles(decoded))
+    upsert_run(spark, table, C.new_equity_candles(decoded))
     triaged.unpersist()
     after = TB.read_table(spark, table)
     return after.join(universe.select("symbol"), "symbol", "left_semi").select(*VALUE_COLUMNS)
@@ -130,7 +152,7 @@ def raw_response_files(triaged: DataFrame, folder: str) -> DataFrame:
         F.date_format(ist_date(F.timestamp_seconds("range_to")), "yyyyMMdd"), F.lit(".json")))
     chosen = named.groupBy("file_name").agg(F.max_by(
         F.struct("response_id", "symbol", "range_from", "range_to", "n_candles", "body"), "response_id").alias("_r"))
-    return write_response_files(chosen.select("file_name", "_r.*"), folder)
+    return write_response_files(chosen.select("file_name", "_r.*"), folder, F.concat(F.lit("range_from="), F.col("range_from")))
 
 
 def raw_response_write_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,25 +160,50 @@ def raw_response_write_job(spark: SparkSession, folder: str) -> DataFrame:
     return raw_response_files(triaged_responses(spark, folder), new_folder(spark, "raw-responses"))
 
 
+def answered_ranges(plan: DataFrame, triaged: DataFrame) -> DataFrame:
+    """The plan with outcome and, where an answer is good, the newest good one (response_id, n_candles, body).
+
+    A response answers a planned range if its symbol and both dates are the same.
+    """
+    good = F.when(F.col("status") == "ok", F.col("response_id"))
+    answers = triaged.groupBy("symbol", "range_from", "range_to").agg(
+        F.max_by(F.struct("response_id", "n_candles", "body"), good).alias("answer"), F.count("*").alias("answers"))
+    dates = [F.date_format(c, "yyyy-MM-dd").alias(t) for c, t in (("from_date", "range_from"), ("to_date", "range_to"))]
+    outcome = F.when(F.col("answer").isNotNull(), "saved").when(F.col("answers") > 0, "failed").otherwise("unanswered")
+    return plan.select("*", *dates).join(answers, ["symbol", "range_from", "range_to"], "left").select(
+        *plan.columns, outcome.alias("outcome"), "answer.*")
+
+
 def raw_chunk_download_job(spark: SparkSession, folder: str, as_of: dt.datetime = LANDED_RUN_AS_OF) -> DataFrame:
-    """Dated downloader: plan ten years of 100-day date ranges per current equity and save good responses.
+    """Dated downloader: plan ten years of 100-day date ranges per current equity and save every good answer.
 
-    Landed responses stand in for the fetch: a planned range is served by the
-    good responses of its symbol whose India-time dates fall inside it. Returns
-    every planned range with the file saved for it (NULL when none).
+    Each saved range has a JSON file in its symbol's folder; failed ranges are listed in a report and stop nothing.
     """
     out = new_folder(spark, "dated-download")
     plan = B.chunk_plan_dates(current_equities(spark, folder), as_of)
-    triaged = triaged_responses(spark, folder)
-    files = raw_response_files(triaged, f"{out}/responses")
-    landed = files.select("file_name", "symbol",
-                          ist_date(F.timestamp_seconds("range_from")).alias("_from"),
-                          ist_date(F.timestamp_seconds("range_to")).alias("_to"))
-    joined = plan.alias("p").join(
-        landed.alias("l"),
-        (F.col("p.symbol") == F.col("l.symbol")) & (F.col("l._from") >= F.col("p.from_date"))
-        & (F.col("l._to") <= F.col("p.to_date")), "left")
-    return joined.select("p.symbol", "p.chunk", "p.from_date", "p.to_date", "l.file_name")
+    ranges = answered_ranges(plan, dated_triaged_responses(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    _reports(out, failed=ranges.filter("outcome = 'failed'").drop("response_id", "n_candles", "body"))
+    day = lambda c: F.date_format(c, "yyyyMMdd")
+    name = F.concat(dated_file_prefix("symbol"), F.lit("_1min_"), day("from_date"), F.lit("_to_"), day("to_date"), F.lit(".json"))
+    chosen = ranges.filter("outcome = 'saved'").select("symbol", "chunk", name.alias("file_name"), "body")
+    files = write_response_files(chosen, f"{out}/responses", F.concat(F.lit("symbol="), F.url_encode("symbol")))
+    result = TB.write_ledger(ranges.drop("body").join(files, ["symbol", "chunk"], "left"), f"{out}/ranges")
+    ranges.unpersist()
+    return result.select("symbol", "chunk", "from_date", "to_date", "outcome", "response_id", "n_candles", "file_name")
+
+
+def backfill_fetch_round_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every planned backfill request with how it ended after bounded retries of authentication failures.
+
+    The landed responses are the broker's answers. They are stored before use, and requests that did not end well
+    are listed in a report.
+    """
+    out = new_folder(spark, "fetch-round")
+    answers = TB.write_ledger(read_table(spark, folder, "history_responses").distinct(), f"{out}/answers")
+    ended = L.fetch_round(B.chunk_plan(window_frame(spark, folder)), response_triage(parse_responses(answers)))
+    result = TB.write_ledger(ended, f"{out}/requests")
+    _reports(out, failed=result.filter("status <> 'ok'"))
+    return result
 
 
 def failed_chunks_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,13 +212,36 @@ def failed_chunks_job(spark: SparkSession, folder: str) -> DataFrame:
     return TB.write_ledger(ledger, new_folder(spark, "failed-chunks"))
 
 
+def option_chain(bars: DataFrame) -> DataFrame:
+    """Daily close and volume of call and put side by side, per contract terms and India-time date.
+
+    Strikes are compared as numbers. If two spellings of a contract have a bar at the same time, the symbol greater
+    by code point gives the close. Symbols that don't decode are left out.
+    """
+    parts = pattern_parts(F.col("symbol"))
+    terms = ["exchange", "underlying", "year", "expiry_code", "strike"]
+    rows = bars.select("symbol", "ts", "close", "volume", ist_date("ts").alias("trade_date"), *(parts[c].alias(c) for c in [*terms, "option_type"])).dropna(subset=terms)
+
+    def side(kind: str, name: str) -> list[F.Column]:
+        own = F.col("option_type") == kind
+        priced = F.when(own & F.col("close").isNotNull(), F.struct("ts", "symbol"))
+        return [F.max_by("close", priced).alias(f"{name}_close"), F.sum(F.when(own, F.col("volume"))).alias(f"{name}_volume")]
+
+    return rows.groupBy(*terms, "trade_date").agg(*side("CE", "call"), *side("PE", "put"))
+
+
+def option_chain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily option chain of every current contract from the landed option bars."""
+    return option_chain(option_candles(candle_decode(triaged_responses(spark, folder)), current_options(spark, folder)))
+
+
 def candle_table_write_job(spark: SparkSession, folder: str) -> DataFrame:
     """Store the upserted candles partitioned by trade date, rewriting only the touched dates."""
     table = new_folder(spark, "candle-table")
     store = read_table(spark, folder, "candle_store")
     decoded = candle_decode(triaged_responses(spark, folder))
     TB.create_table(C.stored_candles(store), table)
-    TB.upsert_dates(table, C.candle_upsert(store, decoded).drop("source"), C.new_equity_candles(decoded))
+    upsert_run(spark, table, C.new_equity_candles(decoded))
     return TB.read_table(spark, table).select(
         "symbol", "ts", "trade_date", "open", "high", "low", "close", "volume")
 

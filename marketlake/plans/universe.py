@@ -64,6 +64,12 @@ def universe_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     return classified_all(spark, folder)
 
 
+def instrument_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Register of every instrument ever listed, with its listing period and contract terms."""
+    checkpoint_root(spark)
+    return U.instrument_listings(repaired_masters(spark, folder).drop("keys").checkpoint())
+
+
 def recorder_universe_job(spark: SparkSession, folder: str) -> DataFrame:
     """Index-and-futures recorder list: current indices, then current futures."""
     return U.recorder_universe(current_classified(spark, folder))

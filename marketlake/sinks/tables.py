@@ -9,10 +9,12 @@ overwritten while it may be read.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions.ist import ist_date
 
@@ -26,11 +28,11 @@ def with_trade_date(candles: DataFrame) -> DataFrame:
 def _write_version(rows: DataFrame, table: str) -> str:
     """Write rows into a new version folder, partitioned by trade_date.
 
-    Rows are spread by (trade_date, symbol), so a busy date is written by many
-    tasks (several files per date) rather than by one.
+    Rows are dealt by ranges of (trade_date, symbol): a busy date is written by
+    many tasks, and quiet dates share one without a file from every task.
     """
     version = f"{table.rstrip('/')}/v-{uuid.uuid4().hex}"
-    (rows.repartition("trade_date", "symbol").sortWithinPartitions("trade_date", "symbol", "ts")
+    (rows.repartitionByRange("trade_date", "symbol").sortWithinPartitions("trade_date", "symbol", "ts")
      .write.partitionBy("trade_date").parquet(version))
     return version
 
@@ -41,7 +43,7 @@ def _publish(spark: SparkSession, table: str, dates: DataFrame, version: str, pr
     if previous is not None:
         kept = previous.join(touched.select("trade_date"), "trade_date", "left_anti")
         touched = kept.unionByName(touched)
-    n = spark.read.parquet(f"{table}/{PUBLISHED}").agg(F.max("generation")).first()[0] \
+    n = (spark.read.parquet(f"{table}/{PUBLISHED}").agg(F.max("generation")).first()[0] or 0) \
         if previous is not None else 0
     touched.withColumn("generation", F.lit(n + 1)).coalesce(1).write.mode("append").parquet(
         f"{table}/{PUBLISHED}")
@@ -68,7 +70,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
         parts.append(spark.read.parquet(loc).join(dates, "trade_date", "left_semi"))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
@@ -79,6 +81,30 @@ def create_table(rows: DataFrame, table: str) -> None:
     _publish(rows.sparkSession, table, rows, version, None)
 
 
+def create_empty(spark: SparkSession, table: str) -> None:
+    """A table without any date yet."""
+    spark.createDataFrame([], "trade_date date, location string, generation int").write.parquet(f"{table}/{PUBLISHED}")
+
+
+def read_dates(spark: SparkSession, table: str, dates: list[dt.date], schema: T.StructType) -> DataFrame:
+    """The table's rows of these trade dates; no other date's files are read."""
+    held: dict[str, list[dt.date]] = {}
+    for row in published_dates(spark, table).filter(F.col("trade_date").isin(dates)).collect():
+        held.setdefault(row["location"], []).append(row["trade_date"])
+    out = spark.createDataFrame([], schema)
+    for location, own in held.items():
+        out = out.unionByName(spark.read.schema(schema).parquet(location).filter(F.col("trade_date").isin(own)))
+    return out
+
+
+def replace_dates(table: str, rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """Publish rows as the whole content of the touched dates; returns the rows as written."""
+    spark = rows.sparkSession
+    version = _write_version(rows, table)
+    _publish(spark, table, touched, version, published_dates(spark, table))
+    return spark.read.schema(rows.schema).parquet(version)
+
+
 def upsert_dates(table: str, upserted: DataFrame, new: DataFrame) -> None:
     """Rewrite the dates touched by new bars with their upserted rows, then publish them.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "master_files", "error_codes", "candle_store", "archive_files",
-    "history_responses", "feed_messages", "account_events",
+    "history_responses", "dated_responses", "feed_messages", "account_events",
 )
 
 
