@@ -22,11 +22,12 @@ RESPONSE_SCHEMA = (
 Fetch = Callable[[str, int, int], "str | None"]
 
 
-def fetch_history(requests: DataFrame, fetch: Fetch, partitions: int) -> DataFrame:
+def fetch_history(requests: DataFrame, fetch: Fetch, partitions: int, after: int = -1) -> DataFrame:
     """Call fetch once per (symbol, range_from, range_to) request; one landed response row each.
 
-    response_id is the request's plan position (task id in the high bits), so
-    responses of one run are ordered and unique.
+    response_id counts on from after (task id in the high bits). Pass the largest
+    landed response_id, so that the newest response keeps the largest one. Write
+    the result before using it: each action on it calls fetch again.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -37,7 +38,7 @@ def fetch_history(requests: DataFrame, fetch: Fetch, partitions: int) -> DataFra
             for sym, lo, hi in zip(pdf["symbol"], pdf["range_from"], pdf["range_to"]):
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 body = fetch(sym, int(lo), int(hi))
-                rows.append(((part << 33) + k, sym, "1", "0", int(lo), int(hi), "1", at, body))
+                rows.append((after + 1 + (part << 33) + k, sym, "1", "0", int(lo), int(hi), "1", at, body))
                 k += 1
             yield pd.DataFrame(rows, columns=[
                 "response_id", "symbol", "resolution", "date_format", "range_from", "range_to",
