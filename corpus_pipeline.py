@@ -46,10 +46,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, with digests of the ids and of the text decoded from them."""
+    """Token ids (32-bit, little-endian) of each document, with digests of the ids and of the text decoded from them."""
     with open(rank_file()) as lines:
         ranks = read_ranks(lines)
-    return id_digests(encode_texts(docs, ranks), ranks)
+    return id_digests(encode_texts(docs, ranks), ranks, carried=["doc_id", "ids"])
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from marketlake.llm.byte_pairs import TokenBytes, encode_texts, id_slices, ragged, read_ranks
 from marketlake.llm.licenses import find_licenses
@@ -42,9 +43,10 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def id_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """doc_id, n_tokens, and digests of the ids as comma-joined decimals and of the bytes decoded from them."""
+def id_digests(encoded: DataFrame, ranks: dict[bytes, int], carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The carried columns, n_tokens, and digests of the ids as comma-joined decimals and of the bytes decoded from them."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    schema = StructType([*encoded.select(*carried).schema]).add("n_tokens", LongType()).add("ids_sha256", StringType()).add("decoded_sha256", StringType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decimals = [f"{i},".encode() for i in range(1 << 17)]
@@ -58,9 +60,9 @@ def id_digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 of_ids = [sha256(text[a : max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
                 decoded, places = decoder.decode(ids, bounds)
                 of_bytes = [sha256(decoded[a:b]).hexdigest() for a, b in zip(places[:-1], places[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(bounds)), pa.array(of_ids), pa.array(of_bytes)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                yield pa.RecordBatch.from_arrays([*(rows.column(x) for x in carried), pa.array(np.diff(bounds)), pa.array(of_ids), pa.array(of_bytes)], schema.names)
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.select(*dict.fromkeys([*carried, "ids"])).mapInArrow(run, schema)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

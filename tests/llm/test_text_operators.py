@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from corpus_pipeline import encoded_documents, mixed_documents
 from marketlake.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from marketlake.llm.licenses import TEMPLATES, find_licenses
 from marketlake.llm.mixing import mix
@@ -93,6 +94,12 @@ def test_encoding_equals_the_public_tokenizer_and_decodes(documents, nothing, ra
     assert encode_texts(nothing, ranks).count() == 0
 
 
+def test_pipeline_ends_in_token_ids(spark, documents, ranks):
+    encoded = encoded_documents(spark, mixed_documents(spark, documents, ""), "")
+    got = {r.doc_id: bytes(r.decoded).decode() for r in decode_ids(encoded, ranks).collect()}
+    assert len(got) > 10 and all(text == (TEXTS[i] or "") for i, text in got.items())
+
+
 def test_packed_rows_hold_every_token_once(documents, nothing, ranks):
     want = {r.doc_id: np.frombuffer(r.ids, np.int32) for r in encode_texts(documents, ranks).collect()}
     got = {k: np.full(len(x), -1) for k, x in want.items()}
