@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality rules, near-duplicates, secrets, source mix, encoding.
 
 Each stage takes (spark, docs, data_folder) and returns a DataFrame; run applies them in order, each to the
-written result of the one before. All stages but the last return the columns of the documents table.
+written result of the one before. All stages but the last return the columns of the documents table. The source
+mix adds position, the time in training between 0 and 1 at which a document is due; the last stage passes it on.
 """
 
 from __future__ import annotations
@@ -40,16 +41,19 @@ def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each document as often as the mix takes it, in the order of training."""
-    copies = mix(docs).select("doc_id", F.explode("positions").alias("_position"))
-    return docs.join(copies, "doc_id").orderBy("_position", "doc_id").select(docs.columns)
+    """Each document as often as the mix takes it, with the position of each copy in training.
+
+    Written files may be read in any order, so the order of training is that of position, then doc_id.
+    """
+    copies = mix(docs).select("doc_id", F.explode("positions").alias("position"))
+    return docs.join(copies, "doc_id").orderBy("position", "doc_id").select(*docs.columns, "position")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids (32-bit, little-endian) of each document, with digests of the ids and of the text decoded from them."""
+    """Position and token ids (32-bit, little-endian) of each document, with digests of the ids and of the text decoded from them."""
     with open(rank_file()) as lines:
         ranks = read_ranks(lines)
-    return id_digests(encode_texts(docs, ranks), ranks, carried=["doc_id", "ids"])
+    return id_digests(encode_texts(docs, ranks, carried=["position"]), ranks, carried=["doc_id", "position", "ids"])
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]

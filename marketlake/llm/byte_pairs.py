@@ -8,7 +8,7 @@ are found in a hash table over pairs, and finished rows and merged-away columns
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from uuid import uuid4
 
@@ -18,6 +18,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from marketlake.llm.arrays import SEPARATOR, span_hashes, text_slices
 from marketlake.llm.groups import blobs
@@ -221,19 +222,23 @@ def worker_encoder(call: str, ranks: Broadcast[dict[bytes, int]], pattern: str)
     return kept["encoder"]
 
 
-def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The id and ids (32-bit integers, little-endian, in one binary value) of every row; none for a null text."""
+def encode_texts(
+    documents: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", text_column: str = "text", pattern: str = SPLIT_PATTERN, carried: Sequence[str] = (),
+) -> DataFrame:
+    """The id, carried columns and ids (32-bit integers, little-endian, in one binary value) of every row; none for a null text."""
     call = uuid4().hex
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    rows = text_rows(documents, id_column, text_column, carried)
+    schema = StructType([*rows.drop("text").schema]).add("ids", BinaryType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(call, shared, pattern)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 ids = binary_rows(*encoder.encode(data, offsets))
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(first, len(ids)), ids], ["id", "ids"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(x).slice(first, len(ids)) for x in ["id", *carried]), ids], schema.names)
 
-    return text_rows(documents, id_column, text_column).mapInArrow(run, "id long, ids binary").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_column)
 
 
 def id_slices(rows: pa.RecordBatch, size: int = 256) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def bounded_batches(documents: DataFrame) -> None:
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
-def text_rows(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """id and text of every row, in bounded batches."""
+def text_rows(documents: DataFrame, id_column: str, text_column: str, carried: Sequence[str] = ()) -> DataFrame:
+    """id, text and carried columns of every row, in bounded batches."""
     bounded_batches(documents)
-    return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), *carried)

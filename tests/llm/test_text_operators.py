@@ -20,6 +20,7 @@ from marketlake.llm.quality import quality
 from marketlake.llm.repeats import without_repeats
 from marketlake.llm.secret_scan import find_secrets, redact_secrets, trigram_query
 from marketlake.llm.sharding import shard_documents
+from marketlake.llm.stored import stored
 from marketlake.llm.vector_links import vector_links
 
 SCHEMA = "doc_id long, text string, source string, size int, shard string, id string"
@@ -100,6 +101,13 @@ def test_pipeline_ends_in_token_ids(spark, documents, ranks):
     assert len(got) > 10 and all(text == (TEXTS[i] or "") for i, text in got.items())
 
 
+def test_pipeline_keeps_the_order_of_training(spark):
+    rows = spark.range(600).selectExpr("id doc_id", "repeat('w ', int(id % 7)) text", "if(id < 400, 'a', 'b') source")
+    want = sorted((position, r.doc_id) for r in mix(rows).collect() for position in r.positions)
+    got = encoded_documents(spark, stored(mixed_documents(spark, rows, "")), "").collect()
+    assert len(want) > 600 and sorted((r.position, r.doc_id) for r in got) == want
+
+
 def test_packed_rows_hold_every_token_once(documents, nothing, ranks):
     want = {r.doc_id: np.frombuffer(r.ids, np.int32) for r in encode_texts(documents, ranks).collect()}
     got = {k: np.full(len(x), -1) for k, x in want.items()}
