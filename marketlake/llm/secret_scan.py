@@ -40,8 +40,15 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"[0-9a-f]{32,}"),  # as [0-9a-f]+ with 32 characters or more: a match always ends where its run ends
 )
+#: From the BEGIN line through the next END line, whatever lies between but another BEGIN line. Without an END line, the header
+#: lines of an encrypted key and the characters of a key, with line breaks and slashes also as JSON escapes them.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:Proc-Type|DEK-Info):[^\\\r\n]*+|\\++[nrt/]|[A-Za-z0-9+/=\s])*+)"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),

@@ -133,6 +133,19 @@ def test_secrets_are_found_and_masked(spark):
     assert trigram_query("[0-9a-f]{32,}") == [] and trigram_query("AKIA[A-Z]+") == [frozenset({frozenset({b"aki", b"kia"})})]
 
 
+def test_private_keys_are_masked_whole(spark):
+    # made-up keys
+    body = "\n".join(["MIIEow+/" * 8] * 3)
+    plain = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+    encrypted = plain.replace("KEY-----\n", f"KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n", 1)
+    keys = [plain, encrypted]
+    keys += [x.replace("\n", "\\n") for x in keys]  # as in JSON
+    keys += [x[: x.index("\n-----END" if "\n" in x else "\\n-----END")] for x in keys]  # cut off
+    rows = [(i, f'{{"key": "{x}", "b": "c"}}') for i, x in enumerate(keys)] + [(8, f"{keys[4]}; then {plain}; end")]
+    got = {r.doc_id: r.text for r in redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict.fromkeys(range(8), '{"key": "[SECRET]", "b": "c"}') | {8: "[SECRET]; then [SECRET]; end"}
+
+
 def test_licenses_are_found_with_changes(spark):
     changed = TEMPLATES["MIT-text"].replace("free of charge, ", "").replace("obtaining", "getting")
     rows = [(1, "é\n" + TEMPLATES["Apache-2.0"]), (2, words(50) + " " + changed + " " + words(50)), (3, words(100)), (4, None), (5, "")]
