@@ -2,7 +2,8 @@
 
 Fingerprints are the lowest hashes of neighbouring word windows of each template, kept in an inverted index. Wherever a
 document shares one, the template is aligned with the words around it inside a narrow band, which allows for changed,
-missing and added words, and the covered share of the template and the matched span are reported.
+missing and added words, and the covered share of the template and the matched span are reported. Words that tell licenses
+apart must match, and where several templates fit the same words, the one with most matches is reported.
 """
 
 from __future__ import annotations
@@ -16,8 +17,22 @@ from pyspark.sql import DataFrame
 from marketlake.llm.arrays import LOWER, span_hashes, spans, text_slices, window_hashes
 from marketlake.llm.stored import text_rows
 
-#: Widely used license notices.
-TEMPLATES = {
+GNU = {
+    "GPL-1.0": "General Public License, version 1", "GPL-2.0": "General Public License, version 2", "GPL-3.0": "General Public License, version 3",
+    "LGPL-2.0": "Library General Public License, version 2", "LGPL-2.1": "Lesser General Public License, version 2.1",
+    "LGPL-3.0": "Lesser General Public License, version 3", "AGPL-3.0": "Affero General Public License, version 3",
+    "GFDL-1.2": "Free Documentation License, version 1.2", "GFDL-1.3": "Free Documentation License, version 1.3",
+}
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+GNU_TEXT = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+    "Foundation, either version {} of the License, or (at your option) any later version."
+)
+#: Widely used license notices; a license may have several wordings.
+TEMPLATES: dict[str, str | tuple[str, ...]] = {
     "MIT": "Released under the MIT License.",
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
@@ -30,13 +45,23 @@ TEMPLATES = {
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'
     ),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-text": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
-    ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
+    "MPL-1.1": "Licensed under the Mozilla Public License, Version 1.1.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
+    "EPL-1.0": "Licensed under the Eclipse Public License, Version 1.0.",
+    "EPL-2.0": "Licensed under the Eclipse Public License, Version 2.0.",
+    "BSD": "Released under the BSD License.",
+    "ISC": "Released under the ISC License.",
+    **{name: f"This work is licensed under the GNU {title}." for name, title in GNU.items()},
+    "GPL-text": GNU_TEXT.format("program", "General Public License", "3"),
+    "GPL-2.0-text": GNU_TEXT.format("program", "General Public License", "2"),
+    "LGPL-2.1-text": GNU_TEXT.format("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0-text": GNU_TEXT.format("library", "Lesser General Public License", "3"),
+    "AGPL-3.0-text": GNU_TEXT.format("program", "Affero General Public License", "3"),
+    **{
+        f"CC-{short}-{version}": (f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {title} {version} International License.")
+        for short, title in CREATIVE_COMMONS.items() for version in ("2.0", "2.5", "3.0", "4.0")
+    },
     "BSD-text": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
         "conditions are met:"
@@ -46,6 +71,10 @@ TEMPLATES = {
         "that the above copyright notice and this permission notice appear in all copies."
     ),
 }
+#: Words that must be found if the template has them. A version's 0 may be left out.
+NAMES = "mit apache gnu general library documentation mozilla eclipse bsd isc cc creative 1 2 3 4 5 6 7 8 9"
+#: Words that must be found too, and that make it another license if only the text has them.
+VARIANTS = "lesser affero nc sa nd noncommercial sharealike noderivatives noderivs"
 WORD = np.zeros(256, bool)
 WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
@@ -59,8 +88,8 @@ def fingerprints(words: np.ndarray, width: int, window: int) -> np.ndarray:
     return np.unique(np.arange(len(near)) + window - 1 - near[:, ::-1].argmin(1))
 
 
-def aligned(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
-    """(template words matched, first and last matched word of the text) of the best alignment in the band.
+def aligned(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """Matched words of the best alignment in the band: their places in the template and in the text, in order.
 
     Word i of the template may meet the words from i + shift - band to i + shift + band. A match counts 2, and a word
     left out on either side costs 1.
@@ -79,7 +108,7 @@ def aligned(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> t
     found = []
     while i > 0 and score[i, j] > 0:
         if match[i - 1, j] and score[i, j] == score[i - 1, j] + 2:
-            found.append(int(place[i - 1, j]))
+            found.append((i - 1, int(place[i - 1, j])))
             i -= 1
         elif j > 0 and score[i, j] == score[i, j - 1] - 1:
             j -= 1
@@ -87,11 +116,23 @@ def aligned(template: np.ndarray, words: np.ndarray, shift: int, band: int) -> t
             i, j = i - 1, j + 1
             if j == width:
                 break
-    return (len(found), found[-1], found[0]) if found else (0, 0, 0)
+    inside, places = np.array(found[::-1], np.int64).reshape(-1, 2).T
+    return inside, places
+
+
+def best_apart(found: list[tuple]) -> list[tuple]:
+    """Of alignments (places that tell the license, matches, coverage, ...) that share such a place, the one with most matches."""
+    taken: set[int] = set()
+    out = []
+    for x in sorted(found, key=lambda x: (-x[1], -x[2])):
+        if taken.isdisjoint(x[0]):
+            taken.update(x[0])
+            out.append(x)
+    return out
 
 
 def find_licenses(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: dict[str, str] = TEMPLATES,
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", templates: dict[str, str | tuple[str, ...]] = TEMPLATES,
     coverage: float = 0.8, width: int = 3, window: int = 2, band: int = 6,
 ) -> DataFrame:
     """One row per notice found: id, license, coverage (share of the template's words matched), start, end.
@@ -99,15 +140,16 @@ def find_licenses(
     start and end are code points. A template can be found several times in a text, at places that don't overlap. Null
     and empty texts have no notice; repeated rows are reported once each. Templates are held in every task.
     """
-    names = list(templates)
+    wordings = [(name, x) for name, texts in templates.items() for x in ([texts] if isinstance(texts, str) else texts)]
 
     def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, ends = spans(WORD[data], offsets)
         return span_hashes(LOWER[data], starts, ends), starts, ends
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [np.frombuffer(x.encode(), np.uint8) for x in templates.values()]
-        parts = [words_of(x, np.array([0, len(x)]))[0] for x in texts]
+        texts = [np.frombuffer(x.encode(), np.uint8) for x in (*(x for _, x in wordings), NAMES, VARIANTS, "1 2 3 4 5 6 7 8 9", "0")]
+        *parts, title, variants, digits, zero = [words_of(x, np.array([0, len(x)]))[0] for x in texts]
+        needed = [np.isin(x, np.concatenate([title, variants])) for x in parts]
         postings = sorted((int(window_hashes(x, width)[at]), number, int(at)) for number, x in enumerate(parts) for at in fingerprints(x, width, window))
         index = np.array([x[0] for x in postings], np.uint64)
         for batch in batches:
@@ -120,18 +162,38 @@ def find_licenses(
                 low, high = np.searchsorted(index, hashes), np.searchsorted(index, hashes, "right")
                 bounds = np.searchsorted(starts, offsets)
                 done: dict[tuple[int, int], int] = {}
+                found: dict[int, list[tuple]] = {}
+
+                def other_version(places: np.ndarray) -> bool:
+                    """Whether a matched number is joined by a dot to one that the template lacks; all places count from the slice's start."""
+                    for at in places[np.isin(words[places], np.append(digits, zero))]:
+                        for left, other in ((at - 1, at - 1), (at, at + 1)):
+                            if 0 <= left < len(words) - 1 and starts[left + 1] == ends[left] + 1 and data[ends[left]] == ord(".") and words[other] in digits and other not in places:
+                                return True
+                    return False
+
                 for at in np.flatnonzero(high > low):
                     row = int(np.searchsorted(bounds, at, "right")) - 1
                     for _, number, place in postings[low[at] : high[at]]:
                         if at < done.get((row, number), 0):
                             continue
                         own = words[bounds[row] : bounds[row + 1]]
-                        count, begin, end = aligned(parts[number], own, int(at - bounds[row]) - place, band)
-                        if count >= coverage * len(parts[number]):
-                            done[row, number] = int(bounds[row]) + end + 1
-                            a, b, text = starts[bounds[row] + begin], ends[bounds[row] + end], offsets[row]
-                            chars = (data[text:b] & 0xC0) != 0x80
-                            out.append((first + row, names[number], count / len(parts[number]), int(chars[: a - text].sum()), int(chars.sum())))
+                        inside, places = aligned(parts[number], own, int(at - bounds[row]) - place, band)
+                        if len(inside) < coverage * len(parts[number]) or not len(inside) or needed[number][inside].sum() < needed[number].sum():
+                            continue
+                        places += bounds[row]
+                        begin, end = int(places[0]), int(places[-1])
+                        if np.isin(words[begin : end + 1], variants).sum() > np.isin(words[places], variants).sum() or other_version(places):
+                            continue
+                        done[row, number] = end + 1
+                        telling = places[needed[number][inside]] if needed[number].any() else places
+                        found.setdefault(row, []).append((telling.tolist(), len(inside), len(inside) / len(parts[number]), begin, end, wordings[number][0]))
+                for row, near in found.items():
+                    text = offsets[row]
+                    for _, _, share, begin, end, name in sorted(best_apart(near), key=lambda x: x[3:]):
+                        a, b = starts[begin], ends[end]
+                        chars = (data[text:b] & 0xC0) != 0x80
+                        out.append((first + row, name, share, int(chars[: a - text].sum()), int(chars.sum())))
             rows, *columns = zip(*out, strict=True) if out else ([], [], [], [], [])
             kinds = [pa.string(), pa.float64(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows, pa.int64())), *(pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True))], ["id", "license", "coverage", "start", "end"])

@@ -154,6 +154,27 @@ def test_licenses_are_found_with_changes(spark):
     assert rows[0][1][got[1].start : got[1].end] == TEMPLATES["Apache-2.0"].rstrip(".") and 0.8 <= got[2].coverage < 1
 
 
+def test_licenses_keep_their_names(spark):
+    notices = {
+        "Licensed under the Mozilla Public License, Version 2.0": ["MPL-2.0"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under the GNU Library General Public License, version 2.": ["LGPL-2.0"],
+        "Licensed under the Apache License, Version 2": ["Apache-2.0"],
+        "Licensed under the Apache License, Version 2.0.\n3 apples": ["Apache-2.0"],
+        "Licensed under the Apache License, Version 2.1": [],
+        "Released under the Sample License.": [],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+    }
+    table = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = find_licenses(table).groupBy("doc_id").agg(F.sort_array(F.collect_list("license")).alias("names")).collect()
+    names = {r.doc_id: r.names for r in got}
+    assert {x: names.get(i, []) for i, x in enumerate(notices)} == notices
+
+
 def test_shards_are_even_and_slots_gapless(documents, nothing):
     rows = shard_documents(documents, shards=2).collect()
     assert len(rows) == len(TEXTS) + 1
