@@ -21,7 +21,9 @@ from marketlake.llm.quality import quality
 from marketlake.llm.repeats import without_repeats
 from marketlake.llm.secret_scan import BASE_RULES, find_secrets
 from marketlake.llm.sharding import shard_documents
+from marketlake.llm.stored import stored
 from marketlake.llm.vector_links import vector_links
+from marketlake.llm.whitening import complete, fit_whitening, identity_error, of_one_length, whiten
 from marketlake.sources.tables import read_table
 
 
@@ -110,3 +112,23 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     left = without_repeats(read_table(spark, folder, "documents"), width=400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings along their 32 strongest principal components, each with mean 0 and variance 1.
+
+    Entries are taken in steps of 1/64 as whole numbers, so that the sums, and with them each vector's distance from the
+    mean (deviation), are exact. A vector with a missing or non-finite entry, or of another length than most, is left out.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    usable = of_one_length(read_table(spark, folder, "embeddings").filter(complete(F.col("embedding"))), "embedding")
+    vectors = stored(usable.select("vec_id", steps.alias("steps")))
+    model = fit_whitening(vectors, "steps", components=32)
+    sums = F.array(*(F.lit(int(x)) for x in model.sums)).cast("array<long>")
+    apart = F.zip_with("steps", sums, lambda x, total: x * model.count - total)
+    deviation = F.aggregate(F.transform(apart, lambda x: x * x), F.lit(0).cast("long"), lambda total, x: total + x)
+    explained = F.array(*(F.lit(float(x)) for x in model.explained)).cast("array<double>")
+    placed = whiten(vectors.withColumn("deviation", deviation), "steps", model, carried=["vec_id", "deviation"])
+    return placed.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(identity_error(vectors, "steps", model)).alias("identity_error"))
