@@ -22,6 +22,7 @@ from marketlake.llm.repeats import without_repeats
 from marketlake.llm.secret_scan import BASE_RULES, find_secrets
 from marketlake.llm.sharding import shard_documents
 from marketlake.llm.stored import stored
+from marketlake.llm.token_counts import token_counts
 from marketlake.llm.vector_links import vector_links
 from marketlake.llm.whitening import complete, fit_whitening, identity_error, of_one_length, whiten
 from marketlake.sources.tables import read_table
@@ -41,8 +42,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(listed(F.filter("secrets", lambda x: x["kind"].isin(kinds))), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def rank_file(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return tokenizer_file("byte_bpe_multi_50k.tiktoken", folder)
 
 
 def id_digests(encoded: DataFrame, ranks: dict[bytes, int], carried: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -132,3 +137,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("place")).alias("explained"), F.lit(identity_error(vectors, "steps", model)).alias("identity_error"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document in the lower-case word vocabulary, and whether it exceeds 2,048 tokens."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        counted = token_counts(read_table(spark, folder, "documents"), file.read())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
