@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from marketlake.llm.byte_pairs import TokenBytes, encode_texts, id_slices, ragged, read_ranks
+from marketlake.llm.collocations import collocations
 from marketlake.llm.licenses import find_licenses
 from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import NearDuplicates, near_duplicates
@@ -144,3 +145,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         counted = token_counts(read_table(spark, folder, "documents"), file.read())
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations(read_table(spark, folder, "documents"))
