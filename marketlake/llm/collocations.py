@@ -44,9 +44,9 @@ class Collocations:
     longest: int = 3
     percent: int = 50
     most: int = 2000
-    part_bytes: int = 32 << 20
-    filter_bits: int = 1 << 28
-    block: int = 4_000_000
+    part_bytes: int = 16 << 20
+    filter_bits: int = 1 << 27
+    block: int = 1_000_000
 
 
 @dataclass
@@ -101,7 +101,7 @@ class Summary:
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.parts.append((keys, counts))
         self.waiting += len(keys)
-        if self.waiting > 2 * self.capacity + 100_000:
+        if self.waiting > 1.5 * self.capacity + 100_000:
             self.merge()
 
     def merge(self) -> tuple[np.ndarray, np.ndarray]:
