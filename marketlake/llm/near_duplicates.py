@@ -12,7 +12,7 @@ member (which can only enlarge families, never lose a link), and a large family
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 from math import comb
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from marketlake.llm.arrays import LOWER, SEPARATOR, mix, span_hashes, spans, text_slices, window_hashes
 from marketlake.llm.graph import connected_components, merge_labels
@@ -57,7 +58,7 @@ def _document_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(window_hashes(words[a:b], width))
 
 
-def _signatures(settings: NearDuplicates):
+def _signatures(settings: NearDuplicates, carried: Sequence[str] = ()):
     random = np.random.default_rng(11)
     size = settings.bands * settings.rows
     factor = random.integers(0, 2**32, size, dtype=np.uint32)[:, None] | np.uint32(1)
@@ -85,8 +86,8 @@ def _signatures(settings: NearDuplicates):
             keys = mix((lows.reshape(-1, settings.rows).astype(np.uint64) * band_factors).sum(1, dtype=np.uint64)).view(np.int64)
             keys = pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, settings.bands, dtype=np.int32), pa.array(keys))
             marks = pa.array([x.tobytes() for x in lows.astype(np.uint8)], pa.binary())
-            ids = batch.column("id")
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), keys, marks], ["id", "n_shingles", "low", "high", "keys", "marks"])
+            passed = [batch.column(name) for name in ("id", *carried)]
+            yield pa.RecordBatch.from_arrays([*passed, pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), keys, marks], ["id", *carried, "n_shingles", "low", "high", "keys", "marks"])
 
     return run
 
@@ -182,15 +183,19 @@ def _links(settings: NearDuplicates):
     return run
 
 
-def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", settings: NearDuplicates = NearDuplicates()) -> DataFrame:
-    """One row per document: id, n_shingles, component_id (smallest linked id, itself included), kept.
+def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", settings: NearDuplicates = NearDuplicates(), carried: Sequence[str] = ()) -> DataFrame:
+    """One row per document: id, carried columns, n_shingles, component_id (smallest linked id, itself included), kept.
 
     Texts that are null, empty or without a word have no windows and link with nothing. A text with fewer
     words than a window is one window. Rows without an id link with nothing: their component is null and
     they are kept. Ids are expected to be unique; rows that repeat an id are each judged by their own text.
     """
     texts = text_rows(documents, id_column, text_column)
-    signed = stored(texts.mapInArrow(_signatures(settings), "id long, n_shingles long, low long, high long, keys array<long>, marks binary"))
+    marked = text_rows(documents, id_column, text_column, carried)
+    schema = StructType([*marked.drop("text").schema])
+    for name, kind in (("n_shingles", LongType()), ("low", LongType()), ("high", LongType()), ("keys", ArrayType(LongType())), ("marks", BinaryType())):
+        schema = schema.add(name, kind)
+    signed = stored(marked.mapInArrow(_signatures(settings, carried), schema))
 
     usable = signed.filter("id is not null and n_shingles > 0")
     classes = stored(usable.groupBy("low", "high", "n_shingles").agg(F.min("id").alias("first")))
@@ -228,9 +233,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
     found = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select("low", "high", "n_shingles", F.coalesce("component", "first").alias("component"))
     return (
-        signed.select("id", "n_shingles", "low", "high").join(found, ["low", "high", "n_shingles"], "left")
+        signed.select("id", *carried, "n_shingles", "low", "high").join(found, ["low", "high", "n_shingles"], "left")
         .select(
-            F.col("id").alias(id_column), "n_shingles",
+            F.col("id").alias(id_column), *carried, "n_shingles",
             F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
         )
         .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import SEPARATOR, mix, per_text, span_hashes, spans, text_slices
 from marketlake.llm.arrays import window_hashes
-from marketlake.llm.stored import stored, text_rows
+from marketlake.llm.stored import bounded_batches, stored, text_rows
 
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
@@ -187,14 +187,32 @@ def threshold(scored: DataFrame, settings: ForestSettings) -> float:
     return (int(best[len(best) // 2]) - 1) / 1000 if gain.max() > 0 else 1.0
 
 
-def quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """One row per document: id, the counts, anomaly, base_failed and kept.
+@dataclass(frozen=True)
+class Rules:
+    """The fixed rules, and a forest with the score above which it rejects; without a forest only the fixed rules reject."""
+
+    forest: IsolationForest | None = None
+    limit: float = 1.0
+
+    def scored(self, statistics: DataFrame) -> DataFrame:
+        return anomaly_scores(statistics, self.forest) if self.forest else statistics.withColumn("anomaly", F.lit(0.0))
+
+    def keep(self, counts: np.ndarray) -> np.ndarray:
+        """Which texts stay, from their statistics (a row for each count)."""
+        words, repeated = counts[COUNTS.index("n_words")], counts[COUNTS.index("n_repeat_words")]
+        good = (words >= 10) & (100 * repeated <= 20 * words)
+        if self.forest:
+            good[good] = self.forest.scores(features(counts[:, good])) <= self.limit
+        return good
 
-    labels has the id column and quality (1 good, 0 bad); rows with a null in either are left out. Without
-    good or without bad labelled documents, only the fixed rules reject. Documents that fail the fixed rules
-    take no part in growing trees or choosing the threshold. Repeated rows are judged alike.
+
+def fit_rules(statistics: DataFrame, labels: DataFrame, id_column: str = "doc_id", settings: ForestSettings = ForestSettings()) -> Rules:
+    """Rules from the stored statistics of the labelled documents; statistics of others are ignored.
+
+    labels has the id column and quality (1 good, 0 bad); rows with a null in either are left out. Without good or without
+    bad labelled documents, only the fixed rules reject. Documents that fail the fixed rules take no part in growing trees
+    or choosing the threshold.
     """
-    statistics = stored(text_statistics(documents, id_column, text_column))
     known = labels.select(F.col(id_column).cast("long").alias("id"), (F.col("quality") == 1).alias("good")).dropna().distinct()
     labelled = statistics.filter(~base_failure()).join(known, "id")
     most, rows = settings.trees * settings.sample, labelled.count()
@@ -203,9 +221,31 @@ def quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     drawn = labelled.filter(order < int(-(2**63) + share * (2**64 - 2**11)))
     sample = drawn.select("id", *COUNTS).distinct().orderBy(order, *COUNTS).limit(most).drop("id").toPandas()
     if len(sample) < 2:
-        scored, limit = statistics.withColumn("anomaly", F.lit(0.0)), 1.0
-    else:
-        forest = IsolationForest(features(sample.to_numpy().T), settings)
-        limit = threshold(anomaly_scores(labelled, forest).join(known, "id"), settings)
-        scored = anomaly_scores(statistics, forest)
-    return scored.withColumnRenamed("id", id_column).withColumn("base_failed", base_failure()).withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= limit))
+        return Rules()
+    forest = IsolationForest(features(sample.to_numpy().T), settings)
+    return Rules(forest, threshold(anomaly_scores(labelled, forest).join(known, "id"), settings))
+
+
+def quality(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """One row per document: id, the counts, anomaly, base_failed and kept; fit_rules says what labels does.
+
+    Repeated rows are judged alike.
+    """
+    statistics = stored(text_statistics(documents, id_column, text_column))
+    rules = fit_rules(statistics, labels, id_column, settings)
+    judged = rules.scored(statistics).withColumnRenamed("id", id_column).withColumn("base_failed", base_failure())
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= rules.limit))
+
+
+def good_texts(documents: DataFrame, rules: Rules, text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text the rules keep; each is judged where it is read."""
+    place = documents.columns.index(text_column)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column(place)):
+                kept = rules.keep(_statistics(data, offsets))
+                yield batch.slice(row, len(kept)).filter(pa.array(kept))
+
+    bounded_batches(documents)
+    return documents.mapInArrow(run, documents.schema)

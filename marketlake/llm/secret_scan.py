@@ -17,6 +17,7 @@ from re import _parser
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,13 +142,13 @@ class TrigramIndex:
         return found
 
 
-def _scanned(batches: Iterable[pa.RecordBatch], rules: tuple[Rule, ...]) -> Iterator[tuple[pa.RecordBatch, list[str], list[list[tuple[int, int, int]]]]]:
+def _scanned(batches: Iterable[pa.RecordBatch], rules: tuple[Rule, ...], column: int | str = "text") -> Iterator[tuple[pa.RecordBatch, list[str], list[list[tuple[int, int, int]]]]]:
     """Rows of the batches, their texts, and the (start, rule, end) of each text's matches in order."""
     queries = [trigram_query(rule.pattern, rule.flags) for rule in rules]
     patterns = [re.compile(rule.pattern, rule.flags) for rule in rules]
     index = TrigramIndex(x for query in queries for clause in query for way in clause for x in way)
     for batch in batches:
-        for first, data, offsets in text_slices(batch.column("text")):
+        for first, data, offsets in text_slices(batch.column(column)):
             index.read(data, offsets)
             texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
@@ -188,13 +189,13 @@ def redact_secrets(documents: DataFrame, text_column: str = "text", rules: tuple
             done = max(done, end)
         return "".join([*parts, text[done:]])
 
+    place = documents.columns.index(text_column)
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts, found in _scanned(batches, rules):
-            clean = [redact(text, x) if x else None for text, x in zip(texts, found, strict=True)]
-            yield pa.RecordBatch.from_arrays([rows.column("document"), pa.array(clean, pa.string())], ["document", "clean"])
+        for rows, texts, found in _scanned(batches, rules, place):
+            masked = pa.array([bool(x) for x in found])
+            clean = pa.array([redact(text, x) for text, x in zip(texts, found, strict=True) if x], rows.schema.types[place])
+            yield rows.set_column(place, rows.schema.field(place), pc.replace_with_mask(rows.column(place), masked, clean))
 
     bounded_batches(documents)
-    whole = documents.select(F.struct("*").alias("document"), F.col(text_column).alias("text"))
-    kind = whole.schema["document"].dataType.simpleString()
-    cleaned = whole.mapInArrow(scan, f"document {kind}, clean string")
-    return cleaned.select(F.col("document").withField(text_column, F.coalesce("clean", F.col("document")[text_column])).alias("document")).select("document.*")
+    return documents.mapInArrow(scan, documents.schema)

@@ -98,7 +98,8 @@ def test_encoding_equals_the_public_tokenizer_and_decodes(documents, nothing, ra
 def test_pipeline_ends_in_token_ids(spark, documents, ranks):
     encoded = encoded_documents(spark, mixed_documents(spark, documents, ""), "")
     got = {r.doc_id: bytes(r.decoded).decode() for r in decode_ids(encoded, ranks).collect()}
-    assert len(got) > 10 and all(text == (TEXTS[i] or "") for i, text in got.items())
+    given = {**dict(enumerate(TEXTS)), None: "without an id"}
+    assert len(got) > 10 and None in got and all(text == (given[i] or "") for i, text in got.items())
 
 
 def test_pipeline_keeps_the_order_of_training(spark):
