@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.byte_pairs import encode_texts, read_ranks
 from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import near_duplicates
-from marketlake.llm.quality import quality
+from marketlake.llm.quality import fit_rules, good_texts, text_statistics
 from marketlake.llm.queries import id_digests, rank_file
 from marketlake.llm.secret_scan import redact_secrets
 from marketlake.llm.stored import stored
@@ -23,30 +23,46 @@ from marketlake.sources.tables import read_table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep; rows without an id are dropped, as no decision can be tied to them."""
-    kept = quality(docs, read_table(spark, folder, "labels")).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Documents that the quality rules keep.
+
+    The rules are fitted first, to the counts of the labelled ones. Then each row is judged where it is read, so that no
+    text is exchanged and rows without an id, or with a shared one, are judged like all others.
+    """
+    return good_texts(docs, fit_rules(stored(text_statistics(docs)), read_table(spark, folder, "labels")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id; repeated rows become one."""
-    kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near-duplicates, the one with the smallest id; repeated rows become one.
+
+    Decisions belong to an id and its text: documents without an id stay, and different texts that share one are told apart.
+    """
+    marked = docs.withColumn("_mark", F.xxhash64("text"))
+    key = ["doc_id", "_mark"]
+    judged = stored(near_duplicates(marked, carried=["_mark"]).select(*key, "kept"))
+    repeated = judged.filter("kept and doc_id is not null").groupBy(*key).count().filter("count > 1").select(*key)
+    single = marked.join(judged.filter("not kept").select(*key).unionAll(repeated), key, "left_anti")
+    once = marked.join(repeated, key, "left_semi").dropDuplicates(key)
+    return single.unionByName(once).select(docs.columns)
 
 
 def documents_without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets in their texts masked."""
+    """All documents, with secrets in their texts masked; n_chars, if there, is the new length."""
     clean = redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.char_length("text")).cast(docs.schema["n_chars"].dataType))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, with the position of each copy in training.
 
-    Written files may be read in any order, so the order of training is that of position, then doc_id.
+    Written files may be read in any order, so the order of training is that of position, then doc_id. A column position
+    that the documents have already is replaced.
     """
-    copies = mix(docs).select("doc_id", F.explode("positions").alias("position"))
-    return docs.join(copies, "doc_id").orderBy("position", "doc_id").select(*docs.columns, "position")
+    docs = docs.drop("position")
+    key = F.xxhash64("doc_id", "text")
+    copies = mix(docs.select(key.alias("_key"), "text", "source"), id_column="_key").select("_key", F.explode("positions").alias("position"))
+    return docs.withColumn("_key", key).join(copies, "_key").orderBy("position", "doc_id").select(*docs.columns, "position")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
