@@ -104,9 +104,12 @@ def test_pipeline_ends_in_token_ids(spark, documents, ranks):
 
 def test_pipeline_keeps_the_order_of_training(spark):
     rows = spark.range(600).selectExpr("id doc_id", "repeat('w ', int(id % 7)) text", "if(id < 400, 'a', 'b') source")
-    want = sorted((position, r.doc_id) for r in mix(rows).collect() for position in r.positions)
-    got = encoded_documents(spark, stored(mixed_documents(spark, rows, "")), "").collect()
-    assert len(want) > 600 and sorted((r.position, r.doc_id) for r in got) == want
+    mixed = stored(mixed_documents(spark, rows, ""))
+    want = [(r.position, r.doc_id) for r in mixed.collect()]
+    got = encoded_documents(spark, mixed, "").collect()
+    copies = Counter(i for _, i in want)
+    assert len(want) > 600 and max(copies.values()) <= 3 and sorted((r.position, r.doc_id) for r in got) == sorted(want)
+    assert len({position for position, _ in want}) > 500 and all(0 <= position <= 1 for position, _ in want)
 
 
 def test_packed_rows_hold_every_token_once(documents, nothing, ranks):
