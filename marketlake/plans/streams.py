@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.handover import daily_handover
 from marketlake.plans.feed import subscriptions
 from marketlake.schemas import TICK_FIELD_NAMES
 from marketlake.streaming import recorders as R
@@ -24,7 +25,7 @@ def record_ticks(spark: SparkSession, landing: R.Landing, subs: DataFrame, out:
     """Record the ticks of the given routes from all that has landed, and return the whole table."""
     feed = R.read_feed_stream(spark, landing)
     R.run_to_end(R.start_tick_recorder(feed, subs, routes, out, f"{out}/checkpoint"))
-    return R.read_ticks(spark, out)
+    return R.read_ticks(spark, out, routes)
 
 
 def record_journal(spark: SparkSession, landing: R.Landing, subs: DataFrame, out: str) -> DataFrame:
@@ -40,7 +41,7 @@ def equity_tick_recorder_job(spark: SparkSession, folder: str, out: str | None =
 
 
 def index_futures_tick_recorder_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Stream the feed into one table of index and futures ticks and return it."""
+    """Stream the feed into a table of index ticks and one of futures ticks, and return both."""
     out = out or new_folder(spark, "index-futures-recorder")
     ticks = record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out, ["index", "futures"])
     return ticks.select("route", *TICK_OUT)
@@ -78,3 +79,14 @@ def live_daily_bars_job(spark: SparkSession, folder: str, out: str | None = None
     return ticks.groupBy("route", "symbol", "trade_date").agg(
         F.min_by("ltp", "seq").alias("open"), F.max("ltp").alias("high"), F.min("ltp").alias("low"),
         F.max_by("ltp", "seq").alias("close"), F.count(F.lit(1)).alias("n_ticks"))
+
+
+def recorder_daily_runs_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Record what has landed since the last run, and report for every day what the recorders handed to the next.
+
+    Called day after day with the same output folder, each run goes on from the fields, tick numbers and tables that the
+    last one left; it reads its own messages, and older ones only of symbols with messages that landed late.
+    """
+    out = out or new_folder(spark, "daily-recorder")
+    ticks = record_ticks(spark, R.Landing(folder, FEED), subscriptions(spark, folder), out, ROUTES)
+    return daily_handover(R.read_messages(spark, out), ticks)

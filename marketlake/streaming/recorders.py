@@ -1,11 +1,13 @@
 """Structured Streaming recorders for the tick feed and the account event stream.
 
 Each micro-batch first stores the rows that no earlier batch stored. Replays are identical rows, so they share an
-arrival date, and only the partitions of the dates at hand are compared; however late a row lands, it is kept.
+arrival date and a seq: only the dates and the span of seqs at hand are compared. However late a row lands, it is kept.
 
-Ticks are then assembled with the batch operators. A recorder holds nothing between a tick and the next message, so
-a symbol is assembled again from its last tick before the earliest new message. Those ticks replace the ones after that
-point: every batch writes its own folder, and a small table says from where on each symbol was written anew.
+Ticks are assembled with the batch operators. After every batch the recorder writes a snapshot of where each symbol
+stands: how many ticks it has, and the fields that have arrived since the last one. The next batch goes on from there, so
+it reads its own rows and the snapshot but no history. Only when a message lands after later ones of its symbol are that
+symbol's messages read again, from its last tick before them. The ticks made from them replace the ones written before;
+a small table says from where on.
 
 A batch that is repeated after a failure writes over its own folder, so a restart neither loses nor repeats rows.
 """
@@ -13,15 +15,16 @@ A batch that is repeated after a failure writes over its own folder, so a restar
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.ist import ist_date
 from marketlake.operators import ticks as T
 from marketlake.operators.assembly import GATES, assemble_routes
-from marketlake.schemas import ACCOUNT_EVENT_SCHEMA, FEED_SCHEMA, TICK_FIELDS
+from marketlake.schemas import ACCOUNT_EVENT_SCHEMA, FEED_SCHEMA
 from marketlake.sources.accounts import route_account_events
 from marketlake.sources.feed import feed_envelope
 
@@ -31,8 +34,11 @@ STORED = "batch long, arrival_date date"
 MESSAGES = f"route string, symbol string, seq long, recv_ts timestamp, type string, update_kind string, message string, {STORED}"
 JOURNAL = f"seq long, recv_ts timestamp, message string, {STORED}"
 EVENTS = f"seq long, recv_ts timestamp, channel string, payload string, valid boolean, {STORED}"
-TICKS = ", ".join(["route string, symbol string, id long, timestamp timestamp, seq long, type string", *(f"{n} {t}" for n, t in TICK_FIELDS), "batch long, trade_date date"])
-RESTARTS = "route string, symbol string, start long, ticks long, batch long"
+TICK_KEY = "symbol string, id long, timestamp timestamp, seq long, type string"
+RESTARTS = "route string, symbol string, start long, batch long"
+#: Where a symbol stands after a batch: its last message, its ticks so far, and the fields that wait for the next tick.
+SNAPSHOT = "route string, symbol string, seq long, recv_ts timestamp, ticks long, message string, batch long"
+MESSAGE_COLUMNS = ["route", "symbol", "seq", "recv_ts", "type", "update_kind", "message"]
 
 
 @dataclass(frozen=True)
@@ -86,49 +92,107 @@ def read_stored(spark: SparkSession, table: str, schema: str, kind: str = "parqu
 
 def store_new(rows: DataFrame, table: str, batch: int, schema: str, partitions: tuple[str, ...] = (), kind: str = "parquet") -> DataFrame:
     """Write the rows whose seq no earlier batch stored, and return them read back."""
-    fresh = rows.distinct().withColumn("arrival_date", ist_date("recv_ts"))
+    fresh = rows.distinct().withColumn("arrival_date", ist_date("recv_ts")).persist()
     if batch:
-        earlier = read_stored(rows.sparkSession, table, schema, kind).filter(F.col("batch") < batch)
-        fresh = fresh.join(earlier.select("arrival_date", "seq"), ["arrival_date", "seq"], "left_anti")
-    writer = fresh.write.mode("overwrite").partitionBy(*partitions, "arrival_date").option("timestampFormat", TIME_FORMAT)
+        held = fresh.agg(F.collect_set("arrival_date"), F.min("seq"), F.max("seq")).first()
+        earlier = read_stored(rows.sparkSession, table, schema, kind).filter(
+            (F.col("batch") < batch) & F.col("arrival_date").isin(held[0]) & F.col("seq").between(*held[1:]))
+        new = fresh.join(earlier.select("arrival_date", "seq"), ["arrival_date", "seq"], "left_anti")
+    else:
+        new = fresh
+    writer = new.write.mode("overwrite").partitionBy(*partitions, "arrival_date").option("timestampFormat", TIME_FORMAT)
     writer.format(kind).save(f"{table}/batch={batch}")
+    fresh.unpersist()
     return read_stored(rows.sparkSession, table, schema, kind).filter(F.col("batch") == batch)
 
 
-def read_ticks(spark: SparkSession, folder: str, before: int | None = None) -> DataFrame:
-    """The ticks as they stand (or stood before a batch): of each batch those that no later one wrote anew."""
-    restarts = read_stored(spark, f"{folder}/restarts", RESTARTS)
+def read_route(spark: SparkSession, folder: str, route: str, before: int | None = None) -> DataFrame:
+    """One route's tick table as it stands, or as it stood before a batch."""
+    fields = ", ".join(f"{n} {t}" for n, t in GATES[route].fields)
+    ticks = read_stored(spark, f"{folder}/ticks/{route}", f"{TICK_KEY}, {fields}, batch long, trade_date date")
+    restarts = read_stored(spark, f"{folder}/restarts", RESTARTS).filter(F.col("route") == route)
     if before is not None:
-        restarts = restarts.filter(F.col("batch") < before)
-    later = Window.partitionBy(*KEY).orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
-    cuts = restarts.select(*KEY, "batch", F.min("start").over(later).alias("_cut"))
-    ticks = read_stored(spark, f"{folder}/ticks", TICKS).join(cuts, [*KEY, "batch"])
-    return ticks.filter(F.col("_cut").isNull() | (F.col("seq") <= F.col("_cut"))).drop("_cut", "batch")
+        ticks, restarts = ticks.filter(F.col("batch") < before), restarts.filter(F.col("batch") < before)
+    later = restarts.select("symbol", "start", F.col("batch").alias("_later"))
+    replaced = (ticks["symbol"] == later["symbol"]) & (F.col("_later") > F.col("batch")) & (F.col("seq") > F.col("start"))
+    return ticks.join(later, replaced, "left_anti").drop("batch")
+
+
+def read_ticks(spark: SparkSession, folder: str, routes: list[str], before: int | None = None) -> DataFrame:
+    """The tick tables of these routes as one; columns that a route's table lacks are NULL."""
+    tables = [read_route(spark, folder, x, before).withColumn("route", F.lit(x)) for x in routes]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def read_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """All delivered messages that the recorder has stored."""
+    return read_stored(spark, f"{folder}/messages", MESSAGES)
+
+
+def overlaid(messages: DataFrame) -> DataFrame:
+    """(route, symbol, message): all fields of a symbol's messages in one, each with its last value; none without fields."""
+    fields = F.posexplode(F.from_json("message", "map<string,variant>")).alias("_place", "_field", "_value")
+    last = messages.select(*KEY, "seq", fields).filter(~F.col("_field").isin("symbol", "type")).groupBy(*KEY, "_field").agg(
+        F.max_by("_value", F.struct("seq", "_place")).alias("_value"))
+    return last.groupBy(*KEY).agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("_field", "_value")))).alias("message"))
+
+
+def late_messages(spark: SparkSession, folder: str, routes: list[str], late: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+    """For symbols whose earliest new message (first) lands late: (restarts, messages to assemble again).
+
+    restarts has the seq and number of the last tick before that message, or -1 and 0. Days before the earliest of these
+    ticks are not read.
+    """
+    before = read_ticks(spark, folder, routes, before=batch).join(late, KEY).filter(F.col("seq") < F.col("first"))
+    last = before.groupBy(*KEY).agg(F.max("seq").alias("start"), F.max("id").alias("ticks"), F.max("trade_date").alias("since"))
+    restarts = late.select(*KEY).join(last, KEY, "left").select(
+        *KEY, F.coalesce("start", F.lit(-1)).alias("start"), F.coalesce("ticks", F.lit(0)).alias("ticks"), "since").checkpoint()
+    unbounded, since = restarts.agg(F.bool_or(F.col("since").isNull()), F.min("since")).first()
+    messages = read_messages(spark, folder).filter(F.col("batch") <= batch)
+    if not unbounded:
+        messages = messages.filter(F.col("arrival_date") >= since)
+    return restarts.drop("since"), messages.join(restarts, KEY).filter("seq > start").select(*MESSAGE_COLUMNS)
 
 
 def start_tick_recorder(feed: DataFrame, subscriptions: DataFrame, routes: list[str], folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Record the ticks of the given routes; read_ticks gives the table. One recorder may serve all routes."""
-    columns = ["route", "symbol", "seq", "recv_ts", "type", "update_kind", "message"]
+    """Record the ticks of the given routes, a table for each; read_ticks gives them. One recorder may serve all routes."""
 
     def record(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        fresh = store_new(batch.select(*columns), f"{folder}/messages", number, MESSAGES)
-        starts = fresh.groupBy(*KEY).agg(F.min("seq").alias("_new"))
+        fresh = store_new(batch.select(*MESSAGE_COLUMNS), f"{folder}/messages", number, MESSAGES)
+        snapshot = spark.createDataFrame([], SNAPSHOT)
         if number:
-            old = read_ticks(spark, folder, before=number).select(*KEY, "seq", "id")
-            starts = starts.join(old, KEY, "left").withColumn("_old", F.col("seq") < F.col("_new"))
-        else:
-            starts = starts.selectExpr("*", "false _old", "0L seq", "0L id")
-        starts = starts.groupBy(*KEY).agg(
-            F.coalesce(F.max(F.when(F.col("_old"), F.col("seq"))), F.lit(-1)).alias("start"),
-            F.coalesce(F.max(F.when(F.col("_old"), F.col("id"))), F.lit(0)).alias("ticks")).checkpoint()
-        messages = read_stored(spark, f"{folder}/messages", MESSAGES).filter(F.col("batch") <= number)
-        messages = messages.join(starts, KEY).filter("seq > start").select(*columns)
-        ticks = assemble_routes(messages, [GATES[r] for r in routes]).join(starts, KEY).withColumn("id", F.col("id") + F.col("ticks"))
-        wide = [F.col(n) if n in ticks.columns else F.lit(None).cast(t).alias(n) for n, t in TICK_FIELDS]
-        ticks = ticks.select(*KEY, "id", "timestamp", "seq", "type", *wide, ist_date("timestamp").alias("trade_date"))
-        ticks.write.mode("overwrite").partitionBy("trade_date").parquet(f"{folder}/ticks/batch={number}")
-        starts.write.mode("overwrite").parquet(f"{folder}/restarts/batch={number}")  # from here on the ticks count
+            snapshot = read_stored(spark, f"{folder}/snapshots", SNAPSHOT).filter(F.col("batch") == number - 1)
+        firsts = fresh.groupBy(*KEY).agg(F.min("seq").alias("first"))
+        touched = firsts.join(snapshot, KEY, "left").checkpoint()
+        on_time = touched.filter(F.col("seq").isNull() | (F.col("first") > F.col("seq")))
+        late = touched.filter(F.col("first") < F.col("seq")).select(*KEY, "first")
+
+        # the waiting fields go in as one message before the new ones; as depth, it never completes a tick by itself
+        waiting = on_time.filter(F.col("message").isNotNull()).select(
+            *KEY, "seq", "recv_ts", F.lit(None).cast("string").alias("type"), F.lit("depth").alias("update_kind"), "message")
+        todo = fresh.select(*MESSAGE_COLUMNS).join(on_time.select(*KEY), KEY, "left_semi").unionByName(waiting)
+        done = on_time.select(*KEY, F.coalesce("ticks", F.lit(0)).alias("ticks"))
+        restarts = spark.createDataFrame([], RESTARTS).drop("batch")
+        if not late.isEmpty():
+            restarts, again = late_messages(spark, folder, routes, late, number)
+            todo, done = todo.unionByName(again), done.unionByName(restarts.drop("start"))
+            restarts = restarts.drop("ticks")
+
+        ticks = assemble_routes(todo, [GATES[r] for r in routes]).join(done, KEY).withColumn("id", F.col("id") + F.col("ticks"))
+        ticks = ticks.withColumn("trade_date", ist_date("timestamp")).persist()
+        for route in routes:
+            own = ticks.filter(F.col("route") == route).select("symbol", "id", "timestamp", "seq", "type", *(n for n, _ in GATES[route].fields), "trade_date")
+            own.write.mode("overwrite").partitionBy("trade_date").parquet(f"{folder}/ticks/{route}/batch={number}")
+
+        last = ticks.groupBy(*KEY).agg(F.max("seq").alias("_last"), F.max("id").alias("_id"))
+        ends = todo.groupBy(*KEY).agg(F.max("seq").alias("seq"), F.max_by("recv_ts", "seq").alias("recv_ts")).join(done, KEY).join(last, KEY, "left")
+        left = todo.join(last, KEY, "left").filter(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
+        stands = ends.join(overlaid(left), KEY, "left").select(*KEY, "seq", "recv_ts", F.coalesce("_id", "ticks").alias("ticks"), "message")
+        others = snapshot.drop("batch").join(touched.select(*KEY), KEY, "left_anti")
+        others.unionByName(stands).write.mode("overwrite").parquet(f"{folder}/snapshots/batch={number}")
+        restarts.write.mode("overwrite").parquet(f"{folder}/restarts/batch={number}")  # from here on the ticks count
+        ticks.unpersist()
 
     return started(delivered_stream(feed, subscriptions).filter(F.col("route").isin(*routes)), record, checkpoint, every)
 
