@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.ist import ist_date, minute_floor
@@ -22,6 +22,7 @@ from marketlake.functions.options import pattern_parts
 from marketlake.operators import backfill as B
 from marketlake.operators import candles as C
 from marketlake.operators import ledger as L
+from marketlake.operators import versions as V
 from marketlake.plans.backfill import LANDED_RUN_AS_OF, window_frame
 from marketlake.plans import history
 from marketlake.plans.history import dated_triaged_responses, triaged_responses
@@ -31,7 +32,7 @@ from marketlake.sinks.files import write_response_files, write_series_files
 from marketlake.sources.archives import archive_audit, archive_scan
 from marketlake.sources.responses import candle_decode, parse_responses, response_triage
 from marketlake.sources.tables import read_table
-from marketlake.workspace import new_folder
+from marketlake.workspace import is_there, new_folder
 
 VALUE_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
 
@@ -71,48 +72,96 @@ def equity_archive_backfill_job(spark: SparkSession, folder: str,
     return after.select(*VALUE_COLUMNS)
 
 
-def upsert_run(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
-    """Bring one run's bars, one per (symbol, ts), into the dated table of earlier runs; says per trade_date what changed.
+def upsert_runs(spark: SparkSession, table: str, bars: DataFrame, reports: str) -> DataFrame:
+    """Bring the bars of one or more runs, one per (run, symbol, ts), into the dated table of earlier runs.
 
-    An incoming bar replaces all five stored values. Only the dates it touches are read and rewritten, so a run's
-    cost follows its own bars and not the table. Repeating a run changes no value.
+    Runs are numbered from 1 and count in this order; a bar replaces all five values of the one before. The dates that they
+    touch are read and rewritten once for all of them, so the cost follows the new bars and not the table or the number of
+    runs. What each run changed per trade_date is added to the folder reports and returned. Repeating a run changes nothing.
     """
-    new = TB.with_trade_date(incoming).persist(StorageLevel.MEMORY_AND_DISK)
+    new = TB.with_trade_date(bars).persist(StorageLevel.MEMORY_AND_DISK)
     dates = [r["trade_date"] for r in new.select("trade_date").distinct().collect()]
-    values = F.struct(*C.CANDLE_COLUMNS)
-    key = ["symbol", "ts", "trade_date"]
-    old = TB.read_dates(spark, table, dates, new.schema).select(*key, values.alias("old"))
-    both = old.join(new.select(*key, values.alias("new")), key, "full_outer")
-    change = (F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted")
-              .when(F.col("old").eqNullSafe(F.col("new")), "same").otherwise("changed"))
-    rows = both.select(*key, F.coalesce("new", "old").alias("value"), change.alias("change")).select(*key, "value.*", "change")
-    written = TB.replace_dates(table, rows, new)
+    old = TB.read_dates(spark, table, dates, new.drop("run").schema).withColumn("run", F.lit(V.STORED_RUN))
+    chains = V.version_chains(old.unionByName(new)).persist(StorageLevel.MEMORY_AND_DISK)
+    if dates:
+        TB.replace_dates(table, chains.filter("latest").drop("run", "change", "latest"), new)
+    V.run_report(chains).write.mode("append").parquet(reports)
+    chains.unpersist()
     new.unpersist()
-    count = lambda kind: F.count(F.when(F.col("change") == kind, 1)).alias(f"n_{kind}")
-    return written.groupBy("trade_date").agg(count("inserted"), count("changed"), count("same"), F.count("*").alias("n_rows"))
+    return spark.read.parquet(reports)
+
+
+def upsert_run(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
+    """Bring one run's bars, one per (symbol, ts), into the dated table; says per trade_date what changed."""
+    return upsert_runs(spark, table, incoming.withColumn("run", F.lit(1)), new_folder(spark, "candle-changes")).drop("run")
+
 
+def equity_db_backfill_job(spark: SparkSession, folder: str, as_of: dt.datetime = LANDED_RUN_AS_OF, out: str | None = None) -> DataFrame:
+    """Database backfill of the current equity universe; returns the candle table after the run.
 
-def equity_db_backfill_job(spark: SparkSession, folder: str,
-                           as_of: dt.datetime = LANDED_RUN_AS_OF) -> DataFrame:
-    """Database backfill of the current equity universe; returns the candle table after the run."""
-    out = new_folder(spark, "db-backfill")
+    With the folder of an earlier run as out, it goes on from the table there: it plans from the last bars noted by that run,
+    decodes only responses landed since, and reads and rewrites only the dates that these touch.
+    """
+    out = out or new_folder(spark, "db-backfill")
+    run = new_folder(spark, "db-backfill-run")
+    table, notes = f"{out}/candles", f"{out}/notes"
+    first = not is_there(spark, notes)
     universe = current_equities(spark, folder)
-    store = read_table(spark, folder, "candle_store")
-    candle_cov = B.candle_coverage(store)
+    triaged = triaged_responses(spark, folder)
+    if first:
+        stored = C.stored_candles(read_table(spark, folder, "candle_store"))
+        TB.create_table(stored, table)
+        noted = stored.groupBy("symbol").agg(F.max("ts").alias("last_ts")).withColumn("response_id", F.lit(-1).cast("long"))
+    else:
+        noted = spark.read.parquet(notes).groupBy("symbol").agg(F.max("last_ts").alias("last_ts"), F.max("response_id").alias("response_id"))
+        triaged = triaged.filter(F.col("response_id") > noted.agg(F.max("response_id")).first()[0])
+    triaged = triaged.persist(StorageLevel.MEMORY_AND_DISK)
+    candle_cov = noted.filter("symbol is not null").select("symbol", F.lit(0).cast("long").alias("n_rows"), "last_ts", ist_date("last_ts").alias("last_date"))
     no_archives = spark.createDataFrame([], "path string, symbol string, status string, last_ts timestamp")
     priority = B.backfill_priority(universe, no_archives, candle_cov).filter(F.col("program") == "database")
-    windows = B.backfill_window(priority, spark.createDataFrame([], "symbol string"), no_archives,
-                                candle_cov, as_of).filter(F.col("program") == "database")
-    triaged = triaged_responses(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    _reports(out, priority=priority, plan=B.chunk_plan(windows),
-             ledger=L.failed_chunks(triaged), retries=L.retry_plan(triaged))
-    decoded = candle_decode(triaged)
-    table = f"{out}/candles"
-    TB.create_table(C.stored_candles(store), table)
-    upsert_run(spark, table, C.new_equity_candles(decoded))
+    windows = B.backfill_window(priority, spark.createDataFrame([], "symbol string"), no_archives, candle_cov, as_of).filter(F.col("program") == "database")
+    _reports(run, priority=priority, plan=B.chunk_plan(windows), ledger=L.failed_chunks(triaged), retries=L.retry_plan(triaged))
+    new = C.new_equity_candles(candle_decode(triaged))
+    upsert_run(spark, table, new)
+    if first:
+        noted.write.parquet(notes)
+    newest = triaged.agg(F.max("response_id").alias("response_id")).select(F.lit(None).cast("string").alias("symbol"), F.lit(None).cast("timestamp").alias("last_ts"), "response_id")
+    bars = new.groupBy("symbol").agg(F.max("ts").alias("last_ts")).withColumn("response_id", F.lit(-1).cast("long"))
+    bars.unionByName(newest).write.mode("append").parquet(notes)
     triaged.unpersist()
-    after = TB.read_table(spark, table)
-    return after.join(universe.select("symbol"), "symbol", "left_semi").select(*VALUE_COLUMNS)
+    return TB.read_table(spark, table).join(universe.select("symbol"), "symbol", "left_semi").select(*VALUE_COLUMNS)
+
+
+def nightly_backfill_runs_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every night's load into the candle table, and what it changed per trade_date.
+
+    A run is the rows that the candle store received on one India-time date, in order; the last run of a call, without a
+    date, is what new history responses bring. Within a run the largest ingest_seq counts. All runs that are due are brought
+    in together. With the folder of an earlier call as out, only what has landed since makes new runs.
+    """
+    store = read_table(spark, folder, "candle_store")
+    triaged = triaged_responses(spark, folder)
+    out = out or new_folder(spark, "nightly-backfill")
+    done = 0
+    if is_there(spark, f"{out}/progress"):
+        reached = [F.coalesce(F.max(x), F.lit(least)) for x, least in (("run", 0), ("ingest_seq", -1), ("response_id", -1))]
+        done, seq, response = spark.read.parquet(f"{out}/progress").agg(*reached).first()
+        store, triaged = store.filter(F.col("ingest_seq") > seq), triaged.filter(F.col("response_id") > response)
+    else:
+        TB.create_empty(spark, f"{out}/candles")
+    loads = store.withColumn("run_date", ist_date("loaded_at"))
+    numbers = loads.select("run_date").distinct().withColumn("run", F.row_number().over(Window.orderBy("run_date"))).checkpoint()
+    last = numbers.count() + 1
+    nightly = loads.groupBy("run_date", "symbol", "ts").agg(*(F.max_by(c, "ingest_seq").alias(c) for c in C.CANDLE_COLUMNS)).join(numbers, "run_date")
+    download = C.new_equity_candles(candle_decode(triaged)).withColumn("run", F.lit(last))
+    bars = nightly.select(*VALUE_COLUMNS, "run").unionByName(download.select(*VALUE_COLUMNS, "run"))
+    part = new_folder(spark, "nightly-changes")
+    changes = upsert_runs(spark, f"{out}/candles", bars, part).join(numbers, "run", "left").withColumn("run", F.col("run") + done)
+    changes.select("run", "run_date", "trade_date", "n_inserted", "n_changed", "n_same", "n_rows").write.mode("append").parquet(f"{out}/runs")
+    progress = store.agg(F.max("ingest_seq").alias("ingest_seq")).crossJoin(triaged.agg(F.max("response_id").alias("response_id")))
+    runs = spark.read.parquet(f"{out}/runs")
+    progress.withColumn("run", F.lit(runs.agg(F.max("run")).first()[0] or 0)).write.mode("append").parquet(f"{out}/progress")
+    return runs
 
 
 def option_candles(decoded: DataFrame, contracts: DataFrame) -> DataFrame:

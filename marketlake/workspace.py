@@ -31,3 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, kind: str) -> str:
     """A fresh, not yet existing folder for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
+def is_there(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
