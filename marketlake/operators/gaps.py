@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def session_minute(ts: str) -> F.Column:
     return (F.floor(second / 60) - SESSION_START).cast("int")
 
 
-def series_completeness(stores: DataFrame) -> DataFrame:
-    """Session minutes with and without a bar, and the longest gap, from rows (store, symbol, ts).
+def session_days(stores: DataFrame) -> DataFrame:
+    """(store, symbol, trade_date, held): the session minutes with a bar, in order, from rows (store, symbol, ts).
 
     Every symbol gets one row per trading day between its first and last date in the store; a date is a trading
     day if any symbol has a bar on it. At most 375 minutes are gathered per row, whatever the number of bars.
@@ -34,7 +36,34 @@ def series_completeness(stores: DataFrame) -> DataFrame:
     spans = days.groupBy("store", "symbol").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
     rows = (spans.select("store", "symbol", F.explode(F.sequence("first", "last")).alias("trade_date"))
             .join(trading, "trade_date", "left_semi").join(days, ["store", "symbol", "trade_date"], "left"))
-    held = F.array_sort(F.coalesce("minutes", F.array().cast("array<int>")))
+    return rows.select("store", "symbol", "trade_date", F.array_sort(F.coalesce("minutes", F.array().cast("array<int>"))).alias("held"))
+
+
+def gap_fill_plan(days: DataFrame, most_days: int = 100) -> DataFrame:
+    """The fewest requests of so many days that cover every missing session minute of the session_days given.
+
+    From the first minute not yet covered, each request reaches as far as it may: no plan needs fewer. A series is planned
+    as one group; it holds at most one number per session minute of its span.
+    """
+    opening = F.unix_seconds(ist_midnight("trade_date")) + SESSION_START * 60
+    missing = F.array_except(F.sequence(F.lit(0), F.lit(SESSION_MINUTES - 1)), F.col("held"))
+    holes = days.select("store", "symbol", F.transform(missing, lambda m: opening + m * 60).alias("minutes")).filter(F.size("minutes") > 0)
+
+    def cover(series: pd.DataFrame) -> pd.DataFrame:
+        minutes = np.sort(np.concatenate(series["minutes"].tolist()))
+        rows, first = [], 0
+        while first < len(minutes):
+            end = int(np.searchsorted(minutes, minutes[first] + most_days * DAY_SECONDS - 60, "right"))
+            rows.append((series["store"].iloc[0], series["symbol"].iloc[0], len(rows), minutes[first], minutes[end - 1], end - first))
+            first = end
+        return pd.DataFrame(rows, columns=["store", "symbol", "chunk", "range_from", "range_to", "n_missing"])
+
+    return holes.groupBy("store", "symbol").applyInPandas(cover, "store string, symbol string, chunk int, range_from long, range_to long, n_missing long")
+
+
+def series_completeness(stores: DataFrame) -> DataFrame:
+    """Session minutes with and without a bar, and the longest gap, of every one of the session_days."""
+    rows, held = session_days(stores), F.col("held")
     before = F.concat(F.array(F.lit(-1)), held)
     after = F.concat(held, F.array(F.lit(SESSION_MINUTES)))
     # the greatest (length, -start) is the longest gap, and the earliest of equally long ones

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.ist import ist_date, minute_floor
 from marketlake.operators import ticks as T
 from marketlake.operators.assembly import EQUITY_GATE, FUTURES_GATE, INDEX_GATE, Gate, assemble_routes, assemble_ticks
+from marketlake.operators.failover import feed_failover
 from marketlake.operators.universe import subscription_list
 from marketlake.plans.universe import classified_all
 from marketlake.plans import universe
@@ -44,8 +45,14 @@ def feed_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct landed feed lines that are not JSON objects (what the feed scan leaves out)."""
-    return feed_quarantine(distinct_messages(read_table(spark, folder, "feed_messages")))
+    """Distinct landed lines of both recordings that are not JSON objects (what the feed scan leaves out)."""
+    both = read_table(spark, folder, "feed_messages").unionByName(read_table(spark, folder, "feed_backup"))
+    return feed_quarantine(distinct_messages(both))
+
+
+def feed_failover_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main recording with what only the standby receiver has caught."""
+    return feed_failover(scanned_feed(spark, folder), feed_scan(read_table(spark, folder, "feed_backup")))
 
 
 def message_route_job(spark: SparkSession, folder: str) -> DataFrame:

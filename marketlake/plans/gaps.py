@@ -17,11 +17,21 @@ from marketlake.sources.responses import candle_decode
 from marketlake.sources.tables import read_table
 
 
-def series_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing session minutes per symbol and trading day, in the candle table and in the archives."""
+def stored_series(spark: SparkSession, folder: str) -> DataFrame:
+    """(store, symbol, ts) of every bar in the candle table and in the archives."""
     database = read_table(spark, folder, "candle_store").select(F.lit("database").alias("store"), "symbol", "ts")
     archive = archive_scan(read_table(spark, folder, "archive_files")).select(F.lit("archive").alias("store"), "symbol", "ts")
-    return gaps.series_completeness(database.unionByName(archive).filter("ts is not null"))
+    return database.unionByName(archive).filter("ts is not null")
+
+
+def series_completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing session minutes per symbol and trading day, in the candle table and in the archives."""
+    return gaps.series_completeness(stored_series(spark, folder))
+
+
+def gap_fill_plan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest requests that fetch every minute missing inside the stored series."""
+    return gaps.gap_fill_plan(gaps.session_days(stored_series(spark, folder)))
 
 
 def resume_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
