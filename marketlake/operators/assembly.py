@@ -22,7 +22,7 @@ parallel even inside one symbol:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -230,14 +230,16 @@ def _by_route(gates: list[Gate], value) -> F.Column:
     return out
 
 
-def route_fields(gates: list[Gate]) -> list[tuple[str, str]]:
-    """The tick columns of the given routes, in table order."""
+def route_fields(gates: list[Gate], columns: Sequence[str] | None = None) -> list[tuple[str, str]]:
+    """The tick columns of the given routes, or those of them that are asked for, in table order."""
+    if columns is not None:
+        return [f for f in route_fields(gates) if f[0] in columns]
     wanted = {n for g in gates for n, _ in g.fields}
     order = [f for f in TICK_FIELDS if f[0] in wanted]
     return order + [f for g in gates for f in g.fields if f not in order]
 
 
-def prepare_chunks(messages: DataFrame, gates: list[Gate]) -> DataFrame:
+def prepare_chunks(messages: DataFrame, gates: list[Gate], columns: Sequence[str] | None = None) -> DataFrame:
     """Route messages reduced to gate bits, a key-presence mask and the columns' values as text.
 
     Each message is parsed once (from its text) into its columns; the result is
@@ -245,7 +247,7 @@ def prepare_chunks(messages: DataFrame, gates: list[Gate]) -> DataFrame:
     pass reads it and the chunk layout stays fixed. Values are typed later, on
     the (fewer) emitted ticks.
     """
-    fields = [n for n, _ in route_fields(gates)]
+    fields = [n for n, _ in route_fields(gates, columns)]
     names = list(dict.fromkeys(fields + [k for g in gates for group in g.groups for k in group]))
     keyed = (messages.filter(F.col("route").isin(*[g.route for g in gates]))
              .select("route", "symbol", "seq", "recv_ts", "type", "update_kind",
@@ -276,17 +278,18 @@ def segment_messages(chunks: DataFrame) -> DataFrame:
     return placed.mapInPandas(_assign, "route string, symbol string, seq long, seg long")
 
 
-def assemble_routes(messages: DataFrame, gates: list[Gate]) -> DataFrame:
+def assemble_routes(messages: DataFrame, gates: list[Gate], columns: Sequence[str] | None = None) -> DataFrame:
     """Ticks of several routes in one pass: route, symbol, id, timestamp, seq, type and tick columns.
 
     messages: subscribed messages (one row per seq) with their text and
     update_kind. A tick's column takes the value of the last message of its
     segment that carried the key, NULL values included; columns a route's
-    table lacks are NULL for that route.
+    table lacks are NULL for that route. Given columns, only these and the gates'
+    keys are read from the messages.
     """
-    fields = route_fields(gates)
+    fields = route_fields(gates, columns)
     cols = [n for n, _ in fields]
-    chunks = prepare_chunks(messages, gates)
+    chunks = prepare_chunks(messages, gates, columns)
     segs = segment_messages(chunks)
     full = chunks.select(*KEY, "seq", "recv_ts", "type", "_mask", *cols).join(segs, [*KEY, "seq"])
     aggs = [F.max("seq").alias("seq"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import text_to_type
@@ -42,15 +42,45 @@ def message_route(envelope: DataFrame) -> DataFrame:
                     kind.alias("update_kind"), *extra))
 
 
+def with_subscription_key(routed: DataFrame) -> DataFrame:
+    """The rows with the recorder and data type under which their message would have been subscribed."""
+    recorder = F.when(F.col("route") == "equity", F.lit("equity")).otherwise(F.lit("index_futures"))
+    dtype = F.when(F.col("update_kind") == "depth", F.lit(DEPTH_UPDATE)).otherwise(F.lit(SYMBOL_UPDATE))
+    return routed.withColumn("recorder", recorder).withColumn("data_type", dtype)
+
+
+def subscription_history(routed: DataFrame, masters: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Messages per route, symbol, kind and the master file in force on arrival, and whether that file had them subscribed.
+
+    masters (file_id, segment, fetched_at) are the usable files, subscriptions those of each file by itself. A file is in
+    force from its download to the next one of its segment. Messages meet only the files in force on their day; all days
+    after the last download count as one.
+    """
+    day = lambda at: F.floor(F.unix_seconds(at) / 86_400)
+    last = masters.agg(F.max(day("fetched_at"))).first()[0]
+    end = F.lit(0 if last is None else last + 1)
+    segment = Window.partitionBy("segment").orderBy("since")
+    periods = (
+        masters.groupBy("segment", F.col("fetched_at").alias("since")).agg(F.max("file_id").alias("file_id"))
+        .withColumn("until", F.lead("since").over(segment))
+        .withColumn("day", F.explode(F.sequence(day("since"), F.coalesce(day("until"), end))))
+    )
+    dated = routed.select("route", "symbol", "update_kind", "recv_ts", F.when(F.col("route") == "futures", "FO").otherwise("CM").alias("segment"), F.least(day("recv_ts"), end).alias("day"))
+    m, p = dated.alias("m"), periods.alias("p")
+    in_force = (F.col("m.segment") == F.col("p.segment")) & (F.col("m.day") == F.col("p.day")) & (F.col("recv_ts") >= F.col("since")) & (F.col("until").isNull() | (F.col("recv_ts") < F.col("until")))
+    judged = m.join(p, in_force, "left").groupBy("route", "symbol", "update_kind", "file_id").agg(
+        F.count("*").alias("n_messages"), F.min("recv_ts").alias("first_ts"), F.max("recv_ts").alias("last_ts"))
+    known = subscriptions.withColumn("subscribed", F.lit(True))
+    return with_subscription_key(judged).join(known, ["file_id", "recorder", "symbol", "data_type"], "left").select(
+        "route", "symbol", "update_kind", "file_id", F.coalesce("subscribed", F.lit(False)).alias("subscribed"), "n_messages", "first_ts", "last_ts")
+
+
 def subscribed_messages(routed: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Routed messages whose (recorder, symbol, data type) was subscribed.
 
-    The subscription table is bounded by the masters' key count; it is
-    broadcast after a size check so the feed is never shuffled for this filter.
+    Spark broadcasts the subscriptions if they are small enough; otherwise both sides are shuffled.
     """
-    recorder = F.when(F.col("route") == "equity", F.lit("equity")).otherwise(F.lit("index_futures"))
-    dtype = F.when(F.col("update_kind") == "depth", F.lit(DEPTH_UPDATE)).otherwise(F.lit(SYMBOL_UPDATE))
-    keyed = routed.withColumn("recorder", recorder).withColumn("data_type", dtype)
+    keyed = with_subscription_key(routed)
     subs = subscriptions.select("recorder", "symbol", "data_type")
     kept = keyed.join(subs, ["recorder", "symbol", "data_type"], "left_semi")
     return kept.select(*routed.columns)

@@ -7,6 +7,8 @@ size of one exchange master, not by the size of the market data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,8 +125,8 @@ SYMBOL_UPDATE = "SymbolUpdate"
 DEPTH_UPDATE = "DepthUpdate"
 
 
-def subscription_list(classified_all: DataFrame) -> DataFrame:
-    """(recorder, symbol, data_type) requests from every valid master.
+def subscription_list(classified_all: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(recorder, symbol, data_type) requests from every valid master, or from each by itself with by=["file_id"].
 
     Equities get quotes and depth on the equity recorder; indices get quotes and
     futures quotes and depth on the index-and-futures recorder; options none.
@@ -134,7 +136,7 @@ def subscription_list(classified_all: DataFrame) -> DataFrame:
     types = (F.when(ac == "INDEX", F.array(F.lit(SYMBOL_UPDATE)))
              .otherwise(F.array(F.lit(SYMBOL_UPDATE), F.lit(DEPTH_UPDATE))))
     return (classified_all.filter(recorder.isNotNull())
-            .select(recorder.alias("recorder"), "symbol", F.explode(types).alias("data_type"))
+            .select(*by, recorder.alias("recorder"), "symbol", F.explode(types).alias("data_type"))
             .distinct())
 
 

@@ -9,11 +9,13 @@ from marketlake.functions.ist import ist_date, minute_floor
 from marketlake.operators import ticks as T
 from marketlake.operators.assembly import EQUITY_GATE, FUTURES_GATE, INDEX_GATE, Gate, assemble_routes, assemble_ticks
 from marketlake.operators.failover import feed_failover
-from marketlake.operators.universe import subscription_list
+from marketlake.operators.rolling import continuous_futures, futures_days
+from marketlake.operators.universe import subscription_list, universe_filter
 from marketlake.plans.universe import classified_all
 from marketlake.plans import universe
 from marketlake.schemas import DEPTH_KEYS, FUTURES_KEYS, INDEX_KEYS, MARKET_KEYS, TICK_FIELD_TYPES, TICK_FIELDS
 from marketlake.sources.feed import distinct_messages, feed_envelope, feed_quarantine, feed_scan
+from marketlake.sources.masters import master_scan
 from marketlake.sources.tables import read_table
 
 
@@ -106,14 +108,27 @@ def widen(ticks: DataFrame, route: str) -> DataFrame:
     return ticks.select(F.lit(route).alias("route"), "symbol", "id", "timestamp", "seq", "type", *cols)
 
 
-def all_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ticks of the three routes in one frame, assembled in a single pass over the delivered feed."""
-    return assemble_routes(delivered(spark, folder), [EQUITY_GATE, INDEX_GATE, FUTURES_GATE])
+def all_ticks(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """Ticks of the three routes in one frame, with all tick columns or only those asked for."""
+    return assemble_routes(delivered(spark, folder), [EQUITY_GATE, INDEX_GATE, FUTURES_GATE], columns)
+
+
+def continuous_futures_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One back-adjusted daily price series per underlying from the recorded futures ticks."""
+    ticks = assemble_routes(delivered(spark, folder), [FUTURES_GATE], ["ltp"])
+    return continuous_futures(futures_days(ticks).checkpoint(), universe.instrument_listings_job(spark, folder))
+
+
+def subscription_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the subscriptions of the day covered, message by message."""
+    parsed = universe.parsed_masters(spark, folder)
+    masters = parsed.filter("valid and n_keys >= 1").select("file_id", "segment", "fetched_at")
+    return T.subscription_history(message_route_job(spark, folder), masters, subscription_list(universe_filter(master_scan(parsed)), by=["file_id"]))
 
 
 def tick_sequence_job(spark: SparkSession, folder: str) -> DataFrame:
     """Serial id and completion time of every tick, per route and symbol."""
-    return all_ticks(spark, folder).select("route", "symbol", "seq", "id", "timestamp")
+    return all_ticks(spark, folder, []).select("route", "symbol", "seq", "id", "timestamp")
 
 
 QUOTE_COLUMNS = ["ltp", "open_price", "high_price", "low_price", "prev_close_price", "ch", "chp",
@@ -148,11 +163,11 @@ def depth_snapshot(ticks: DataFrame) -> DataFrame:
 
 
 def quote_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quote_snapshot(all_ticks(spark, folder))
+    return quote_snapshot(all_ticks(spark, folder, QUOTE_COLUMNS))
 
 
 def depth_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    return depth_snapshot(all_ticks(spark, folder))
+    return depth_snapshot(all_ticks(spark, folder, [f"{side}_{what}{i}" for side in ("bid", "ask") for what in ("price", "size", "order") for i in range(1, 6)]))
 
 
 def market_depth(messages: DataFrame) -> DataFrame:
@@ -192,7 +207,7 @@ def tick_minute_bars(ticks: DataFrame) -> DataFrame:
 
 
 def tick_minute_bars_job(spark: SparkSession, folder: str) -> DataFrame:
-    return tick_minute_bars(all_ticks(spark, folder))
+    return tick_minute_bars(all_ticks(spark, folder, ["ltp", "last_traded_qty"]))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).
