@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.sources.accounts import account_event_route, order_status
+from marketlake.operators.as_of import as_of
+from marketlake.plans.feed import all_ticks
+from marketlake.sources.accounts import account_event_route, order_fills, order_status
 from marketlake.sources.tables import read_table
 
 
@@ -18,6 +21,18 @@ def order_status_job(spark: SparkSession, folder: str) -> DataFrame:
     return order_status(account_event_route(read_table(spark, folder, "account_events")))
 
 
+def order_execution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its fills and the market price known when it was first reported."""
+    routed = account_event_route(read_table(spark, folder, "account_events"))
+    placed = routed.select(F.col("seq").alias("first_seq"), F.col("recv_ts").alias("at"))
+    orders = order_status(routed).join(placed, "first_seq").select("order_id", "symbol", "status", "qty", "at")
+    ticks = all_ticks(spark, folder, ["ltp"]).filter("ltp is not null")
+    priced = as_of(orders, ticks.select("symbol", "timestamp", "seq", F.col("ltp").alias("market_price")), "market_price")
+    return priced.join(order_fills(routed), "order_id", "left").select(
+        "order_id", "symbol", "status", "qty", F.col("at").alias("placed_at"), F.coalesce("n_fills", F.lit(0)).alias("n_fills"),
+        F.coalesce("traded_qty", F.lit(0)).cast("long").alias("traded_qty"), "avg_price", "last_fill_at", "market_price", F.col("market_price_at").alias("market_at"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 ACCOUNT_EVENT_ROUTE_SQL = """

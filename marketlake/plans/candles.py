@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from marketlake.operators import candles
 from marketlake.operators.positions import position_within
 from marketlake.plans import history
+from marketlake.plans.feed import tick_minute_bars_job
 from marketlake.plans.history import decoded_candles
 from marketlake.sources.tables import read_table
+from marketlake.workspace import is_there, new_folder
 
 CANDLE_OUT = ["symbol", "ts", "open", "high", "low", "close", "volume"]
 
@@ -39,6 +41,34 @@ def candle_resample_15min_job(spark: SparkSession, folder: str) -> DataFrame:
     return candles.intraday_bars(candles.stored_candles(read_table(spark, folder, "candle_store")), 15)
 
 
+def bar_refresh_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Bring the stored 5-minute, 15-minute and daily bars up to date after a download; returns exactly the bars it touches.
+
+    The first run builds all bars of the candle table. Every run then adds only the touched ones, as a new generation;
+    read_bars gives the latest of each. With the folder of an earlier run as out, the bars there are kept.
+    """
+    out = out or new_folder(spark, "bars")
+    stored = candles.stored_candles(read_table(spark, folder, "candle_store"))
+    if not is_there(spark, f"{out}/generation=0/_SUCCESS"):
+        candles.all_bars(stored).write.mode("overwrite").parquet(f"{out}/generation=0")
+    generation = spark.read.parquet(out).agg(F.max("generation")).first()[0] or 0
+    path = f"{out}/generation={generation + 1}"
+    candles.touched_bars(stored, candles.new_equity_candles(decoded_candles(spark, folder))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_bars(spark: SparkSession, out: str) -> DataFrame:
+    """The stored bars of all widths, each as last refreshed."""
+    values = ["open", "high", "low", "close", "volume", "n_bars"]
+    newest = spark.read.parquet(out).groupBy("width", "symbol", "bar_start").agg(F.max_by(F.struct(*values), "generation").alias("_b"))
+    return newest.select("width", "symbol", "bar_start", "_b.*")
+
+
+def recording_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Traded minutes that the equity recorder missed, and where its prices and the candles disagree."""
+    return candles.recording_audit(upserted_candles(spark, folder), tick_minute_bars_job(spark, folder).filter("route = 'equity'"))
+
+
 def ordered_series_job(spark: SparkSession, folder: str) -> DataFrame:
     """Position of every upserted bar in time order within its symbol."""
     up = upserted_candles(spark, folder).select("symbol", "ts")

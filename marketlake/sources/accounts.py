@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.jsontext import is_single_json_object
-from marketlake.functions.numbers import variant_to_string, variant_to_whole
+from marketlake.functions.numbers import variant_to_double, variant_to_string, variant_to_whole
 
 # Channels the account socket subscribes to (matched exactly, case-sensitive).
 CHANNELS = ["OnOrders", "OnTrades", "OnPositions", "OnGeneral"]
@@ -55,3 +55,23 @@ def order_status(routed: DataFrame) -> DataFrame:
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     return g.select("order_id", "_last.symbol", "_last.status", "_last.qty", "_last.filled_qty",
                     "_last.remaining_qty", "n_events", "first_seq", "last_seq")
+
+
+def order_fills(routed: DataFrame) -> DataFrame:
+    """Fills per order from the trade channel: n_fills, traded_qty, avg_price (weighted by quantity) and last_fill_at.
+
+    A trade counts if it names its order and itself, with a whole quantity above 0 and a price that is a number. A trade
+    reported again is one fill; the latest report counts.
+    """
+    trade = F.from_json(F.col("payload"), "map<string,variant>")["trades"]
+    key = lambda name: F.try_variant_get("_t", f"$.{name}", "variant")
+    trades = routed.filter((F.col("channel") == "OnTrades") & F.col("valid")).select("seq", "recv_ts", trade.alias("_t")).filter(
+        F.coalesce(F.schema_of_variant("_t").startswith("OBJECT"), F.lit(False)))
+    fills = trades.select(
+        "seq", variant_to_string(key("orderNumber")).alias("order_id"), variant_to_string(key("tradeNumber")).alias("trade_id"),
+        F.struct("recv_ts", variant_to_whole(key("tradedQty"), "bigint").alias("qty"), variant_to_double(key("tradePrice")).alias("price")).alias("_f"))
+    good = fills.filter("order_id is not null and trade_id is not null and _f.qty > 0 and _f.price is not null")
+    last = good.groupBy("order_id", "trade_id").agg(F.max_by("_f", "seq").alias("_f"))
+    return last.groupBy("order_id").agg(
+        F.count("*").cast("int").alias("n_fills"), F.sum("_f.qty").alias("traded_qty"),
+        (F.sum(F.col("_f.price") * F.col("_f.qty")) / F.sum("_f.qty")).alias("avg_price"), F.max("_f.recv_ts").alias("last_fill_at"))

@@ -1,9 +1,8 @@
 """Threshold unsubscription on a stream.
 
-Per symbol the state is one flag (has the symbol crossed?) and the highest seq
-taken. Each micro-batch's messages of a symbol are taken in seq order until the
-first crossing, which is still delivered; after it nothing more is delivered
-for that symbol, in this batch or any later one.
+Per symbol the state is the seq of its first crossing so far. Messages up to it are delivered, whenever they land; later
+ones are not. A message that lands late may cross earlier than the one known until then. It is delivered as a crossing
+too, and corrects what went out before: read_delivered leaves out what lies beyond a symbol's first crossing.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlake.operators.ticks import key_struct, variant_typed
 
-STATE = T.StructType([T.StructField("crossed", T.BooleanType()), T.StructField("last_seq", T.LongType())])
+STATE = T.StructType([T.StructField("crossing", T.LongType())])
 OUT = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("symbol", T.StringType()),
     T.StructField("route", T.StringType()), T.StructField("ltp", T.DoubleType()),
@@ -27,26 +26,22 @@ OUT = T.StructType([
 
 
 def _deliver(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    crossed, last_seq = state.get if state.exists else (False, None)
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    if last_seq is not None:
-        batch = batch[batch["seq"] > last_seq]
-    batch = batch.drop_duplicates("seq").sort_values("seq")
-    rows = []
-    for seq, route, ltp, hit in zip(batch["seq"], batch["route"], batch["ltp"], batch["_x"]):
-        last_seq = int(seq)
-        if crossed:
-            continue
-        first = bool(hit)
-        rows.append((int(seq), key[0], route, None if pd.isna(ltp) else float(ltp), first))
-        crossed = first
-    if last_seq is not None:
-        state.update((crossed, last_seq))
-    yield pd.DataFrame(rows, columns=[f.name for f in OUT.fields])
+    batch = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq")
+    crossings = batch.loc[batch["_x"], "seq"].tolist() + ([state.get[0]] if state.exists else [])
+    if crossings:
+        state.update((int(min(crossings)),))
+        batch = batch[batch["seq"] <= min(crossings)]
+    yield batch.assign(symbol=key[0]).rename(columns={"_x": "crossed"})[[f.name for f in OUT.fields]]
+
+
+def read_delivered(delivered: DataFrame) -> DataFrame:
+    """What the stream has delivered so far, replays counted once, up to and including each symbol's first crossing."""
+    first = delivered.filter("crossed").groupBy("symbol").agg(F.min("seq").alias("_first"))
+    return delivered.distinct().join(first, "symbol", "left").filter(F.col("_first").isNull() | (F.col("seq") <= F.col("_first"))).select(*(f.name for f in OUT.fields))
 
 
 def threshold_unsubscribe_stream(delivered: DataFrame, pct: float = 1.0) -> DataFrame:
-    """Messages of a delivered stream up to and including each symbol's first crossing."""
+    """Messages of a delivered stream up to each symbol's first crossing; read_delivered applies later corrections."""
     keyed = delivered.select("seq", "symbol", "route",
                              key_struct(F.col("message"), ["ltp", "prev_close_price"]).alias("_k"))
     ltp = variant_typed(F.col("_k.ltp"), "double")

@@ -5,13 +5,13 @@ import tempfile
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pyarrow.compute as pc
 
 from marketlake.plans import feed
 from marketlake.plans.streams import TICK_OUT, account_event_recorder_job, record_journal, record_ticks
 from marketlake.sources.accounts import account_event_route
 from marketlake.sources.tables import read_table
 from marketlake.streaming import recorders as R
+from marketlake.streaming.unsubscribe import read_delivered, threshold_unsubscribe_stream
 
 
 def land(table, landing: str, part: int) -> None:
@@ -44,24 +44,31 @@ def test_account_recorder_equals_route(spark, sf001):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
-def split_feed(src: str, landing: str, part: int) -> None:
-    table = pq.read_table(f"{src}/feed_messages.parquet")
-    seqs = sorted(table["seq"].to_pylist())
-    mask = pc.less_equal(table["seq"], seqs[len(seqs) // 2])
-    pq.write_table(table.filter(mask) if part == 1 else table.filter(pc.invert(mask)), f"{landing}/feed-{part}.parquet")
-
-
 def test_stream_unsubscribe_equals_batch(spark, sf001):
-    from marketlake.streaming.unsubscribe import threshold_unsubscribe_stream
+    """The feed lands in table order, so that some messages come after later ones of their symbol."""
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="unsubscribe-")
-    subs = feed.subscriptions(spark, sf001)
-    for part in (1, 2):
-        split_feed(sf001, landing, part)
+    subs = feed.subscriptions(spark, sf001).cache()
+    table = pq.read_table(f"{sf001}/feed_messages.parquet")
+    step = -(-len(table) // 2)
+    for part in range(2):
+        pq.write_table(table.slice(part * step, step), f"{landing}/feed-{part}.parquet")
         stream = R.delivered_stream(R.read_feed_stream(spark, R.Landing(landing)), subs)
         q = (threshold_unsubscribe_stream(stream).writeStream.format("parquet")
              .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start(f"{out}/t"))
         R.run_to_end(q)
-    got = spark.read.parquet(f"{out}/t")
+    got = read_delivered(spark.read.parquet(f"{out}/t"))
     want = feed.threshold_unsubscribe_job(spark, sf001)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_an_earlier_crossing_that_lands_late_corrects_the_output(spark):
+    """The crossing of message 5 is known before that of message 3, which lands last."""
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="unsubscribe-")
+    subs = spark.createDataFrame([("equity", "A-EQ", "SymbolUpdate")], "recorder string, symbol string, data_type string")
+    for part, rows in enumerate([[(1, 100), (4, 100), (5, 102), (6, 100)], [(2, 100), (7, 100), (3, 103)]]):
+        messages = [(seq, f'{{"symbol": "A-EQ", "type": "sf", "ltp": {price}, "prev_close_price": 100}}') for seq, price in rows]
+        spark.createDataFrame(messages, "seq long, message string").selectExpr("seq", "timestamp_seconds(seq) recv_ts", "message").write.parquet(f"{landing}/{part}.parquet")
+        stream = R.delivered_stream(R.Landing(landing, "*.parquet/*.parquet").read(spark, R.FEED_SCHEMA), subs)
+        R.run_to_end(threshold_unsubscribe_stream(stream).writeStream.format("parquet").option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start(f"{out}/t"))
+    assert sorted((r.seq, r.crossed) for r in read_delivered(spark.read.parquet(f"{out}/t")).collect()) == [(1, False), (2, False), (3, True)]
