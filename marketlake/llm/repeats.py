@@ -174,7 +174,8 @@ def repeated_spans(texts: DataFrame, width: int, tile: int = 1000) -> DataFrame:
         .repartition("part").sortWithinPartitions("part").mapInArrow(_covers(width), "anchor long, around long, left int, right int")
     )
     copied = different.filter("copies > 1").select("anchor", "around", F.lit(half).alias("left"), F.lit(half).alias("right"))
-    widest = covers.unionAll(copied).groupBy("anchor", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    # stored, so that the join below exchanges both sides and Spark can split the rows of a very common anchor
+    widest = stored(covers.unionAll(copied).groupBy("anchor", "around").agg(F.max("left").alias("left"), F.max("right").alias("right")))
     return anchors.join(widest, ["anchor", "around"]).select("key", F.greatest(F.col("place") - F.col("left"), F.lit(0)).alias("start"), (F.col("place") + half + F.col("right")).alias("end"))
 
 
