@@ -74,7 +74,7 @@ def backfill_window(priority: DataFrame, options: DataFrame, archive_cov: DataFr
 
     Archive resume starts at 00:00 India time of the day after the last stored
     date (``resume="next_day"``); ``"next_bar"`` resumes one minute after the
-    last bar instead, leaving no gap. Database resume is the last bar plus 24
+    last bar instead, leaving no gap, and ``"plus_24h"`` a day after it. Database resume is the last bar plus 24
     hours. Without data a program starts its cold window before as_of, and
     options always reload their full year.
     """
@@ -90,6 +90,8 @@ def backfill_window(priority: DataFrame, options: DataFrame, archive_cov: DataFr
         arch_resume = ist_midnight(F.date_add(ist_date("_last"), 1))
     elif resume == "next_bar":
         arch_resume = F.col("_last") + F.expr("INTERVAL 1 MINUTE")
+    elif resume == "plus_24h":
+        arch_resume = F.col("_last") + F.expr("INTERVAL 24 HOURS")
     else:
         raise ValueError(f"unknown resume rule {resume!r}")
     arch = priority.filter(F.col("program") == "archive").join(arch_last, "symbol", "left").select(

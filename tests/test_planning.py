@@ -53,6 +53,8 @@ def test_resume_rules(spark):
     nb = {(r["program"], r["symbol"]): r["start"]
           for r in B.backfill_window(prio, opts, arch, cand, as_of, resume="next_bar").collect()}
     assert nb[("archive", "S")] == dt.datetime(2024, 1, 10, 5, 31)
+    later = B.backfill_window(prio, opts, arch, cand, as_of, resume="plus_24h").filter("program = 'archive'").first()
+    assert later["start"] == dt.datetime(2024, 1, 11, 5, 30)
 
 
 def test_as_of_is_floored(spark):
