@@ -43,13 +43,11 @@ def candle_coverage(candle_store: DataFrame) -> DataFrame:
     return g.select("symbol", "n_rows", "last_ts", ist_date("last_ts").alias("last_date"))
 
 
-def archive_coverage(audit: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Per archive: the last parseable bar of its symbol; bad archives count as no data."""
-    last = scanned.filter(F.col("ts").isNotNull()).groupBy("symbol").agg(F.max("ts").alias("_last"))
-    joined = audit.join(last, "symbol", "left")
-    last_ts = F.when(F.col("status") == "ok", F.col("_last"))
-    return joined.select("path", "symbol", "status", last_ts.alias("last_ts"),
-                         ist_date(last_ts).alias("last_date"))
+def archive_coverage(ends: DataFrame) -> DataFrame:
+    """Per archive: the last bar of its symbol in any usable archive; bad archives count as no data."""
+    of_symbol = F.max("last_ts").over(Window.partitionBy("symbol"))
+    last_ts = F.when(F.col("status") == "ok", of_symbol)
+    return ends.select("path", "symbol", "status", last_ts.alias("last_ts"), ist_date(last_ts).alias("last_date"))
 
 
 def backfill_priority(universe: DataFrame, archive_cov: DataFrame, candle_cov: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from marketlake.plans.archives import archive_coverage_frame
 from marketlake.plans import universe
 from marketlake.plans.universe import current_equities, current_options
 from marketlake.sources.tables import read_table
+from marketlake.workspace import written
 
 # Run time of the landed history requests; plans default to it so that they
 # describe the run whose responses are on disk. Pass as_of for any other run.
@@ -35,10 +36,11 @@ def backfill_priority_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_frame(spark: SparkSession, folder: str, as_of: dt.datetime = LANDED_RUN_AS_OF,
                  resume: str = "next_day") -> DataFrame:
-    return B.backfill_window(
-        priority_frame(spark, folder), current_options(spark, folder),
-        archive_coverage_frame(spark, folder),
-        B.candle_coverage(read_table(spark, folder, "candle_store")), as_of, resume)
+    """Download windows; archives and candles are read once, their last bars serve both the order and the windows."""
+    archived = written(archive_coverage_frame(spark, folder))
+    stored = written(B.candle_coverage(read_table(spark, folder, "candle_store")))
+    priority = B.backfill_priority(current_equities(spark, folder), archived, stored)
+    return B.backfill_window(priority, current_options(spark, folder), archived, stored, as_of, resume)
 
 
 def backfill_window_job(spark: SparkSession, folder: str) -> DataFrame:

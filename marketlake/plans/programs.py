@@ -29,10 +29,10 @@ from marketlake.plans.history import dated_triaged_responses, triaged_responses
 from marketlake.plans.universe import current_equities, current_options
 from marketlake.sinks import tables as TB
 from marketlake.sinks.files import write_response_files, write_series_files
-from marketlake.sources.archives import archive_audit, archive_scan
+from marketlake.sources.archives import archive_audit, archive_ends, archive_scan
 from marketlake.sources.responses import candle_decode, parse_responses, response_triage
 from marketlake.sources.tables import read_table
-from marketlake.workspace import is_there, new_folder
+from marketlake.workspace import is_there, new_folder, written
 
 VALUE_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume"]
 
@@ -56,7 +56,7 @@ def equity_archive_backfill_job(spark: SparkSession, folder: str,
     files = read_table(spark, folder, "archive_files")
     audit = archive_audit(files)
     archived = archive_scan(files)
-    coverage = B.archive_coverage(audit, archived)
+    coverage = written(B.archive_coverage(archive_ends(files)))
     candle_cov = B.candle_coverage(read_table(spark, folder, "candle_store"))
     priority = B.backfill_priority(universe, coverage, candle_cov).filter(F.col("program") == "archive")
     windows = B.backfill_window(priority, spark.createDataFrame([], "symbol string"), coverage,

@@ -75,6 +75,15 @@ def _audit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["path", "symbol", "status", "n_rows"]).astype({"n_rows": "Int64"})
 
 
+def _time_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            stem = _stem(path)
+            status, data = read_archive(content, stem)
+            times = [line.split(",", 1)[0] for line in data or ()]
+            yield pd.DataFrame({"path": [path], "symbol": [stem.replace("_", ":", 1)], "status": [status], "times": [times]})
+
+
 def _line_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
@@ -102,6 +111,12 @@ def archive_audit(files: DataFrame) -> DataFrame:
         _audit_batches, "path string, symbol string, status string, n_rows bigint")
 
 
+def archive_ends(files: DataFrame) -> DataFrame:
+    """Status of every archive and its last bar with a readable time, from one reading of the files."""
+    read = _archives(files).mapInPandas(_time_batches, "path string, symbol string, status string, times array<string>")
+    return read.select("path", "symbol", "status", F.array_max(F.transform("times", parse_archive_time)).alias("last_ts"))
+
+
 def archive_lines(files: DataFrame) -> DataFrame:
     """Raw data lines of every usable archive, numbered from 1 after the header."""
     return _archives(files).mapInPandas(

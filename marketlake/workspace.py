@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,6 +33,13 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
+def written(table: DataFrame) -> DataFrame:
+    """The table written once to a fresh folder and read from there, for results that a job needs several times."""
+    path = new_folder(table.sparkSession, "interim")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def is_there(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever storage the path names."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

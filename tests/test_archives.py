@@ -6,7 +6,7 @@ import tarfile
 import tempfile
 
 from marketlake.sinks.files import write_series_files
-from marketlake.sources.archives import archive_audit, archive_scan
+from marketlake.sources.archives import archive_audit, archive_ends, archive_scan
 
 HEADER = "timestamp,open,high,low,close,volume\n"
 
@@ -56,6 +56,8 @@ def test_audit_statuses_and_scan(spark):
     rows = archive_scan(df).orderBy("line").collect()
     assert [(r["line"], r["close"], r["volume"]) for r in rows] == [(1, 1.5, 10.0), (2, None, None), (3, None, None)]
     assert rows[0]["ts"] == dt.datetime(2024, 10, 1, 3, 45)
+    ends = {r["path"]: (r["symbol"], r["status"], r["last_ts"]) for r in archive_ends(df).collect()}
+    assert ends == {path: (symbol, status, dt.datetime(2024, 10, 1, 3, 46) if status == "ok" else None) for path, (symbol, status, _) in audit.items()}
 
 
 def test_write_then_scan_round_trip(spark, sf001):
