@@ -97,7 +97,7 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight shards of near equal bytes; a boundary never depends on how the table is partitioned."""
+    """All documents written to eight shards of near equal bytes, as found there."""
     placed = shard_documents(read_table(spark, folder, "documents"), shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

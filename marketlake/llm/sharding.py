@@ -13,11 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.queues import queued
 from marketlake.llm.stored import stored
+from marketlake.workspace import new_folder
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
@@ -107,23 +107,40 @@ def document_keys(id_column: str, text_column: str) -> list[Column]:
     return [F.xxhash64(text).alias("text_key"), F.xxhash64(id_column).alias("id_key"), (F.octet_length(text) + 1).cast("long").alias("size")]
 
 
-def shard_documents(documents: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text", tolerance: float = 0.005) -> DataFrame:
-    """One row per document: id, size (UTF-8 bytes and one more), text_crc32, shard, and slot, its place from 0 in the shard.
+def write_shards(
+    documents: DataFrame, path: str, shards: int = 8, id_column: str = "doc_id", text_column: str = "text", tolerance: float = 0.005, file_bytes: int = 64 << 20,
+) -> DataFrame:
+    """Write whole documents, exchanged once, to a new folder with one subfolder per shard; returns them as read from there.
 
-    A null text is empty. Rows with a null id are placed like others. Rows equal in id and text go to one shard.
+    The subfolders are named for a new column shard, or shard_ if documents have a column of that name. Files hold texts of about
+    file_bytes. Their rows are in a repeatable random order. Rows with null ids or texts are placed like others.
     """
-    checksum = F.crc32(F.coalesce(F.col(text_column), F.lit("")).cast("binary")).alias("text_crc32")
-    rows = stored(documents.select(F.col(id_column).cast("long").alias("id"), checksum, *document_keys(id_column, text_column)))
-    placed = rows.withColumn("shard", shard_of(F.col("text_key"), F.col("id_key"), boundaries(rows, shards, tolerance))).withColumn("one", F.lit(1))
-    return queued(placed, "shard", "one", "id").select(F.col("id").alias(id_column), "size", "text_crc32", "shard", F.col("before").cast("long").alias("slot"))
+    keys = dict(zip(("text_key", "id_key", "size"), document_keys(id_column, text_column), strict=True))
+    rows = stored(documents.select(*keys.values()))
+    between = boundaries(rows, shards, tolerance)
+    files = (rows.agg(F.sum("size")).first()[0] or 0) // (shards * file_bytes) + 1
+    name = "shard"
+    while name in map(str.lower, documents.columns):
+        name += "_"
+    order = F.xxhash64(id_column, text_column)
+    placed = documents.withColumn(name, shard_of(keys["text_key"], keys["id_key"], between))
+    exchanged = placed.repartitionById(shards * files, (F.col(name) * files + F.pmod(order, F.lit(files))).cast("int"))
+    exchanged.sortWithinPartitions(name, order).write.partitionBy(name).parquet(path)
+    return documents.sparkSession.read.schema(placed.schema).parquet(path)
 
 
-def write_shards(documents: DataFrame, path: str, shards: int = 8, id_column: str = "doc_id", text_column: str = "text", tolerance: float = 0.005, files: int = 16) -> None:
-    """Write whole documents to a new folder with one subfolder per shard; texts are exchanged once.
+def shard_documents(documents: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text", tolerance: float = 0.005) -> DataFrame:
+    """Write documents to shards; one row per document written: id, size, text_crc32, shard, slot, file.
 
-    files is the number of files a shard is written to at most.
+    size is the text's UTF-8 bytes and one more, slot the document's place in its shard from 0, through all its files in order
+    of their names. A null text counts as empty. Rows equal in id and text go to one shard.
     """
-    keys = dict(zip(("text_key", "id_key", "size"), document_keys(id_column, text_column), strict=True))
-    between = boundaries(stored(documents.select(*keys.values())), shards, tolerance)
-    placed = documents.withColumn("shard", shard_of(keys["text_key"], keys["id_key"], between))
-    placed.repartition(shards * files, "shard", F.pmod(F.xxhash64(id_column), F.lit(files))).write.partitionBy("shard").parquet(path)
+    written = write_shards(documents, new_folder(documents.sparkSession, "shards"), shards, id_column, text_column, tolerance)
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    rows = written.select(
+        F.col(id_column).cast("long").alias(id_column), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.col(written.columns[-1]).alias("shard"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
+    )
+    files = rows.groupBy("shard", "file").agg(F.count("*").alias("count"))
+    ahead = F.sum("count").over(Window.partitionBy("shard").orderBy("file")) - F.col("count")
+    return rows.join(files.select("file", ahead.alias("ahead")), "file").select(id_column, "size", "text_crc32", "shard", (F.col("ahead") + F.col("row")).alias("slot"), "file")

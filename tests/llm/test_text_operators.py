@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -19,7 +20,7 @@ from marketlake.llm.packing import best_fit, packed_tokens
 from marketlake.llm.quality import quality
 from marketlake.llm.repeats import without_repeats
 from marketlake.llm.secret_scan import find_secrets, redact_secrets, trigram_query
-from marketlake.llm.sharding import shard_documents
+from marketlake.llm.sharding import shard_documents, write_shards
 from marketlake.llm.stored import stored
 from marketlake.llm.vector_links import vector_links
 
@@ -179,13 +180,25 @@ def test_licenses_keep_their_names(spark):
     assert {x: names.get(i, []) for i, x in enumerate(notices)} == notices
 
 
-def test_shards_are_even_and_slots_gapless(documents, nothing):
-    rows = shard_documents(documents, shards=2).collect()
-    assert len(rows) == len(TEXTS) + 1
-    for shard in (0, 1):
-        slots = sorted(r.slot for r in rows if r.shard == shard)
-        assert slots == list(range(len(slots)))
-    assert shard_documents(nothing).count() == 0
+def test_shards_hold_every_document_once_and_evenly(spark, documents, nothing, tmp_path):
+    rows = spark.range(5000).selectExpr("if(id % 50 = 7, null, id) doc_id", "if(id % 3 = 0, 'the same text', repeat('é', int(id % 90))) text", "'own' shard")
+    written = write_shards(rows, str(tmp_path / "shards"), shards=5, file_bytes=20_000)
+    assert Counter((r.doc_id, r.text, r.shard) for r in written.collect()) == Counter(map(tuple, rows.collect()))
+    sizes = [r[1] for r in written.groupBy("shard_").agg(F.sum(F.octet_length("text") + 1)).collect()]
+    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 0.02 * sum(sizes) / 5
+    assert len(written.inputFiles()) > 10
+    for table, shards, count in ((rows, 5, 5000), (documents, 2, len(TEXTS) + 1), (nothing, 8, 0)):
+        got = shard_documents(table, shards=shards).collect()
+        assert len(got) == count
+        for shard in {r.shard for r in got}:
+            slots = sorted(r.slot for r in got if r.shard == shard)
+            assert slots == list(range(len(slots)))
+
+
+def test_placed_documents_keep_size_and_checksum(documents):
+    got = {r.doc_id: r for r in shard_documents(documents, shards=3).collect()}
+    raw = [(x or "").encode() for x in TEXTS]
+    assert [(got[i].size, got[i].text_crc32) for i in range(len(raw))] == [(len(x) + 1, zlib.crc32(x)) for x in raw]
 
 
 def test_mix_reaches_its_targets(documents, nothing, spark):
