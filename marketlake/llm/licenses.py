@@ -4,10 +4,16 @@ Fingerprints are the lowest hashes of neighbouring word windows of each template
 document shares one, the template is aligned with the words around it inside a narrow band, which allows for changed,
 missing and added words, and the covered share of the template and the matched span are reported. Words that tell licenses
 apart must match, and where several templates fit the same words, the one with most matches is reported.
+
+Templates are whole license texts, kept as files that can be replaced, notices, and short names with a version. Lines with
+an SPDX-License-Identifier are read by their own rules.
 """
 
 from __future__ import annotations
 
+import os
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,6 +29,7 @@ GNU = {
     "LGPL-3.0": "Lesser General Public License, version 3", "AGPL-3.0": "Affero General Public License, version 3",
     "GFDL-1.2": "Free Documentation License, version 1.2", "GFDL-1.3": "Free Documentation License, version 1.3",
 }
+GNU_SHORT = {"General Public License": "GPL", "Library General Public License": "LGPL", "Lesser General Public License": "LGPL", "Affero General Public License": "AGPL", "Free Documentation License": "GFDL"}
 CREATIVE_COMMONS = {
     "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
@@ -31,28 +38,38 @@ GNU_TEXT = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
     "Foundation, either version {} of the License, or (at your option) any later version."
 )
+
+
+def gnu_wordings(title: str) -> tuple[str, ...]:
+    """A notice, and the short forms in use for a title like 'General Public License, version 3'."""
+    name, version = title.split(", version ")
+    short = GNU_SHORT[name]
+    full = version if "." in version else f"{version}.0"
+    return f"This work is licensed under the GNU {title}.", f"GNU {name} v{version}", f"{short}v{version}", f"{short} v{version}", f"{short} version {version}", f"{short} {full}"
+
+
 #: Widely used license notices; a license may have several wordings.
 TEMPLATES: dict[str, str | tuple[str, ...]] = {
-    "MIT": "Released under the MIT License.",
+    "MIT": ("Released under the MIT License.", "MIT License"),
     "MIT-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
         '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, '
         "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
         "subject to the following conditions:"
     ),
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.", "Apache License, Version 2.0"),
     "Apache-2.0-text": (
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
         '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.'
     ),
-    "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
-    "MPL-1.1": "Licensed under the Mozilla Public License, Version 1.1.",
-    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
-    "EPL-1.0": "Licensed under the Eclipse Public License, Version 1.0.",
-    "EPL-2.0": "Licensed under the Eclipse Public License, Version 2.0.",
-    "BSD": "Released under the BSD License.",
-    "ISC": "Released under the ISC License.",
-    **{name: f"This work is licensed under the GNU {title}." for name, title in GNU.items()},
+    "Apache-1.1": ("Licensed under the Apache License, Version 1.1.", "Apache License, Version 1.1"),
+    "MPL-1.1": ("Licensed under the Mozilla Public License, Version 1.1.", "Mozilla Public License, Version 1.1"),
+    "MPL-2.0": ("Licensed under the Mozilla Public License, Version 2.0.", "Mozilla Public License, Version 2.0"),
+    "EPL-1.0": ("Licensed under the Eclipse Public License, Version 1.0.", "Eclipse Public License, Version 1.0"),
+    "EPL-2.0": ("Licensed under the Eclipse Public License, Version 2.0.", "Eclipse Public License, Version 2.0"),
+    "BSD": ("Released under the BSD License.", "BSD License"),
+    "ISC": ("Released under the ISC License.", "ISC License"),
+    **{name: gnu_wordings(title) for name, title in GNU.items()},
     "GPL-text": GNU_TEXT.format("program", "General Public License", "3"),
     "GPL-2.0-text": GNU_TEXT.format("program", "General Public License", "2"),
     "LGPL-2.1-text": GNU_TEXT.format("library", "Lesser General Public License", "2.1"),
@@ -72,13 +89,43 @@ TEMPLATES: dict[str, str | tuple[str, ...]] = {
     ),
 }
 #: Words that must be found if the template has them. A version's 0 may be left out.
-NAMES = "mit apache gnu general library documentation mozilla eclipse bsd isc cc creative 1 2 3 4 5 6 7 8 9"
+NAMES = "mit apache gnu general library documentation mozilla eclipse bsd isc cc creative 1 2 3 4 5 6 7 8 9 v1 v2 v3"
 #: Words that must be found too, and that make it another license if only the text has them.
 VARIANTS = "lesser affero nc sa nd noncommercial sharealike noderivatives noderivs"
+#: In a whole text of more words than this, coverage alone tells licenses apart.
+WHOLE_TEXT = 100
+#: License ids joined by AND and OR; the exception after a WITH is no license.
+IDENTIFIER = rb"\(*[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*\+?\)*"
+DECLARED = re.compile(rb"[ \t]*(%b(?:[ \t]+(?:AND|OR|WITH)[ \t]+%b)*)" % (IDENTIFIER, IDENTIFIER), re.IGNORECASE)
+DECLARED_PART = re.compile(rb"(WITH[ \t]+)?([A-Za-z0-9.+-]+)", re.IGNORECASE)
+MARK = b"spdx-license-identifier:"
 WORD = np.zeros(256, bool)
 WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
+def read_templates(folder: str = os.path.join(os.path.dirname(__file__), "license_texts")) -> dict[str, tuple[str, ...]]:
+    """The built-in notices and the license texts of a folder, whose files are named for their license (.txt may follow)."""
+    out = {name: (texts,) if isinstance(texts, str) else texts for name, texts in TEMPLATES.items()}
+    for file in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, file), encoding="utf-8") as text:
+            name = file.removesuffix(".txt")
+            out[name] = (*out.get(name, ()), text.read())
+    return out
+
+
+def declared(lowered: bytes, raw: bytes, offsets: np.ndarray) -> Iterator[tuple[int, str, int, int]]:
+    """(row, license id, start, end) for each id in an SPDX-License-Identifier line, in bytes."""
+    at = lowered.find(MARK)
+    while at >= 0:
+        row = int(np.searchsorted(offsets, at, "right")) - 1
+        begin, limit = at + len(MARK), int(offsets[row + 1])
+        found = DECLARED.match(raw, begin, limit) if begin <= limit else None
+        for part in DECLARED_PART.finditer(raw, *found.span(1)) if found else ():
+            if not part[1] and part[2].upper() not in (b"AND", b"OR"):
+                yield row, part[2].decode(), *part.span(2)
+        at = lowered.find(MARK, begin)
+
+
 def fingerprints(words: np.ndarray, width: int, window: int) -> np.ndarray:
     """Places of the lowest hash among so many neighbouring windows of words, the last one of equals."""
     hashes = window_hashes(words, width)
@@ -137,58 +184,85 @@ def find_licenses(
 ) -> DataFrame:
     """One row per notice found: id, license, coverage (share of the template's words matched), start, end.
 
-    start and end are code points. A template can be found several times in a text, at places that don't overlap. Null
-    and empty texts have no notice; repeated rows are reported once each. Templates are held in every task.
+    start and end are code points. A template can be found several times in a text, at places that don't overlap. The ids
+    of an SPDX-License-Identifier line are reported as they stand, with coverage 1. Null and empty texts have no notice;
+    repeated rows are reported once each. Templates are held in every task. Alignment keeps within band words of the place
+    that a fingerprint shows, or a twentieth of the template if that is more.
     """
     wordings = [(name, x) for name, texts in templates.items() for x in ([texts] if isinstance(texts, str) else texts)]
+    known = {name.lower(): name for name in templates}
 
     def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts, ends = spans(WORD[data], offsets)
         return span_hashes(LOWER[data], starts, ends), starts, ends
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [np.frombuffer(x.encode(), np.uint8) for x in (*(x for _, x in wordings), NAMES, VARIANTS, "1 2 3 4 5 6 7 8 9", "0")]
-        *parts, title, variants, digits, zero = [words_of(x, np.array([0, len(x)]))[0] for x in texts]
-        needed = [np.isin(x, np.concatenate([title, variants])) for x in parts]
-        postings = sorted((int(window_hashes(x, width)[at]), number, int(at)) for number, x in enumerate(parts) for at in fingerprints(x, width, window))
-        index = np.array([x[0] for x in postings], np.uint64)
+        texts = [np.frombuffer(x.encode(), np.uint8) for x in (*(x for _, x in wordings), NAMES, VARIANTS, "1 2 3 4 5 6 7 8 9", "0 v1 v2 v3")]
+        *parts, title, variants, digits, other_numbers = [words_of(x, np.array([0, len(x)]))[0] for x in texts]
+        telling_words = np.concatenate([title, variants])
+        # every word of a short name counts, and none in particular of a whole text
+        needed = [np.full(len(x), len(x) <= width) if len(x) <= width or len(x) > WHOLE_TEXT else np.isin(x, telling_words) for x in parts]
+        picks = [fingerprints(x, width, window) for x in parts]
+        postings: dict[int, list[tuple[int, int, int]]] = defaultdict(list)  # by the number of words in a window
+        for number, x in enumerate(parts):
+            hashes = window_hashes(x, width)
+            postings[min(width, len(x))] += [(int(hashes[at]), number, int(at)) for at in picks[number]]
+        indexes = {size: (np.array([x[0] for x in sorted(found)], np.uint64), sorted(found)) for size, found in postings.items()}
         for batch in batches:
             out = []
             for first, data, offsets in text_slices(batch.column("text")):
                 words, starts, ends = words_of(data, offsets)
-                if len(words) < width:
+                if not len(words):
                     continue
-                hashes = window_hashes(words, width)
-                low, high = np.searchsorted(index, hashes), np.searchsorted(index, hashes, "right")
                 bounds = np.searchsorted(starts, offsets)
-                done: dict[tuple[int, int], int] = {}
-                found: dict[int, list[tuple]] = {}
+                hits: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
+                for size, (index, posted) in indexes.items():
+                    if len(words) < size:
+                        continue
+                    hashes = window_hashes(words, size)
+                    low = np.searchsorted(index, hashes)
+                    shared = np.flatnonzero(index[np.minimum(low, len(index) - 1)] == hashes)
+                    high = np.searchsorted(index, hashes[shared], "right")
+                    rows = np.searchsorted(bounds, shared, "right") - 1
+                    for at, row, a, b in zip(shared.tolist(), rows.tolist(), low[shared].tolist(), high.tolist(), strict=True):
+                        for _, number, place in posted[a:b]:
+                            hits[row, number].append((at, place))
+                found: dict[int, list[tuple]] = defaultdict(list)
 
                 def other_version(places: np.ndarray) -> bool:
                     """Whether a matched number is joined by a dot to one that the template lacks; all places count from the slice's start."""
-                    for at in places[np.isin(words[places], np.append(digits, zero))]:
+                    for at in places[np.isin(words[places], np.append(digits, other_numbers))]:
                         for left, other in ((at - 1, at - 1), (at, at + 1)):
                             if 0 <= left < len(words) - 1 and starts[left + 1] == ends[left] + 1 and data[ends[left]] == ord(".") and words[other] in digits and other not in places:
                                 return True
                     return False
 
-                for at in np.flatnonzero(high > low):
-                    row = int(np.searchsorted(bounds, at, "right")) - 1
-                    for _, number, place in postings[low[at] : high[at]]:
-                        if at < done.get((row, number), 0):
+                for (row, number), near in hits.items():
+                    part, own = parts[number], words[bounds[row] : bounds[row + 1]]
+                    reach = max(band, len(part) // 20)
+                    shifts = np.sort([at - place for at, place in near])
+                    tried, done = set(), 0
+                    for at, place in near:
+                        shift = at - place
+                        # a long template needs a tenth of its fingerprints near this place
+                        support = np.searchsorted(shifts, shift + reach, "right") - np.searchsorted(shifts, shift - reach)
+                        if at < done or shift in tried or 10 * support < len(picks[number]):
                             continue
-                        own = words[bounds[row] : bounds[row + 1]]
-                        inside, places = aligned(parts[number], own, int(at - bounds[row]) - place, band)
-                        if len(inside) < coverage * len(parts[number]) or not len(inside) or needed[number][inside].sum() < needed[number].sum():
+                        tried.add(shift)
+                        inside, places = aligned(part, own, int(shift - bounds[row]), reach)
+                        if len(inside) < coverage * len(part) or not len(inside) or needed[number][inside].sum() < needed[number].sum():
                             continue
                         places += bounds[row]
                         begin, end = int(places[0]), int(places[-1])
-                        if np.isin(words[begin : end + 1], variants).sum() > np.isin(words[places], variants).sum() or other_version(places):
+                        if len(part) <= WHOLE_TEXT and (np.isin(words[begin : end + 1], variants).sum() > np.isin(words[places], variants).sum() or other_version(places)):
                             continue
-                        done[row, number] = end + 1
+                        done = end + 1
                         telling = places[needed[number][inside]] if needed[number].any() else places
-                        found.setdefault(row, []).append((telling.tolist(), len(inside), len(inside) / len(parts[number]), begin, end, wordings[number][0]))
-                for row, near in found.items():
+                        found[row].append((telling.tolist(), len(inside), len(inside) / len(part), begin, end, wordings[number][0]))
+                for row, name, a, b in declared(LOWER[data].tobytes(), data.tobytes(), offsets):
+                    begin, end = int(np.searchsorted(starts, a)), int(np.searchsorted(starts, b)) - 1
+                    found[row].append((list(range(begin, end + 1)), len(words) + 1, 1.0, begin, end, known.get(name.lower(), name)))
+                for row, near in sorted(found.items()):
                     text = offsets[row]
                     for _, _, share, begin, end, name in sorted(best_apart(near), key=lambda x: x[3:]):
                         a, b = starts[begin], ends[end]

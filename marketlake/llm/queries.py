@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from marketlake.llm.byte_pairs import TokenBytes, encode_texts, id_slices, ragged, read_ranks
 from marketlake.llm.collocations import collocations
-from marketlake.llm.licenses import find_licenses
+from marketlake.llm.licenses import find_licenses, read_templates
 from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import NearDuplicates, near_duplicates
 from marketlake.llm.packing import packed_tokens
@@ -103,8 +103,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """License notices in documents, with the share of the notice found and where."""
-    return find_licenses(read_table(spark, folder, "documents"))
+    """License texts, notices and identifiers in documents, with the share of the wording found and where."""
+    return find_licenses(read_table(spark, folder, "documents"), templates=read_templates())
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

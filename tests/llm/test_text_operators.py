@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import encoded_documents, mixed_documents
 from marketlake.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
-from marketlake.llm.licenses import TEMPLATES, find_licenses
+from marketlake.llm.licenses import TEMPLATES, find_licenses, read_templates
 from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import near_duplicates
 from marketlake.llm.packing import best_fit, packed_tokens
@@ -153,10 +153,10 @@ def test_private_keys_are_masked_whole(spark):
 
 def test_licenses_are_found_with_changes(spark):
     changed = TEMPLATES["MIT-text"].replace("free of charge, ", "").replace("obtaining", "getting")
-    rows = [(1, "é\n" + TEMPLATES["Apache-2.0"]), (2, words(50) + " " + changed + " " + words(50)), (3, words(100)), (4, None), (5, "")]
+    rows = [(1, "é\n" + TEMPLATES["Apache-2.0"][0]), (2, words(50) + " " + changed + " " + words(50)), (3, words(100)), (4, None), (5, "")]
     got = {r.doc_id: r for r in find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {k: r.license for k, r in got.items()} == {1: "Apache-2.0", 2: "MIT-text"}
-    assert rows[0][1][got[1].start : got[1].end] == TEMPLATES["Apache-2.0"].rstrip(".") and 0.8 <= got[2].coverage < 1
+    assert rows[0][1][got[1].start : got[1].end] == TEMPLATES["Apache-2.0"][0].rstrip(".") and 0.8 <= got[2].coverage < 1
 
 
 def test_licenses_keep_their_names(spark):
@@ -180,6 +180,40 @@ def test_licenses_keep_their_names(spark):
     assert {x: names.get(i, []) for i, x in enumerate(notices)} == notices
 
 
+def license_names(spark, texts, **settings):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("license", F.lit("own"))
+    got = find_licenses(table, **settings).groupBy("doc_id").agg(F.sort_array(F.collect_list("license")).alias("names")).collect()
+    names = {r.doc_id: r.names for r in got}
+    return {x: names.get(i, []) for i, x in enumerate(texts)}
+
+
+def test_short_license_forms_are_found(spark):
+    forms = {
+        "// SPDX-License-Identifier: Apache-2.0\nint main;": ["Apache-2.0"],
+        "# spdx-license-identifier: (MIT OR apache-2.0) AND GPL-2.0-or-later WITH Classpath-exception-2.0": ["Apache-2.0", "GPL-2.0-or-later", "MIT"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier:": [],
+        "GPLv3": ["GPL-3.0"],
+        "distributed under LGPLv2.1": ["LGPL-2.1"],
+        "GNU General Public License v3.0": ["GPL-3.0"],
+        "GNU Lesser General Public License v2.1": ["LGPL-2.1"],
+        "Released under the MIT License or the Apache License, Version 2.0": ["Apache-2.0", "MIT"],
+        "MIT taught a general course on public speaking, version 2.0 of which is free.": [],
+        "The library has a license to lend books; the gnu is an antelope.": [],
+    }
+    assert license_names(spark, forms) == forms
+    assert license_names(spark, []) == {}
+
+
+def test_whole_license_texts_are_told_apart(spark, tmp_path):
+    whole = {name: read_templates()[name][-1] for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")}
+    wrapped = {f"{words(30)}\n" + x.replace(". ", ".\n * ").replace("COPYRIGHT HOLDERS", "AUTHORS"): [name] for name, x in whole.items()}
+    assert license_names(spark, wrapped, templates=read_templates()) == wrapped
+    own = words(150)
+    (tmp_path / "House-1.0.txt").write_text(own, encoding="utf-8")
+    assert license_names(spark, [own, own[:300]], templates=read_templates(str(tmp_path))) == {own: ["House-1.0"], own[:300]: []}
+
+
 def test_shards_hold_every_document_once_and_evenly(spark, documents, nothing, tmp_path):
     rows = spark.range(5000).selectExpr("if(id % 50 = 7, null, id) doc_id", "if(id % 3 = 0, 'the same text', repeat('é', int(id % 90))) text", "'own' shard")
     written = write_shards(rows, str(tmp_path / "shards"), shards=5, file_bytes=20_000)
