@@ -6,8 +6,8 @@ batch by batch; a pair is dropped as soon as the posterior probability that it r
 below the chosen miss probability. Surviving pairs join documents to families, and inside a family every
 pair that could still connect two parts is confirmed or refuted on the full sets.
 
-No task takes more than a bounded tile of a band or a family: a crowded band is linked through its smallest
-member (which can only enlarge families, never lose a link), and a large family is dealt to pairs of tiles.
+No task takes more than two bounded tiles of a band or a family: a larger one is dealt to pairs of tiles, so
+that every two members still meet.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ class NearDuplicates:
     rows: int = 5
     batch: int = 30
     miss: float = 1e-7
+    tile_signatures: int = 4096
     tile_documents: int = 512
     tile_windows: int = 500_000
 
@@ -114,8 +115,8 @@ def _candidates(settings: NearDuplicates):
     steps = least_matches(settings)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key"):
-            keys, ids, sizes = (table.column(c).to_numpy() for c in ("key", "id", "n_shingles"))
+        for table in whole_groups(batches, "part"):
+            keys, ids, sizes = (table.column(c).to_numpy() for c in ("part", "id", "n_shingles"))
             marks = blobs(table.column("marks"), np.uint8)[0].reshape(len(keys), -1)
             labels = np.arange(len(keys))
             found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -183,6 +184,15 @@ def _links(settings: NearDuplicates):
     return run
 
 
+def dealt_to_tiles(rows: DataFrame, group: str) -> DataFrame:
+    """Rows with their part: the group itself if its column tiles is 1, else one part for each pair of tiles that the row's tile is in."""
+    tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
+    pairs = F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.expr("transform(filter(sequence(0, tiles - 1), t -> t != tile), t -> least(t, tile) * cast(tiles as long) + greatest(t, tile))")
+    )
+    return rows.withColumn("tile", tile).withColumn("pair", F.explode(pairs)).withColumn("part", F.xxhash64(group, "pair")).drop("tile", "pair", "tiles")
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", settings: NearDuplicates = NearDuplicates(), carried: Sequence[str] = ()) -> DataFrame:
     """One row per document: id, carried columns, n_shingles, component_id (smallest linked id, itself included), kept.
 
@@ -202,16 +212,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     firsts = usable.join(classes.select(F.col("first").alias("id"), "low", "high", "n_shingles"), ["id", "low", "high", "n_shingles"], "left_semi")
 
     banded = firsts.select("id", F.posexplode("keys").alias("band", "key")).select("id", F.xxhash64("band", "key").alias("key"))
-    shared = banded.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("hub")).filter("size > 1")
-    members = stored(banded.join(shared, "key"))
-    crowded = members.filter(F.col("size") > settings.tile_documents).selectExpr("id a", "hub b").filter("a != b")
+    shared = banded.groupBy("key").agg(F.ceil(F.count("*") / settings.tile_signatures).cast("int").alias("tiles"), F.count("*").alias("size")).filter("size > 1")
+    members = stored(banded.join(shared.drop("size"), "key"))
     compared = (
-        members.filter(F.col("size") <= settings.tile_documents).select("id", "key")
-        .join(firsts.select("id", "n_shingles", "marks"), "id")
-        .repartition("key").sortWithinPartitions("key", "id")
+        dealt_to_tiles(members.join(firsts.select("id", "n_shingles", "marks"), "id"), "key")
+        .select("id", "part", "n_shingles", "marks").repartition("part").sortWithinPartitions("part", "id")
         .mapInArrow(_candidates(settings), "a long, b long")
     )
-    families = stored(connected_components(compared.unionAll(crowded)))
+    families = stored(connected_components(compared))
 
     sizes = (
         families.join(firsts.select("id", "n_shingles"), "id").groupBy("component")
@@ -219,13 +227,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     )
     dealt = families.join(sizes, "component").select("id", F.col("component").alias("family"), "tiles")
     sets = texts.join(dealt, "id").mapInArrow(_sets(settings), "id long, family long, tiles int, members binary")
-    tile = F.pmod(F.xxhash64("id"), "tiles").cast("int")
-    pairs = F.when(F.col("tiles") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.expr("transform(filter(sequence(0, tiles - 1), t -> t != tile), t -> least(t, tile) * cast(tiles as long) + greatest(t, tile))")
-    )
     links = (
-        sets.withColumn("tile", tile).withColumn("pair", F.explode(pairs))
-        .select("id", "members", F.xxhash64("family", "pair").alias("part"))
+        dealt_to_tiles(sets, "family").select("id", "members", "part")
         .repartition("part").sortWithinPartitions("part", "id")
         .mapInArrow(_links(settings), "a long, b long")
     )

@@ -15,7 +15,7 @@ from corpus_pipeline import encoded_documents, mixed_documents
 from marketlake.llm.byte_pairs import SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
 from marketlake.llm.licenses import TEMPLATES, find_licenses, read_templates
 from marketlake.llm.mixing import mix
-from marketlake.llm.near_duplicates import near_duplicates
+from marketlake.llm.near_duplicates import NearDuplicates, near_duplicates
 from marketlake.llm.packing import best_fit, packed_tokens
 from marketlake.llm.quality import quality
 from marketlake.llm.repeats import without_repeats
@@ -70,7 +70,10 @@ def test_near_duplicates_equal_all_pairs(documents, nothing):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     linked = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and 100 * len(a & b) >= 80 * len(a | b)]
+    small = NearDuplicates(tile_signatures=3, tile_documents=4)
+    tiled = {r.doc_id: r.component_id for r in near_duplicates(documents, settings=small).collect()}
     got = {r.doc_id: r for r in near_duplicates(documents).collect()}
+    assert tiled == {i: r.component_id for i, r in got.items()}
     assert [got[i].component_id for i in range(len(TEXTS))] == roots(len(TEXTS), linked)
     assert [got[i].n_shingles for i in range(len(TEXTS))] == [len(x) for x in sets]
     assert got[None].kept and got[None].component_id is None
