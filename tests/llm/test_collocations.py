@@ -55,6 +55,16 @@ def test_equal_to_plain_counting(spark, settings):
     assert len(want) > 20 and sorted(map(tuple, collocations(table, settings=settings).collect())) == want
 
 
+def test_long_patterned_words_are_told_apart(spark):
+    """Words like abbabaab..., made up for this test, whose sums of powers agree modulo 2 to the 64."""
+    one, other = "a", "b"
+    for _ in range(11):
+        one, other = one + other, other + one
+    rows = [(1, f"x {one} ; x {other} . " * 12, "en")]
+    table = spark.createDataFrame(rows, "phrase long, text string, lang string")
+    assert sorted(map(tuple, collocations(table).collect())) == plain(rows)
+
+
 def test_without_words_there_are_no_phrases(spark):
     table = spark.createDataFrame([(None, "en"), ("", None), (" .", "en")], "text string, lang string")
     assert collocations(table).count() == 0 and collocations(table.limit(0)).count() == 0
