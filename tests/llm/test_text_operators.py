@@ -18,7 +18,7 @@ from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import near_duplicates
 from marketlake.llm.packing import best_fit, packed_tokens
 from marketlake.llm.quality import quality
-from marketlake.llm.repeats import without_repeats
+from marketlake.llm.repeats import repeated_spans, without_repeats
 from marketlake.llm.secret_scan import find_secrets, redact_secrets, trigram_query
 from marketlake.llm.sharding import shard_documents, write_shards
 from marketlake.llm.stored import stored
@@ -88,6 +88,23 @@ def test_repeated_strings_equal_window_counts(documents, nothing):
     assert without_repeats(nothing).count() == 0
 
 
+@pytest.mark.parametrize("most", [3, 12, 1000])
+def test_a_passage_in_many_surroundings_is_removed_as_by_counting(spark, most):
+    """Made-up texts around one passage; some share a part of what stands before or after it."""
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    core, before, after = letters(40), [letters(40) for _ in range(5)], [letters(40) for _ in range(5)]
+    texts = []
+    for _ in range(150):
+        a, b = draw.randint(0, 40), draw.randint(0, 40)
+        texts.append(letters(draw.randint(0, 50)) + draw.choice(before)[a:] + core + draw.choice(after)[:b] + letters(draw.randint(0, 50)))
+    width = 60
+    seen = Counter(x[i : i + width] for x in texts for i in range(len(x) - width + 1))
+    want = {(k, i) for k, x in enumerate(texts) for j in range(len(x) - width + 1) if seen[x[j : j + width]] > 1 for i in range(j, j + width)}
+    spans = repeated_spans(spark.createDataFrame(list(enumerate(texts)), "key long, text string"), width, most)
+    assert want and {(r.key, i) for r in spans.collect() for i in range(r.start, min(r.end, len(texts[r.key])))} == want
+
+
 def test_encoding_equals_the_public_tokenizer_and_decodes(documents, nothing, ranks):
     known = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for r in decode_ids(encode_texts(documents, ranks), ranks).filter("doc_id is not null").collect():
