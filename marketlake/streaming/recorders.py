@@ -90,6 +90,14 @@ def read_stored(spark: SparkSession, table: str, schema: str, kind: str = "parqu
     return spark.read.schema(schema).option("timestampFormat", TIME_FORMAT).format(kind).load(table)
 
 
+def gathered(rows: DataFrame, *partitions: str) -> DataFrame:
+    """The rows dealt out by the folders they go to, so that not every task writes a file into each folder.
+
+    Spark splits large folders among tasks and gives several small ones to one.
+    """
+    return rows.hint("rebalance", *partitions)
+
+
 def store_new(rows: DataFrame, table: str, batch: int, schema: str, partitions: tuple[str, ...] = (), kind: str = "parquet") -> DataFrame:
     """Write the rows whose seq no earlier batch stored, and return them read back."""
     fresh = rows.distinct().withColumn("arrival_date", ist_date("recv_ts")).persist()
@@ -100,7 +108,7 @@ def store_new(rows: DataFrame, table: str, batch: int, schema: str, partitions:
         new = fresh.join(earlier.select("arrival_date", "seq"), ["arrival_date", "seq"], "left_anti")
     else:
         new = fresh
-    writer = new.write.mode("overwrite").partitionBy(*partitions, "arrival_date").option("timestampFormat", TIME_FORMAT)
+    writer = gathered(new, *partitions, "arrival_date").write.mode("overwrite").partitionBy(*partitions, "arrival_date").option("timestampFormat", TIME_FORMAT)
     writer.format(kind).save(f"{table}/batch={batch}")
     fresh.unpersist()
     return read_stored(rows.sparkSession, table, schema, kind).filter(F.col("batch") == batch)
@@ -183,7 +191,7 @@ def start_tick_recorder(feed: DataFrame, subscriptions: DataFrame, routes: list[
         ticks = ticks.withColumn("trade_date", ist_date("timestamp")).persist()
         for route in routes:
             own = ticks.filter(F.col("route") == route).select("symbol", "id", "timestamp", "seq", "type", *(n for n, _ in GATES[route].fields), "trade_date")
-            own.write.mode("overwrite").partitionBy("trade_date").parquet(f"{folder}/ticks/{route}/batch={number}")
+            gathered(own, "trade_date").write.mode("overwrite").partitionBy("trade_date").parquet(f"{folder}/ticks/{route}/batch={number}")
 
         last = ticks.groupBy(*KEY).agg(F.max("seq").alias("_last"), F.max("id").alias("_id"))
         ends = todo.groupBy(*KEY).agg(F.max("seq").alias("seq"), F.max_by("recv_ts", "seq").alias("recv_ts")).join(done, KEY).join(last, KEY, "left")

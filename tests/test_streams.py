@@ -36,6 +36,24 @@ def test_recorders_keep_late_rows_and_equal_batch(spark, sf001):
     assert Counter(r.seq for r in journal.collect()) == Counter(r.seq for r in messages.collect())
 
 
+def test_recorders_write_one_file_for_a_small_day(spark):
+    """Ten days of made-up messages, in as many tasks as there are shuffle partitions."""
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="recorders-")
+    subs = spark.createDataFrame([("equity", "A-EQ", "SymbolUpdate"), ("equity", "A-EQ", "DepthUpdate")], "recorder string, symbol string, data_type string")
+    kinds = ['"type": "sf", "ltp": 100', '"type": "dp", "bid_price1": 99']
+    messages = [(day * 100 + i, day * 86_400 + i, f'{{"symbol": "A-EQ", {kinds[i % 2]}}}') for day in range(10) for i in range(100)]
+    spark.createDataFrame(messages, "seq long, at long, message string").selectExpr("seq", "timestamp_seconds(at) recv_ts", "message").write.parquet(f"{landing}/feed.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ticks = record_ticks(spark, R.Landing(landing, "feed.parquet"), subs, out, ["equity"])
+        assert ticks.count() == 500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for table in ("messages", "ticks/equity"):
+        files = Counter(folder for folder, _, names in os.walk(f"{out}/{table}") for name in names if name.endswith(".parquet"))
+        assert len(files) == 10 and set(files.values()) == {1}
+
+
 def test_account_recorder_equals_route(spark, sf001):
     out = tempfile.mkdtemp(prefix="accounts-")
     for _ in range(2):
