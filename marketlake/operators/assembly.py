@@ -1,38 +1,35 @@
 """Tick assembly: partial quote and depth messages into complete tick rows.
 
-Per symbol, in seq order, each message overlays its keys on a state; when the
-recorder's gate holds, one tick is emitted from the state and the state is
-cleared. Gates test key presence only, so whether a message completes a tick
-depends on a small bitmask state (which gate key groups are present), not on
-the values. That makes emission a finite-state machine, which Spark can run in
-parallel even inside one symbol:
-
-1. Messages are range-partitioned on (symbol, seq); a symbol with a large
-   share of the feed spans many partitions (chunks).
-2. Every chunk computes, for each possible entry state, its exit state and its
-   number of ticks. Only the first symbol of a partition can continue an
-   earlier chunk, so only it needs the full table; others start empty.
-3. A per-symbol chain over the (few) chunk summaries gives each chunk its
-   entry state and tick offset.
-4. Every chunk is scanned again from its entry state and each message gets the
-   number of the tick it belongs to; messages after the last tick are dropped.
-5. Each tick's columns are the values of the last message in its segment that
-   carried the key (max_by on seq), a plain distributed aggregation.
+Per symbol, in seq order, each message overlays its keys on the open fields; when
+the recorder's gate holds, they become one tick and are cleared. Gates test key
+presence only, so whether a message completes a tick depends on a small bitmask
+state (which gate key groups are present), not on the values. Spark can therefore
+assemble even one symbol in parallel:
+
+1. The feed is cut at quantiles of seq. A chunk is what a symbol has between two
+   cuts, so a symbol with a large share of the feed has many chunks.
+2. Every chunk is read for all states that it may be entered in: how many ticks it
+   completes, and which fields it leaves open.
+3. A per-symbol chain over the (few) chunk summaries gives each chunk the ticks
+   before it and the fields it starts with.
+4. Every chunk is read again from there and yields its ticks, one row each.
+
+Chunks depend on the messages alone, not on how Spark lays them out, and no chunk
+is held in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.positions import range_chunks
 from marketlake.functions.numbers import text_to_type
-from marketlake.operators.ticks import key_struct, present
 from marketlake.schemas import (
     DEPTH_KEYS, FUTURES_KEYS, INDEX_FIELDS, INDEX_KEYS, MARKET_KEYS, TICK_FIELDS)
 
@@ -54,183 +51,223 @@ class Gate:
     def full(self) -> int:
         return (1 << len(self.groups)) - 1
 
+    def bits(self, keys: Iterable[str]) -> int:
+        """Bitmask of the key groups of which at least one key is there."""
+        return sum(1 << i for i, group in enumerate(self.groups) if not set(group).isdisjoint(keys))
+
+    def tested(self, update_kind: str | None) -> bool:
+        return not self.market_only or update_kind == "market"
+
 
 EQUITY_GATE = Gate("equity", (tuple(MARKET_KEYS), tuple(DEPTH_KEYS)), False, tuple(TICK_FIELDS))
 INDEX_GATE = Gate("index", tuple((k,) for k in INDEX_KEYS), False, tuple(INDEX_FIELDS))
 FUTURES_GATE = Gate("futures", tuple((k,) for k in FUTURES_KEYS), True, tuple(TICK_FIELDS))
 GATES = {g.route: g for g in (EQUITY_GATE, INDEX_GATE, FUTURES_GATE)}
 
+KEY = ["route", "symbol"]
+CHUNK = [*KEY, "piece"]
+MESSAGE = ["seq", "recv_ts", "type", "update_kind", "message"]
 
-def gate_bits(gate: Gate, keys: F.Column) -> F.Column:
-    """Bitmask of the gate key groups a message carries (keys: the message's key struct)."""
-    total = F.lit(0)
-    for j, group in enumerate(gate.groups):
-        hit = present(keys[group[0]])
-        for k in group[1:]:
-            hit = hit | present(keys[k])
-        total = total + F.when(hit, F.lit(1 << j)).otherwise(F.lit(0))
-    return total.cast("int")
 
+def _field_reader() -> Callable[[str | None], dict]:
+    """Reads a message's fields, numbers as they are written; symbol and type are not among them."""
+    decode = json.JSONDecoder(parse_float=str, parse_int=str).decode
 
-def presence_mask(names: list[str], keys: F.Column) -> F.Column:
-    """Bit i set when the message carries names[i] as a key."""
-    total = F.lit(0).cast("bigint")
-    for i, name in enumerate(names):
-        total = total + F.when(present(keys[name]), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
-    return total
+    def read(text: str | None) -> dict:
+        try:
+            fields = decode(text or "{}")
+        except (ValueError, RecursionError):
+            return {}
+        if not isinstance(fields, dict):
+            return {}
+        fields.pop("symbol", None)
+        fields.pop("type", None)
+        return fields
 
+    return read
 
-def gate_tested(gate: Gate, update_kind: F.Column) -> F.Column:
-    if gate.market_only:
-        return F.coalesce(update_kind == "market", F.lit(False))
-    return F.lit(True)
 
+def _text_bits(gates: Sequence[Gate], read: Callable[[str | None], dict]) -> Callable[[str, str], int]:
+    """Gate bits of a route's message by its text.
 
-def scan_emits(bits: list[int], tested: list[bool], full: int, state: int) -> tuple[list[bool], int]:
-    """Run the gate from an entry state: which messages emit, and the exit state."""
-    out = [False] * len(bits)
-    for i, b in enumerate(bits):
-        state |= b
-        if state == full and tested[i]:
-            out[i] = True
-            state = 0
-    return out, state
+    In an object without escapes and inner objects, a quoted name with a colon can only be a key, so most messages need
+    not be parsed.
+    """
+    names = {g.route: [(1 << i, [f'"{k}"' for k in group], [f'"{k}":' for k in group]) for i, group in enumerate(g.groups)] for g in gates}
+    by_route = {g.route: g for g in gates}
 
+    def bits(route: str, text: str) -> int:
+        if "\\" in text or text.count("{") != 1:
+            return by_route[route].bits(read(text))
+        total = 0
+        for bit, quoted, keys in names[route]:
+            for key in keys:
+                if key in text:
+                    total |= bit
+                    break
+            else:
+                for name in quoted:
+                    if name in text:
+                        return by_route[route].bits(read(text))
+        return total
 
-def transition_table(bits: np.ndarray, tested: np.ndarray, full: int) -> tuple[np.ndarray, np.ndarray]:
-    """Exit state and tick count of a run for every entry state 0..full.
+    return bits
 
-    All entry states are advanced together; once they agree the rest of the
-    run is a single scan.
-    """
-    states = np.arange(full + 1, dtype=np.int64)
-    counts = np.zeros(full + 1, dtype=np.int64)
-    n = len(bits)
-    i = 0
-    while i < n:
-        if i % 32 == 0 and np.all(states == states[0]):
-            emits, end = scan_emits(bits[i:].tolist(), tested[i:].tolist(), full, int(states[0]))
-            return np.full(full + 1, end, dtype=np.int64), counts + int(sum(emits))
-        states |= int(bits[i])
-        if tested[i]:
-            hit = states == full
-            counts += hit
-            states[hit] = 0
-        i += 1
-    return states, counts
 
+def _rows(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple]:
+    return zip(*(batch.column(c).to_pylist() for c in columns), strict=True)
 
-KEY = ["route", "symbol"]
 
+@dataclass
+class _Run:
+    """Entry states for which the same messages of a chunk are open, by the state they are in now.
+
+    Each of them has the number of ticks completed since the chunk began.
+    """
 
-def _runs(pdf: pd.DataFrame, with_pid: bool = False) -> Iterator[tuple[tuple, int, int]]:
-    """Consecutive rows of one (route, symbol) (and partition, if asked): (key, start, end)."""
-    routes = pdf["route"].to_numpy()
-    syms = pdf["symbol"].to_numpy()
-    if len(syms) == 0:
-        return
-    change = (routes[1:] != routes[:-1]) | (syms[1:] != syms[:-1])
-    if with_pid:
-        pids = pdf["_pid"].to_numpy()
-        change = change | (pids[1:] != pids[:-1])
-    cuts = np.flatnonzero(change) + 1
-    starts = np.concatenate([[0], cuts])
-    ends = np.concatenate([cuts, [len(syms)]])
-    for a, b in zip(starts, ends):
-        key = (routes[a], syms[a], int(pdf["_pid"].iloc[a])) if with_pid else (routes[a], syms[a])
-        yield key, int(a), int(b)
-
-
-def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per chunk: exit state and tick count for each entry state (all states for a partition's first run)."""
-    rows = []
-    state = {"key": None, "head": True, "pid": None, "full": None, "bits": [], "tested": []}
-
-    def flush():
-        bits = np.concatenate(state["bits"])
-        tested = np.concatenate(state["tested"])
-        route, symbol = state["key"]
-        full = state["full"]
-        if state["head"]:
-            ends, counts = transition_table(bits, tested, full)
-            for s in range(full + 1):
-                rows.append((route, symbol, state["pid"], s, int(ends[s]), int(counts[s])))
-        else:
-            emits, end = scan_emits(bits.tolist(), tested.tolist(), full, 0)
-            rows.append((route, symbol, state["pid"], 0, end, int(sum(emits))))
-
-    for pdf in batches:
-        for key, a, b in _runs(pdf):
-            if key != state["key"]:
-                if state["key"] is not None:
-                    flush()
-                    state["head"] = False
-                state.update(key=key, pid=int(pdf["_pid"].iloc[a]), full=int(pdf["_full"].iloc[a]),
-                             bits=[], tested=[])
-            state["bits"].append(pdf["bits"].to_numpy()[a:b])
-            state["tested"].append(pdf["tested"].to_numpy()[a:b])
-    if state["key"] is not None:
-        flush()
-    yield pd.DataFrame(rows, columns=["route", "symbol", "_pid", "entry", "exit", "ticks"])
-
-
-def _chain(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Entry state and tick offset of each chunk of one (route, symbol), in partition order."""
-    pdf = pdf.sort_values(["_pid", "entry"])
-    out = []
-    state = 0
-    offset = 0
-    route, symbol = pdf["route"].iloc[0], pdf["symbol"].iloc[0]
-    for pid, grp in pdf.groupby("_pid", sort=True):
-        row = grp[grp["entry"] == state]
-        out.append((route, symbol, int(pid), state, offset))
-        state = int(row["exit"].iloc[0])
-        offset += int(row["ticks"].iloc[0])
-    res = pd.DataFrame(out, columns=["route", "symbol", "_pid", "_entry", "_offset"])
-    res["_total"] = offset
-    return res
-
-
-def _assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Tick number of every message of a chunk, given the chunk's entry state and offset."""
-    key = None
-    state = 0
-    done = 0
-    for pdf in batches:
-        out_route, out_sym, out_seq, out_seg = [], [], [], []
-        for k, a, b in _runs(pdf, with_pid=True):
-            if k != key:
-                key = k
-                state = int(pdf["_entry"].iloc[a])
-                done = int(pdf["_offset"].iloc[a])
-            total = int(pdf["_total"].iloc[a])
-            full = int(pdf["_full"].iloc[a])
-            emits, state = scan_emits(
-                pdf["bits"].to_numpy()[a:b].tolist(), pdf["tested"].to_numpy()[a:b].tolist(), full, state)
-            e = np.asarray(emits, dtype=np.int64)
-            seg = done + np.cumsum(e) - e
-            done += int(e.sum())
-            keep = seg < total
-            n = int(keep.sum())
-            out_route.append(np.full(n, k[0], dtype=object))
-            out_sym.append(np.full(n, k[1], dtype=object))
-            out_seq.append(pdf["seq"].to_numpy()[a:b][keep])
-            out_seg.append(seg[keep])
-        if out_seq:
-            yield pd.DataFrame({"route": np.concatenate(out_route), "symbol": np.concatenate(out_sym),
-                                "seq": np.concatenate(out_seq), "seg": np.concatenate(out_seg)})
-
-
-def _by_route(gates: list[Gate], value) -> F.Column:
-    """A column that takes value(gate) for the rows of each gate's route."""
-    out = None
-    for g in gates:
-        cond = F.col("route") == g.route
-        out = F.when(cond, value(g)) if out is None else out.when(cond, value(g))
-    return out
-
-
-def route_fields(gates: list[Gate], columns: Sequence[str] | None = None) -> list[tuple[str, str]]:
+    open: list[str]
+    ticked: bool
+    states: dict[int, dict[int, int]]
+
+    def add(self, message: str, read: Callable[[str | None], dict]) -> None:
+        self.open.append(message)
+        if len(self.open) == 1000:
+            self.open = [json.dumps(self.fields(read))]
+
+    def fields(self, read: Callable[[str | None], dict]) -> dict:
+        """The open messages in one, each field with its last value."""
+        return {name: value for message in self.open for name, value in read(message).items()}
+
+
+def _advance(runs: list[_Run], message: str, read: Callable[[str | None], dict], bits: int, full: int, tested: bool) -> list[_Run]:
+    """The runs after one more message."""
+    done: dict[int, int] = {}
+    for run in runs:
+        run.add(message, read)
+        states: dict[int, dict[int, int]] = {}
+        for state, entries in run.states.items():
+            if tested and state | bits == full:
+                done.update((entry, ticks + 1) for entry, ticks in entries.items())
+            else:
+                states.setdefault(state | bits, {}).update(entries)
+        run.states = states
+    left = [run for run in runs if run.states]
+    return [*left, _Run([], True, {0: done})] if done else left
+
+
+SUMMARY = "route string, symbol string, piece int, entries array<int>, ticks array<long>, ticked boolean, open string"
+SUMMARY_TYPES = {"route": pa.string(), "symbol": pa.string(), "piece": pa.int32(), "entries": pa.list_(pa.int32()),
+                 "ticks": pa.list_(pa.int64()), "ticked": pa.bool_(), "open": pa.string()}
+
+
+def _summaries(gates: Sequence[Gate]):
+    """For each chunk and each set of entry states that leave the same fields open: ticks completed, and these fields."""
+    by_route = {g.route: g for g in gates}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _field_reader()
+        text_bits = _text_bits(gates, read)
+        chunk, gate, runs, out = None, None, [], []
+        # once all entry states agree, one state is followed; ahead has the ticks since then
+        state, ahead = None, 0
+
+        def close() -> None:
+            for r in runs:
+                entries = {e: n + ahead for at in r.states.values() for e, n in at.items()}
+                out.append((*chunk, list(entries), list(entries.values()), r.ticked, json.dumps(r.fields(read))))
+
+        for batch in batches:
+            for route, symbol, piece, kind, message in _rows(batch, [*CHUNK, "update_kind", "message"]):
+                if (route, symbol, piece) != chunk:
+                    if chunk:
+                        close()
+                    chunk, gate = (route, symbol, piece), by_route[route]
+                    runs = [_Run([], False, {e: {e: 0} for e in range(gate.full + gate.market_only)})]
+                    state, ahead = None, 0
+                message = message or "{}"
+                bits, tested = text_bits(route, message), gate.tested(kind)
+                if state is None:
+                    runs = _advance(runs, message, read, bits, gate.full, tested)
+                    if len(runs) == 1 and runs[0].ticked and len(runs[0].states) == 1:
+                        (state,) = runs[0].states
+                    continue
+                state |= bits
+                if tested and state == gate.full:
+                    state, ahead, runs[0].open = 0, ahead + 1, []
+                else:
+                    runs[0].add(message, read)
+            if out:
+                yield _table(out, SUMMARY_TYPES)
+                out = []
+        if chunk:
+            close()
+            yield _table(out, SUMMARY_TYPES)
+
+    return run
+
+
+def _table(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
+
+
+def _chain(gates: Sequence[Gate]):
+    """Ticks before each chunk of one (route, symbol) and the fields open there; the last row, without a piece, is the end."""
+    by_route = {g.route: g for g in gates}
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        route, symbol = pdf["route"].iloc[0], pdf["symbol"].iloc[0]
+        ticks, fields, out = 0, {}, []
+        for piece, runs in pdf.groupby("piece", sort=True):
+            out.append((route, symbol, piece, ticks, json.dumps(fields)))
+            entry = by_route[route].bits(fields)
+            for entries, counts, ticked, left in zip(runs["entries"], runs["ticks"], runs["ticked"], runs["open"], strict=True):
+                if entry in (entries := list(entries)):
+                    ticks += int(counts[entries.index(entry)])
+                    fields = json.loads(left) if ticked else fields | json.loads(left)
+                    break
+        out.append((route, symbol, None, ticks, json.dumps(fields)))
+        return pd.DataFrame(out, columns=[*CHUNK, "ticks", "message"]).astype({"piece": "Int32"})
+
+    return run
+
+
+def _ticks(gates: Sequence[Gate], names: list[str]):
+    """The ticks of each chunk, with the named fields as text. A chunk begins with the row that has its start."""
+    by_route = {g.route: g for g in gates}
+    types = {"route": pa.string(), "symbol": pa.string(), "id": pa.int64(), "timestamp": pa.timestamp("us", "UTC"),
+             "seq": pa.int64(), "type": pa.string()} | {f"_{n}": pa.string() for n in names}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = _field_reader()
+        text_bits = _text_bits(gates, read)
+        gate, fields, state, done = None, {}, 0, 0
+        for batch in batches:
+            places, out = [], []
+            for place, (route, kind, message, ticks) in enumerate(_rows(batch, ["route", "update_kind", "message", "ticks"])):
+                if ticks is not None:
+                    gate, fields, done = by_route[route], read(message), ticks
+                    state = gate.bits(fields)
+                    continue
+                fields.update(read(message))
+                state |= text_bits(route, message or "{}")
+                if state == gate.full and gate.tested(kind):
+                    done += 1
+                    places.append(place)
+                    # only ASCII text can be a number
+                    out.append((done, *[v if type(v) is str and v.isascii() else None for v in map(fields.get, names)]))
+                    fields, state = {}, 0
+            if out:
+                last = batch.take(pa.array(places))
+                ids, *values = zip(*out, strict=True)
+                arrays = [last.column("route"), last.column("symbol"), pa.array(ids, pa.int64()), last.column("recv_ts"), last.column("seq"), last.column("type")]
+                arrays += [pa.array(v, pa.string()) for v in values]
+                yield pa.RecordBatch.from_arrays([a.cast(t) for a, t in zip(arrays, types.values(), strict=True)], list(types))
+
+    return run
+
+
+def route_fields(gates: Sequence[Gate], columns: Sequence[str] | None = None) -> list[tuple[str, str]]:
     """The tick columns of the given routes, or those of them that are asked for, in table order."""
     if columns is not None:
         return [f for f in route_fields(gates) if f[0] in columns]
@@ -239,74 +276,58 @@ def route_fields(gates: list[Gate], columns: Sequence[str] | None = None) -> lis
     return order + [f for g in gates for f in g.fields if f not in order]
 
 
-def prepare_chunks(messages: DataFrame, gates: list[Gate], columns: Sequence[str] | None = None) -> DataFrame:
-    """Route messages reduced to gate bits, a key-presence mask and the columns' values as text.
+def feed_chunks(messages: DataFrame, gates: Sequence[Gate]) -> DataFrame:
+    """The messages of the given routes with their piece: how many cuts of the feed lie before their seq.
 
-    Each message is parsed once (from its text) into its columns; the result is
-    range-partitioned on (route, symbol, seq) and checkpointed, so every later
-    pass reads it and the chunk layout stays fixed. Values are typed later, on
-    the (fewer) emitted ticks.
+    There are as many pieces as shuffle partitions.
     """
-    fields = [n for n, _ in route_fields(gates, columns)]
-    names = list(dict.fromkeys(fields + [k for g in gates for group in g.groups for k in group]))
-    keyed = (messages.filter(F.col("route").isin(*[g.route for g in gates]))
-             .select("route", "symbol", "seq", "recv_ts", "type", "update_kind",
-                     key_struct(F.col("message"), names).alias("_k")))
-    prepared = keyed.select(
-        "route", "symbol", "seq", "recv_ts", "type",
-        _by_route(gates, lambda g: gate_bits(g, F.col("_k"))).alias("bits"),
-        _by_route(gates, lambda g: gate_tested(g, F.col("update_kind"))).alias("tested"),
-        _by_route(gates, lambda g: F.lit(g.full)).alias("_full"),
-        presence_mask(fields, F.col("_k")).alias("_mask"),
-        *[F.try_variant_get(F.col("_k")[n], "$", "string").alias(n) for n in fields])
-    return range_chunks(prepared, KEY, ["seq"])
-
-
-def segment_messages(chunks: DataFrame) -> DataFrame:
-    """(route, symbol, seq, seg) for every message that ends up in a completed tick; seg counts from 0.
-
-    The chain table (one row per chunk) is checkpointed: its size check and
-    the join then read it instead of recomputing the summaries.
-    """
-    slim = chunks.select("route", "symbol", "seq", "bits", "tested", "_full", "_pid")
-    summaries = slim.mapInPandas(
-        _summaries, "route string, symbol string, _pid int, entry int, exit int, ticks long")
-    chain = summaries.groupBy(*KEY).applyInPandas(
-        _chain, "route string, symbol string, _pid int, _entry int, _offset long, _total long").checkpoint(eager=True)
-    placed = (slim.join(chain, [*KEY, "_pid"])
-              .sortWithinPartitions(*KEY, "_pid", "seq"))
-    return placed.mapInPandas(_assign, "route string, symbol string, seq long, seg long")
+    own = messages.filter(F.col("route").isin(*[g.route for g in gates]))
+    pieces = max(int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    cuts = own.agg(F.percentile_approx("seq", [i / pieces for i in range(1, pieces)] or [1.0], max(10_000, 10 * pieces))).first()[0]
+    before = F.filter(F.lit(sorted(set(cuts or [0]))), lambda cut: cut < F.col("seq"))
+    return own.select(*KEY, F.size(before).alias("piece"), *MESSAGE)
 
 
-def assemble_routes(messages: DataFrame, gates: list[Gate], columns: Sequence[str] | None = None) -> DataFrame:
-    """Ticks of several routes in one pass: route, symbol, id, timestamp, seq, type and tick columns.
+def chunk_starts(chunks: DataFrame, gates: Sequence[Gate]) -> DataFrame:
+    """(route, symbol, piece, ticks, message): ticks before each chunk, and the fields open there as a message.
 
-    messages: subscribed messages (one row per seq) with their text and
-    update_kind. A tick's column takes the value of the last message of its
-    segment that carried the key, NULL values included; columns a route's
-    table lacks are NULL for that route. Given columns, only these and the gates'
-    keys are read from the messages.
+    The row without a piece has where the symbol stands after all its messages.
     """
+    in_order = chunks.select(*CHUNK, "seq", "update_kind", "message").repartition(*CHUNK).sortWithinPartitions(*CHUNK, "seq")
+    summaries = in_order.mapInArrow(_summaries(gates), SUMMARY)
+    return summaries.groupBy(*KEY).applyInPandas(
+        _chain(gates), "route string, symbol string, piece int, ticks long, message string").checkpoint()
+
+
+def chunk_ticks(chunks: DataFrame, starts: DataFrame, gates: Sequence[Gate], columns: Sequence[str] | None = None) -> DataFrame:
+    """The ticks of all chunks of the given routes, each chunk read from its start."""
     fields = route_fields(gates, columns)
-    cols = [n for n, _ in fields]
-    chunks = prepare_chunks(messages, gates, columns)
-    segs = segment_messages(chunks)
-    full = chunks.select(*KEY, "seq", "recv_ts", "type", "_mask", *cols).join(segs, [*KEY, "seq"])
-    aggs = [F.max("seq").alias("seq"),
-            F.max_by("recv_ts", "seq").alias("timestamp"),
-            F.max_by("type", "seq").alias("type")]
-    for i, name in enumerate(cols):
-        carried = F.shiftright(F.col("_mask"), i).bitwiseAND(F.lit(1)) == 1
-        aggs.append(F.max_by(F.col(name), F.when(carried, F.col("seq"))).alias(name))
-    ticks = full.groupBy(*KEY, "seg").agg(*aggs)
+    names = [n for n, _ in fields]
+    rows = chunks.unionByName(starts.filter("piece is not null"), allowMissingColumns=True).filter(F.col("route").isin(*[g.route for g in gates]))
+    in_order = rows.repartition(*CHUNK).sortWithinPartitions(*CHUNK, F.col("ticks").desc_nulls_last(), "seq")
+    schema = "route string, symbol string, id long, timestamp timestamp, seq long, type string" + "".join(f", _{n} string" for n in names)
+    ticks = in_order.mapInArrow(_ticks(gates, names), schema)
     typed = []
     for name, type_name in fields:
         owners = [g.route for g in gates if name in dict(g.fields)]
-        value = text_to_type(F.col(name), type_name)
+        value = text_to_type(F.col(f"_{name}"), type_name)
         if len(owners) < len(gates):
             value = F.when(F.col("route").isin(*owners), value)
         typed.append(value.alias(name))
-    return ticks.select(*KEY, (F.col("seg") + 1).cast("bigint").alias("id"), "timestamp", "seq", "type", *typed)
+    return ticks.select(*KEY, "id", "timestamp", "seq", "type", *typed)
+
+
+def assemble_routes(messages: DataFrame, gates: Sequence[Gate], columns: Sequence[str] | None = None) -> DataFrame:
+    """Ticks of several routes in one pass: route, symbol, id, timestamp, seq, type and tick columns.
+
+    messages: subscribed messages (one row per seq) with their text and
+    update_kind; they are read three times, so a stored table serves best. A
+    tick's column takes the value of the last of its messages that carried the
+    key, NULL values included; columns a route's table lacks are NULL for that
+    route. Given columns, only these are returned.
+    """
+    chunks = feed_chunks(messages, gates)
+    return chunk_ticks(chunks, chunk_starts(chunks, gates), gates, columns)
 
 
 def assemble_ticks(messages: DataFrame, gate: Gate) -> DataFrame:

@@ -171,6 +171,19 @@ def test_one_symbol_across_many_chunks(spark):
     assert [r[3] for r in rows] == list(range(2, 401, 2))
 
 
+def test_ticks_are_read_from_their_chunks_without_grouping_fields(spark):
+    plan = assemble_ticks(frame(spark, [q(1), d(2)]), EQUITY_GATE)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Aggregate" not in plan
+
+
+def test_only_real_keys_count(spark):
+    """Made-up messages that name gate keys as values, inside other objects or with escapes, and a long wait for the quote."""
+    texts = ['{"bid_price1": 1}', '{"note": "ltp"}', '{"inner": {"ltp": 5}}', *['{"ask_price1": 2}'] * 1200, '{"\\u006ctp" : 7}']
+    rows = [("S", i + 1, T0 + dt.timedelta(seconds=i), "sf", "market", {}, text) for i, text in enumerate(texts)]
+    (tick,) = assemble_ticks(spark.createDataFrame(rows, SCHEMA), EQUITY_GATE).collect()
+    assert (tick.id, tick.seq, tick.ltp, tick.bid_price1, tick.ask_price1) == (1, len(texts), 7.0, 1.0, 2.0)
+
+
 def test_quote_snapshot_is_the_last_tick(spark, sf001):
     from pyspark.sql import Window
     ticks = feed.all_ticks(spark, sf001)
