@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions.ist import ist_date
 from marketlake.operators import ticks as T
-from marketlake.operators.assembly import GATES, assemble_routes
+from marketlake.operators.assembly import GATES, chunk_starts, chunk_ticks, feed_chunks
 from marketlake.schemas import ACCOUNT_EVENT_SCHEMA, FEED_SCHEMA
 from marketlake.sources.accounts import route_account_events
 from marketlake.sources.feed import feed_envelope
@@ -100,8 +100,9 @@ def gathered(rows: DataFrame, *partitions: str) -> DataFrame:
 
 def store_new(rows: DataFrame, table: str, batch: int, schema: str, partitions: tuple[str, ...] = (), kind: str = "parquet") -> DataFrame:
     """Write the rows whose seq no earlier batch stored, and return them read back."""
-    fresh = rows.distinct().withColumn("arrival_date", ist_date("recv_ts")).persist()
+    fresh = rows.distinct().withColumn("arrival_date", ist_date("recv_ts"))
     if batch:
+        fresh = fresh.persist()
         held = fresh.agg(F.collect_set("arrival_date"), F.min("seq"), F.max("seq")).first()
         earlier = read_stored(rows.sparkSession, table, schema, kind).filter(
             (F.col("batch") < batch) & F.col("arrival_date").isin(held[0]) & F.col("seq").between(*held[1:]))
@@ -137,14 +138,6 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, f"{folder}/messages", MESSAGES)
 
 
-def overlaid(messages: DataFrame) -> DataFrame:
-    """(route, symbol, message): all fields of a symbol's messages in one, each with its last value; none without fields."""
-    fields = F.posexplode(F.from_json("message", "map<string,variant>")).alias("_place", "_field", "_value")
-    last = messages.select(*KEY, "seq", fields).filter(~F.col("_field").isin("symbol", "type")).groupBy(*KEY, "_field").agg(
-        F.max_by("_value", F.struct("seq", "_place")).alias("_value"))
-    return last.groupBy(*KEY).agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("_field", "_value")))).alias("message"))
-
-
 def late_messages(spark: SparkSession, folder: str, routes: list[str], late: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
     """For symbols whose earliest new message (first) lands late: (restarts, messages to assemble again).
 
@@ -179,28 +172,28 @@ def start_tick_recorder(feed: DataFrame, subscriptions: DataFrame, routes: list[
         # the waiting fields go in as one message before the new ones; as depth, it never completes a tick by itself
         waiting = on_time.filter(F.col("message").isNotNull()).select(
             *KEY, "seq", "recv_ts", F.lit(None).cast("string").alias("type"), F.lit("depth").alias("update_kind"), "message")
-        todo = fresh.select(*MESSAGE_COLUMNS).join(on_time.select(*KEY), KEY, "left_semi").unionByName(waiting)
+        todo = fresh.select(*MESSAGE_COLUMNS)
         done = on_time.select(*KEY, F.coalesce("ticks", F.lit(0)).alias("ticks"))
         restarts = spark.createDataFrame([], RESTARTS).drop("batch")
         if not late.isEmpty():
             restarts, again = late_messages(spark, folder, routes, late, number)
-            todo, done = todo.unionByName(again), done.unionByName(restarts.drop("start"))
+            todo, done = todo.join(on_time.select(*KEY), KEY, "left_semi").unionByName(again), done.unionByName(restarts.drop("start"))
             restarts = restarts.drop("ticks")
 
-        ticks = assemble_routes(todo, [GATES[r] for r in routes]).join(done, KEY).withColumn("id", F.col("id") + F.col("ticks"))
-        ticks = ticks.withColumn("trade_date", ist_date("timestamp")).persist()
+        todo = todo.unionByName(waiting)
+        chunks = feed_chunks(todo, [GATES[r] for r in routes])
+        starts = chunk_starts(chunks, [GATES[r] for r in routes]).join(done.withColumnRenamed("ticks", "_done"), KEY).withColumn("ticks", F.col("ticks") + F.col("_done")).drop("_done")
         for route in routes:
-            own = ticks.filter(F.col("route") == route).select("symbol", "id", "timestamp", "seq", "type", *(n for n, _ in GATES[route].fields), "trade_date")
+            ticks = chunk_ticks(chunks, starts, [GATES[route]]).withColumn("trade_date", ist_date("timestamp"))
+            own = ticks.select("symbol", "id", "timestamp", "seq", "type", *(n for n, _ in GATES[route].fields), "trade_date")
             gathered(own, "trade_date").write.mode("overwrite").partitionBy("trade_date").parquet(f"{folder}/ticks/{route}/batch={number}")
 
-        last = ticks.groupBy(*KEY).agg(F.max("seq").alias("_last"), F.max("id").alias("_id"))
-        ends = todo.groupBy(*KEY).agg(F.max("seq").alias("seq"), F.max_by("recv_ts", "seq").alias("recv_ts")).join(done, KEY).join(last, KEY, "left")
-        left = todo.join(last, KEY, "left").filter(F.col("_last").isNull() | (F.col("seq") > F.col("_last")))
-        stands = ends.join(overlaid(left), KEY, "left").select(*KEY, "seq", "recv_ts", F.coalesce("_id", "ticks").alias("ticks"), "message")
+        ends = todo.groupBy(*KEY).agg(F.max("seq").alias("seq"), F.max_by("recv_ts", "seq").alias("recv_ts"))
+        left = starts.filter("piece is null").select(*KEY, "ticks", F.nullif("message", F.lit("{}")).alias("message"))
+        stands = ends.join(left, KEY)
         others = snapshot.drop("batch").join(touched.select(*KEY), KEY, "left_anti")
         others.unionByName(stands).write.mode("overwrite").parquet(f"{folder}/snapshots/batch={number}")
         restarts.write.mode("overwrite").parquet(f"{folder}/restarts/batch={number}")  # from here on the ticks count
-        ticks.unpersist()
 
     return started(delivered_stream(feed, subscriptions).filter(F.col("route").isin(*routes)), record, checkpoint, every)
 
