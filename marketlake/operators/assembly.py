@@ -69,13 +69,20 @@ CHUNK = [*KEY, "piece"]
 MESSAGE = ["seq", "recv_ts", "type", "update_kind", "message"]
 
 
+def _unsigned_zero(number: str) -> str:
+    """A decimal number as written, but a zero without its minus."""
+    return number if number.strip("-.0") else number.lstrip("-")
+
+
 def _field_reader() -> Callable[[str | None], dict]:
     """Reads a message's fields, numbers as they are written; symbol and type are not among them."""
-    decode = json.JSONDecoder(parse_float=str, parse_int=str).decode
+    plain = json.JSONDecoder(parse_float=str, parse_int=str).decode
+    signed = json.JSONDecoder(parse_float=_unsigned_zero, parse_int=_unsigned_zero).decode
 
     def read(text: str | None) -> dict:
+        text = text or "{}"
         try:
-            fields = decode(text or "{}")
+            fields = signed(text) if "-0" in text else plain(text)
         except (ValueError, RecursionError):
             return {}
         if not isinstance(fields, dict):

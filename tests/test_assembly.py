@@ -184,6 +184,11 @@ def test_only_real_keys_count(spark):
     assert (tick.id, tick.seq, tick.ltp, tick.bid_price1, tick.ask_price1) == (1, len(texts), 7.0, 1.0, 2.0)
 
 
+def test_a_zero_sent_as_a_number_has_no_sign(spark):
+    (tick,) = assemble_ticks(frame(spark, [q(1, ch="-0.0", chp="-0.5"), d(2)]), EQUITY_GATE).collect()
+    assert math.copysign(1, tick.ch) == 1 and tick.chp == -0.5
+
+
 def test_quote_snapshot_is_the_last_tick(spark, sf001):
     from pyspark.sql import Window
     ticks = feed.all_ticks(spark, sf001)
