@@ -18,7 +18,7 @@ from marketlake.llm.mixing import mix
 from marketlake.llm.near_duplicates import near_duplicates
 from marketlake.llm.packing import best_fit, packed_tokens
 from marketlake.llm.quality import quality
-from marketlake.llm.repeats import repeated_spans, without_repeats
+from marketlake.llm.repeats import crowded_anchors, repeated_spans, without_repeats
 from marketlake.llm.secret_scan import find_secrets, redact_secrets, trigram_query
 from marketlake.llm.sharding import shard_documents, write_shards
 from marketlake.llm.stored import stored
@@ -105,6 +105,15 @@ def test_a_passage_in_many_surroundings_is_removed_as_by_counting(spark, most):
     assert want and {(r.key, i) for r in spans.collect() for i in range(r.start, min(r.end, len(texts[r.key])))} == want
 
 
+@pytest.mark.parametrize("count", [50, 250])
+def test_a_shared_passage_takes_few_rows_for_each_surrounding(spark, count):
+    """Made-up surroundings that share 30 bytes on both sides, so that each holds 21 repeated strings of 40 bytes."""
+    rows = [(7, i, b"b" * 30 + bytes([i]) * 10, b"a" * 30 + bytes([i]) * 10) for i in range(count)]
+    found = crowded_anchors(spark.createDataFrame(rows, "anchor long, around long, before binary, after binary"), 40)
+    reach = {r.around: (r.rows, r.left, r.right) for r in found.groupBy("around").agg(F.count("*").alias("rows"), F.max("left").alias("left"), F.max("right").alias("right")).collect()}
+    assert reach == dict.fromkeys(range(count), (5, 30, 30))
+
+
 def test_encoding_equals_the_public_tokenizer_and_decodes(documents, nothing, ranks):
     known = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for r in decode_ids(encode_texts(documents, ranks), ranks).filter("doc_id is not null").collect():
